@@ -5,29 +5,23 @@ from datetime import UTC, date, datetime, time
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_HOUR_MINUTE = r"(?:[01]\d|2[0-3]):[0-5]\d"
-
-# Spark's cast alone is too forgiving: it reads "2024" and "2024-1-5 7:3" as times.
+# Spark's cast checks that a date and time exist, but also accepts "2024" and "2024-1-5 7:3".
 _READABLE = (
-    r"\A(?!0000)\d{4}-\d\d-\d\d"
-    rf"(?:[T ]{_HOUR_MINUTE}:[0-5]\d(?:\.\d{{1,6}})?(?:Z|[+-]{_HOUR_MINUTE})?)?\z"
+    r"\A(?!0000)\d\d\d\d-\d\d-\d\d"
+    r"(?:[T ]\d\d:\d\d:\d\d(?:\.\d{1,6}+)?+(?:Z|[+-](?:[01]\d|2[0-3]):[0-5]\d)?+)?+\z"
 )
 _OFFSET_LENGTH = len("+00:00")
 _DATE_TIME_LENGTH = len("2024-01-01T00:00:00")
 
 
-def _has_offset(text: Column) -> Column:
+def _read(text: Column, shift: Column | None = None) -> Column:
+    """The written time, less ``shift`` if the text ends in an offset."""
     zone = F.substr(text, F.lit(_DATE_TIME_LENGTH + 1))
-    return zone.contains("+") | zone.contains("-")
-
-
-def _without_offset(text: Column) -> Column:
-    return F.left(text, F.length(text) - _OFFSET_LENGTH).try_cast("timestamp")
-
-
-def _read(text: Column, with_offset: Column) -> Column:
-    moment = F.when(_has_offset(text), with_offset).otherwise(text.try_cast("timestamp"))
-    return F.when(text.rlike(_READABLE), moment)
+    # Offsets are cut off and applied here, because Spark knows none beyond 18 hours.
+    local = F.left(text, F.length(text) - _OFFSET_LENGTH).try_cast("timestamp")
+    has_offset = zone.contains("+") | zone.contains("-")
+    moment = F.when(has_offset, local if shift is None else local - shift)
+    return F.when(text.rlike(_READABLE), moment.otherwise(text.try_cast("timestamp")))
 
 
 def utc_instant(text: Column) -> Column:
@@ -35,14 +29,12 @@ def utc_instant(text: Column) -> Column:
 
     A date alone means midnight, and no zone means UTC.
     """
-    sign = F.when(F.substring(text, -_OFFSET_LENGTH, 1) == "-", -1).otherwise(1)
-    minutes = F.substring(text, -5, 2).try_cast("int") * 60 + F.right(text, F.lit(2)).try_cast("int")
-    return _read(text, _without_offset(text) - F.make_dt_interval(mins=sign * minutes))
+    return _read(text, F.right(text, F.lit(_OFFSET_LENGTH)).try_cast("interval hour to minute"))
 
 
 def wall_clock(text: Column) -> Column:
     """The time as it is written, whatever its offset; null if it is unreadable."""
-    return _read(text, _without_offset(text))
+    return _read(text)
 
 
 def instant_of(moment: date | datetime) -> Column:

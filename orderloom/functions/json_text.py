@@ -106,6 +106,19 @@ def encode_payload(fields: Column) -> Column:
     return F.to_json(fields, {"ignoreNullFields": "false"})
 
 
+def _without_fields(text: Column, names: Column) -> Column:
+    """A JSON object written anew, without the fields that have one of these names."""
+
+    def member(field: Column, typed: Column) -> Column:
+        name = F.to_json(field["key"].cast("variant"))
+        written = F.concat(name, F.lit(":"), _scalar_as_json(field["value"], typed))
+        return F.when(~F.array_contains(names, field["key"]), written)
+
+    fields = F.map_entries(object_fields(text))
+    members = F.zip_with(fields, F.map_values(object_fields(text, VariantType())), member)
+    return F.concat(F.lit("{"), F.array_join(members, ","), F.lit("}"))
+
+
 def with_fields(text: Column, added: Mapping[str, Column]) -> Column:
     """A JSON object on one line, with ``added`` appended and replacing fields of the same name.
 
@@ -113,11 +126,8 @@ def with_fields(text: Column, added: Mapping[str, Column]) -> Column:
     object that already has one of the names is written anew.
     """
     names = F.lit(list(added))
-    others = F.map_filter(
-        object_fields(text, VariantType()), lambda name, _: ~F.array_contains(names, name)
-    )
     one_line = F.replace(F.replace(strip_space(text), F.lit("\n")), F.lit("\r"))
-    rewritten = F.when(F.arrays_overlap(F.json_object_keys(text), names), encode_payload(others))
+    has_clash = F.arrays_overlap(F.json_object_keys(text), names)
     tail = encode_payload(F.struct(*[value.alias(name) for name, value in added.items()]))
 
     def append(own: Column) -> Column:
@@ -125,4 +135,4 @@ def with_fields(text: Column, added: Mapping[str, Column]) -> Column:
         comma = F.when(head == "{", "").otherwise(",")
         return F.concat(head, comma, F.substr(tail, F.lit(2)))
 
-    return let(F.coalesce(rewritten, one_line), append)
+    return let(F.when(has_clash, _without_fields(text, names)).otherwise(one_line), append)

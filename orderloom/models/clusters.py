@@ -47,7 +47,7 @@ def customer_clusters(orders: DataFrame, clusters: int = 5, seed: int = 7) -> Da
     # The seeded start samples each partition, so their layout must follow from the data alone.
     tasks = math.ceil(count / _CUSTOMERS_PER_TASK)
     training = points.repartition(tasks, "customer_id").sortWithinPartitions("customer_id")
-    k_means = KMeans(k=clusters, seed=seed, maxIter=60, tol=2e-3, predictionCol="cluster_id")
+    k_means = KMeans(k=clusters, seed=seed, maxIter=60, tol=5e-3, predictionCol="cluster_id")
     return k_means.fit(training.select("features")).transform(points).drop("features")
 
 

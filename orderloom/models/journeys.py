@@ -2,12 +2,14 @@
 
 import math
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.operators.joins import fits_broadcast
 from orderloom.operators.ordered import last_before, scan_by_key
-from orderloom.session import materialize
+from orderloom.session import cached, materialize
+
+_STEPS_PER_JOB = 6
 
 
 def purchase_links(orders: DataFrame) -> DataFrame:
@@ -50,41 +52,43 @@ def product_journey_rank(
 
 
 def _page_rank(nodes: DataFrame, links: DataFrame, damping: float, tolerance: float) -> DataFrame:
-    is_dead_end, score = F.col("out_weight") == 0, F.col("score")
+    """Power iteration, stored and tested for convergence every ``_STEPS_PER_JOB`` steps.
+
+    The share that jumps to a random product is held fixed during those steps, which spares each a
+    global sum. That share only scales the solution, and the scores are rescaled afterwards.
+    """
+    score, is_dead_end = F.col("score"), F.col("out_weight") == 0
     count, dead_ends = nodes.agg(F.count("*"), F.count_if(is_dead_end)).first()
     ranks = nodes.withColumn("score", F.lit(1 / max(count, 1)))
     if count == dead_ends:
         return ranks
 
-    stranded = dead_ends / count
-    is_small = fits_broadcast(ranks)
-    # Every step shrinks the error by the damping factor at least.
-    for _ in range(math.ceil(math.log(tolerance / 2, damping))):
-        shares = ranks.filter(~is_dead_end).select(
-            F.col("product_name").alias("source"), (score / F.col("out_weight")).alias("share")
-        )
-        flows = links.join(F.broadcast(shares) if is_small else shares, "source").select(
-            F.col("target").alias("product_name"), (F.col("share") * F.col("weight")).alias("flow")
-        )
-        jump = (1 - damping + damping * stranded) / count
-        stepped = (
-            ranks.unionByName(flows, allowMissingColumns=True)
-            .groupBy("product_name")
-            .agg(
-                F.max("in_weight").alias("in_weight"),
-                F.max("out_weight").alias("out_weight"),
-                (jump + damping * F.zeroifnull(F.sum("flow"))).alias("score"),
-                F.max(score).alias("before"),
-            )
-        )
-        progress = Observation()
-        measured = stepped.observe(
-            progress,
-            F.sum(F.abs(score - F.col("before"))).alias("moved"),
-            F.sum(F.when(is_dead_end, score).otherwise(0.0)).alias("stranded"),
-        )
-        ranks = materialize(measured.drop("before"))
-        if progress.get["moved"] < tolerance:
-            break
-        stranded = progress.get["stranded"]
-    return ranks
+    small = F.broadcast if fits_broadcast(ranks) else lambda rows: rows
+    outgoing = links.withColumnRenamed("source", "product_name").join(small(nodes), "product_name")
+    chance = (F.col("weight") / F.col("out_weight")).alias("chance")
+    # A link to itself, without a chance, carries a product's own columns from step to step.
+    moves = outgoing.select("product_name", "target", chance).unionByName(
+        nodes.withColumn("target", F.col("product_name")), allowMissingColumns=True
+    )
+    carried = [
+        F.max("in_weight").alias("in_weight"),
+        F.max("out_weight").alias("out_weight"),
+        F.max(F.when(F.col("chance").isNull(), score)).alias("before"),
+    ]
+    followed = damping * F.zeroifnull(F.sum(score * F.col("chance")))
+    target = F.col("target").alias("product_name")
+    stranded = F.sum(F.when(is_dead_end, score).otherwise(0.0)) / F.sum(score)
+    progress = [F.sum(score), stranded, F.sum(F.abs(score - F.col("before")))]
+
+    stranded_share, moved = dead_ends / count, math.inf
+    with cached(moves.repartition("product_name")) as moves:
+        while moved >= tolerance:
+            jump = (1 - damping + damping * stranded_share) / count
+            new_score = (followed + jump).alias("score")
+            for _ in range(_STEPS_PER_JOB):
+                arrivals = moves.join(small(ranks.select("product_name", score)), "product_name")
+                ranks = arrivals.groupBy(target).agg(*carried, new_score)
+            ranks = materialize(ranks)
+            total, stranded_share, moved = ranks.agg(*progress).first()
+            ranks = ranks.withColumn("score", score / total)
+    return ranks.drop("before")

@@ -1,6 +1,7 @@
 """The processed order: calendar, segment, size and discount features, and run lineage."""
 
 from datetime import datetime
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,10 +22,10 @@ PROCESSED_COLUMNS = """
 """.split()
 
 
-def enrich_orders(orders: DataFrame) -> DataFrame:
-    """Add the batch path's features to ``current_orders`` and give the columns their final types."""
+@cache
+def _features() -> dict[str, Column]:
     moment, total = F.col("order_timestamp"), F.col("total_amount")
-    features = dates.time_features(moment) | {
+    return dates.time_features(moment) | {
         "day_part": labels.day_part(F.hour(moment)),
         "customer_segment": labels.customer_segment(F.col("customer_age")),
         "order_size_category": labels.order_size(total),
@@ -32,14 +33,23 @@ def enrich_orders(orders: DataFrame) -> DataFrame:
         "is_discounted": money.is_discounted(F.col("discount_percentage")),
         "revenue_per_item": money.revenue_per_item(total, F.col("quantity")),
     }
-    return cast_order_types(orders.withColumns(features))
+
+
+@cache
+def _final_types() -> dict[str, Column]:
+    types = dict.fromkeys(MONEY_FIELDS, "double") | {"quantity": "int", "customer_age": "int"}
+    return {name: F.col(name).try_cast(kind) for name, kind in types.items()}
+
+
+def enrich_orders(orders: DataFrame) -> DataFrame:
+    """Add the batch path's features to ``current_orders``, then apply ``cast_order_types``."""
+    return cast_order_types(orders.withColumns(_features()))
 
 
 def cast_order_types(orders: DataFrame) -> DataFrame:
     """Amounts become doubles; quantity and age are truncated, or null if too large."""
-    types = dict.fromkeys(MONEY_FIELDS, "double") | {"quantity": "int", "customer_age": "int"}
-    present = {name: kind for name, kind in types.items() if name in orders.columns}
-    return orders.withColumns({name: F.col(name).try_cast(kind) for name, kind in present.items()})
+    casts = {name: cast for name, cast in _final_types().items() if name in orders.columns}
+    return orders.withColumns(casts)
 
 
 def batch_lineage(job_name: str, now: datetime) -> dict[str, Column]:

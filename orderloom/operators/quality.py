@@ -1,6 +1,6 @@
 """Validation and deduplication of order rows, and the account of what they remove."""
 
-from functools import reduce
+from functools import cache, reduce
 from operator import and_
 
 from pyspark.sql import Column, DataFrame
@@ -15,22 +15,30 @@ REQUIRED_FIELDS = ("order_id", "customer_id")
 POSITIVE_FIELDS = ("price", "quantity", "total_amount")
 
 
+@cache
 def _value_checks() -> dict[str, Column]:
     """For each checked field but the date, whether it passes. Never null."""
     present = {name: F.col(name).isNotNull() for name in REQUIRED_FIELDS + POSITIVE_FIELDS}
     return present | {name: present[name] & (F.col(name) > 0) for name in POSITIVE_FIELDS}
 
 
+@cache
 def has_valid_values() -> Column:
     """Whether both ids are there and price, quantity and total are positive."""
     return reduce(and_, _value_checks().values())
 
 
+@cache
 def is_valid() -> Column:
     """Whether a row of ``with_order_timestamp`` passes every check."""
     return has_valid_values() & F.col("order_timestamp").isNotNull()
 
 
+@cache
+def _order_timestamp() -> Column:
+    return utc_instant(F.col("order_date"))
+
+
 def _stage() -> Column:
     """Where a row of ``with_order_timestamp`` ends up."""
     return (
@@ -40,14 +48,19 @@ def _stage() -> Column:
     )
 
 
-def _preference(rows: DataFrame) -> list[Column]:
-    """Ranks the copies of an order: valid before invalid, then the later before the earlier."""
+def _recency(rows: DataFrame) -> list[Column]:
+    """Orders the copies of an order from the earliest to the latest."""
     sequence = F.col("sequence_number")
     if rows.schema["sequence_number"].dataType != TEXT:
-        return [is_valid(), sequence]
+        return [sequence]
     # Raw records can share a number or lack one; a hash makes every run pick the same of them.
     content = F.xxhash64(*[name for name in ORDER_FIELDS if name in rows.columns])
-    return [is_valid(), numeric_order(sequence), content]
+    return [numeric_order(sequence), content]
+
+
+def _preference(rows: DataFrame) -> Column:
+    """Highest for the copy to keep: valid before invalid, then later before earlier."""
+    return F.struct(is_valid(), *_recency(rows))
 
 
 def filter_valid(rows: DataFrame) -> DataFrame:
@@ -57,7 +70,7 @@ def filter_valid(rows: DataFrame) -> DataFrame:
 
 def with_order_timestamp(rows: DataFrame) -> DataFrame:
     """Add ``order_timestamp``, null where ``order_date`` is unreadable."""
-    return rows.withColumn("order_timestamp", utc_instant(F.col("order_date")))
+    return rows.withColumn("order_timestamp", _order_timestamp())
 
 
 def parse_order_timestamp(rows: DataFrame) -> DataFrame:
@@ -73,7 +86,7 @@ def current_orders(rows: DataFrame) -> DataFrame:
     """
     dated = with_order_timestamp(filter_valid(rows))
     is_dated = F.col("order_timestamp").isNotNull()
-    return latest_per_key(dated, ["order_id"], [is_dated, *_preference(rows)[1:]]).filter(is_dated)
+    return latest_per_key(dated, ["order_id"], [is_dated, *_recency(rows)]).filter(is_dated)
 
 
 def dedup_orders(rows: DataFrame) -> DataFrame:
@@ -84,7 +97,7 @@ def dedup_orders(rows: DataFrame) -> DataFrame:
     """
     others = [name for name in rows.columns if name != "order_id"]
     versions = with_order_timestamp(rows.groupBy(rows.columns).agg(F.count("*").alias("copies")))
-    kept = F.max_by(F.struct(*others, is_valid().alias("is_valid")), F.struct(*_preference(rows)))
+    kept = F.max_by(F.struct(*others, is_valid().alias("is_valid")), _preference(rows))
     return (
         versions.groupBy("order_id")
         .agg(kept.alias("kept"), F.sum("copies").alias("copies"), F.count("*").alias("versions"))
@@ -99,7 +112,8 @@ def rejected_orders(events: DataFrame) -> DataFrame:
     failed = F.concat_ws(",", *[F.when(~passes, name) for name, passes in checks.items()])
     rejected = (
         dated.filter(~is_valid())
-        .select("sequence_number", "order_id", failed.alias("failed_fields"), _stage().alias("stage"))
+        .withColumns({"failed_fields": failed, "stage": _stage()})
+        .select("sequence_number", "order_id", "failed_fields", "stage")
         .distinct()
     )
     survivors = dated.filter(is_valid()).select("order_id", F.lit(True).alias("has_valid_copy"))
@@ -123,7 +137,7 @@ def quality_counts(records: DataFrame) -> DataFrame:
             is_corrupt.alias("is_corrupt"),
             F.when(~is_corrupt, F.col("order_id")).alias("order_id"),
             F.when(~is_corrupt, outcome).alias("outcome"),
-            F.struct(*_preference(records)).alias("preference"),
+            _preference(records).alias("preference"),
         )
         .groupBy("order_id", "is_corrupt")
         .agg(F.count("*").alias("copies"), F.max_by("outcome", "preference").alias("kept"))

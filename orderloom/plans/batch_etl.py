@@ -128,7 +128,7 @@ class BatchJob:
         A streaming checkpoint tracks the files, so a refresh that stopped is completed by the next
         one. Only the days that gain or lose an order are rewritten.
         """
-        if any(SharedPath(self.spark, self.raw_folder).entries()):
+        if SharedPath(self.spark, self.raw_folder).entries():
             lines = lake.stream_lines(self.spark, self.raw_folder)
             checkpoint = f"{self.output.folder}/refresh_checkpoint"
             start_batches(lines, partial(self._load, merge=True), checkpoint).awaitTermination()

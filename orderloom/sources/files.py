@@ -1,30 +1,43 @@
 """Paths on the cluster's file system, and appends that are safe to repeat."""
 
+import copy
+import re
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
+def glob_literal(path: str) -> str:
+    """A file pattern that matches exactly ``path``."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
 class SharedPath:
     """A path on any file system that Spark can reach. For listings and small markers only."""
 
-    def __init__(self, spark: SparkSession, path: str, file_system=None):
-        self._spark = spark
+    def __init__(self, spark: SparkSession, path: str):
+        self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._text = path.rstrip("/")
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(self._text)
-        self._fs = file_system or self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __str__(self) -> str:
         return self._text
 
     def __truediv__(self, name: str) -> "SharedPath":
-        return self._sibling(f"{self._text}/{name}")
+        return self._at(f"{self._text}/{name}")
+
+    def _at(self, path: str) -> "SharedPath":
+        other = copy.copy(self)
+        other._text = path
+        return other
 
-    def _sibling(self, path: str) -> "SharedPath":
-        return SharedPath(self._spark, path, self._fs)
+    @property
+    def _path(self) -> JavaObject:
+        return self._path_class(self._text)
 
     def exists(self) -> bool:
         return self._fs.exists(self._path)
@@ -37,27 +50,28 @@ class SharedPath:
         """The bytes in all files below this path."""
         return self._fs.getContentSummary(self._path).getLength()
 
-    def entries(self, depth: int = 1) -> Iterator[str]:
-        """The relative paths ``depth`` levels down, without those that Spark treats as hidden."""
-        if not self.exists():
-            return
-        for status in self._fs.listStatus(self._path):
-            name = status.getPath().getName()
-            if name.startswith(("_", ".")):
-                continue
-            if depth == 1:
-                yield name
-            else:
-                yield from (f"{name}/{rest}" for rest in (self / name).entries(depth - 1))
+    def entries(self, depth: int = 1) -> list[str]:
+        """The sorted relative paths ``depth`` levels down, but for those that Spark hides."""
+        pattern = self._at(glob_literal(self._text) + "/[^_.]*" * depth)
+        found = [status.getPath().toString() for status in self._fs.globStatus(pattern._path) or []]
+        return sorted("/".join(path.split("/")[-depth:]) for path in found)
 
     def move_to(self, target: "SharedPath") -> None:
         """Rename to ``target``, which must not exist."""
-        if target.exists():
+        destination = target._path
+        if self._fs.exists(destination):
             raise FileExistsError(str(target))
-        self._fs.mkdirs(target._path.getParent())
-        if not self._fs.rename(self._path, target._path):
+        if not self._fs.rename(self._path, destination):
             raise OSError(f"Could not move {self} to {target}")
 
+    def merge_into(self, target: "SharedPath") -> None:
+        """Move this folder's contents into ``target``, whole subfolders where it lacks them."""
+        for name in self.entries():
+            if (target / name).exists():
+                (self / name).merge_into(target / name)
+            else:
+                (self / name).move_to(target / name)
+
     def read_text(self) -> str:
         stream = self._fs.open(self._path)
         try:
@@ -68,7 +82,7 @@ class SharedPath:
     def create_text(self, text: str) -> None:
         """Create a small file that readers see either whole or not at all."""
         folder, _, name = self._text.rpartition("/")
-        draft = self._sibling(f"{folder}/_{name}.{uuid.uuid4().hex}")
+        draft = self._at(f"{folder}/_{name}.{uuid.uuid4().hex}")
         stream = self._fs.create(draft._path, False)
         try:
             stream.write(text.encode())
@@ -85,15 +99,12 @@ class SharedPath:
         return text
 
 
-def append_once(
-    spark: SparkSession, writer: DataFrameWriter, folder: str, name: str, depth: int = 0
-) -> None:
+def append_once(spark: SparkSession, writer: DataFrameWriter, folder: str, name: str) -> None:
     """Add the writer's files to a plain folder exactly once for each ``name``.
 
     The files are written out of sight, recorded under ``name`` and then moved into place. A repeat
     after a crash finishes that move, or starts over if nothing had been recorded. It never adds a
-    second copy, and never touches the files of another append. ``depth`` is the number of columns
-    that the writer partitions by.
+    second copy, and never touches the files of another append.
     """
     root = SharedPath(spark, folder)
     staging = root / "_appends"
@@ -103,9 +114,8 @@ def append_once(
         writer.save(str(staging / attempt))
         return attempt
 
-    written = staging / (staging / f"{name}.done").remember(write_attempt)
-    for file in list(written.entries(depth + 1)):
-        (written / file).move_to(root / file)
+    recorded = (staging / f"{name}.done").remember(write_attempt)
+    (staging / recorded).merge_into(root)
 
 
 def append_parquet(rows: DataFrame, folder: str, name: str) -> None:
@@ -122,6 +132,6 @@ def read_folder(
     spark: SparkSession, folder: str, schema: StructType, file_format: str = "parquet", **options
 ) -> DataFrame:
     """The rows of an output folder; none if nothing has been written there yet."""
-    if not any(SharedPath(spark, folder).entries()):
+    if not SharedPath(spark, folder).entries():
         return no_rows(spark, schema)
     return spark.read.load(folder, file_format, schema, **options)

@@ -64,7 +64,7 @@ def append_lines(lines: DataFrame, folder: str, name: str) -> None:
     """Add each ``line_text`` to the date folder of its ``folder_day``, once for each ``name``."""
     dated = lines.withColumns(date_folders(F.col("folder_day"))).select(*DATE_FOLDERS, "line_text")
     writer = dated.hint("rebalance", *DATE_FOLDERS).write.format("text").partitionBy(DATE_FOLDERS)
-    append_once(lines.sparkSession, writer, folder, name, depth=len(DATE_FOLDERS))
+    append_once(lines.sparkSession, writer, folder, name)
 
 
 def write_quarantine(corrupt: DataFrame, folder: str, name: str) -> None:

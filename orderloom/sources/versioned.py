@@ -141,7 +141,7 @@ class VersionedTable:
         }
         unfinished = f"{WRITE}={self.version + 1:08d}"
         found = self._data.entries(1 + len(self.partition_by))
-        return sorted(f"{self._data}/{f}" for f in found if f not in live and f < unfinished)
+        return [f"{self._data}/{f}" for f in found if f not in live and f < unfinished]
 
     def _write(self, rows: DataFrame, name: str) -> Write:
         folder = self._data / f"{WRITE}={name}"
@@ -151,7 +151,7 @@ class VersionedTable:
         # Rebalancing gives a small partition one file and splits a large one among many tasks.
         balanced = rows.hint("rebalance", *self.partition_by)
         balanced.write.partitionBy(self.partition_by).parquet(str(folder))
-        return Write(name, folder.size(), sorted(folder.entries(len(self.partition_by))))
+        return Write(name, folder.size(), folder.entries(len(self.partition_by)))
 
     def _widened(self, incoming: StructType) -> StructType:
         stored = {field.name: field.dataType.simpleString() for field in self.schema}
