@@ -15,7 +15,7 @@ from orderloom.plans.crawl import crawl_zone
 from orderloom.plans.dashboard import Dashboard
 from orderloom.plans.keyed_tables import CustomerTable
 from orderloom.plans.publish import publish_orders
-from orderloom.plans.sql_export import export_sql
+from orderloom.plans.sql_export import export_sql, publish_views
 from orderloom.queries.index import all_queries
 from orderloom.schemas import INPUT_TABLES
 from orderloom.session import build_session, utc_now
@@ -23,6 +23,7 @@ from orderloom.sources.lake import read_lines
 from orderloom.sources.presets import default_alarm_rules
 from orderloom.sources.streams import read_file_stream, read_order_stream, write_order_stream
 from orderloom.sources.synthetic import synthesize_orders
+from orderloom.sources.versioned import VersionedTable
 from orderloom.streaming.live_metrics import LiveAlarms, LiveRollup
 from orderloom.streaming.live_sales import CustomerTotals, HourlySales
 from orderloom.streaming.order_job import start_order_job
@@ -105,7 +106,10 @@ def compact(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def sql(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Run SQL over the catalog's tables and save the result as CSV."""
+    """Run SQL over the catalog and over stored tables, and save the result as CSV."""
+    publish_views({name: VersionedTable(spark, path).read() for name, path in args.table})
+    if args.customers:
+        publish_views({"customers": CustomerTable(spark, args.customers).profiles()})
     print(export_sql(spark, args.statement, args.results).folder)
 
 
@@ -121,6 +125,7 @@ def query(spark: SparkSession, args: argparse.Namespace) -> None:
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="orderloom", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
+    pairs = {"action": "append", "default": [], "type": partial(str.split, sep="=", maxsplit=1)}
 
     def command(run: Callable, *positional: str) -> Callable:
         summary = inspect.getdoc(run)
@@ -134,8 +139,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     def connector(add: Callable, formats: str) -> None:
         add("--format", default="parquet", help=formats)
-        pair = partial(str.split, sep="=", maxsplit=1)
-        add("--option", action="append", default=[], type=pair, metavar="NAME=VALUE")
+        add("--option", metavar="NAME=VALUE", **pairs)
 
     add = command(generate, "feed")
     add("--count", type=int, default=10)
@@ -160,7 +164,10 @@ def build_parser() -> argparse.ArgumentParser:
     command(alarms, "source", "output", "checkpoint")("--rules", help="a table of alarm rules")
     command(crawl, "zone", "database", "table")
     command(compact, "zone", "output")
-    command(sql, "statement", "results")
+
+    add = command(sql, "statement", "results")
+    add("--table", metavar="NAME=FOLDER", help="the processed table or a summary", **pairs)
+    add("--customers", metavar="FOLDER", help="the keyed customer table")
 
     add = command(query, "tables")
     add("name", choices=sorted(all_queries()), metavar="name", help="one of %(choices)s")

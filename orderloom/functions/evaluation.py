@@ -2,17 +2,17 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def once(value: Column) -> Column:
-    """Select ``value`` so that later filters use the column and do not recompute it.
+def with_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a column that later filters use as it is, and do not recompute.
 
     A filter on an ordinary projected column is pushed below the projection with a copy of its
     expression. Filters do not pass a generator.
     """
-    return F.explode(F.array(value))
+    return rows.withColumn(name, value).withColumn(name, F.explode(F.array(name)))
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:

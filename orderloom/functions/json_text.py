@@ -1,5 +1,6 @@
 """Strict reading and lossless writing of JSON held in text columns."""
 
+import string
 from collections.abc import Mapping
 
 from pyspark.sql import Column
@@ -13,7 +14,9 @@ STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 MISTYPED = "_corrupt_record"
 
 _JSON_SPACE = " \t\r\n"
-_BASE64 = r"\A[A-Za-z0-9+/]*+={0,2}\z"
+
+# Java matches a list of characters by table lookup, several times faster than it matches ranges.
+_BASE64 = rf"\A[{string.ascii_letters}{string.digits}+/]*={{0,2}}\z"
 
 # Spark stops reading after the first JSON value and never sees what trails it. A closing element
 # is therefore appended to the text, which is well-formed only if the parser arrives there.
@@ -23,7 +26,14 @@ _END_ELEMENT = f'{{"{_END_FIELD}":"reached"}}'
 
 def strip_space(text: Column) -> Column:
     """Text without the white space that JSON allows around a value."""
-    return F.btrim(text, F.lit(_JSON_SPACE))
+    opens = text.startswith("{") | text.startswith("[")
+    closes = text.endswith("}") | text.endswith("]")
+    return F.when(opens & closes, text).otherwise(F.btrim(text, F.lit(_JSON_SPACE)))
+
+
+def inside(text: Column) -> Column:
+    """Text without its outer brackets. Cutting bytes spares counting a long line's characters."""
+    return F.substring(text.cast("binary"), 2, F.octet_length(text) - 2).cast("string")
 
 
 def _parse_closed(values: Column, element: DataType) -> Column:
@@ -34,16 +44,15 @@ def _parse_closed(values: Column, element: DataType) -> Column:
 def split_values(values: Column) -> Column:
     """The JSON text of each value in a comma-separated list; null unless all are well-formed."""
 
-    def restore_quotes(texts: Column) -> Column:
-        typed = _parse_closed(values, VariantType())
-        return F.transform(texts, lambda text, at: _scalar_as_json(text, F.get(typed, at)))
-
     def without_end(texts: Column) -> Column:
         # The split unquotes strings, which may then look like objects or numbers. The few lists
         # that can hold one are parsed again to tell.
-        only_objects = F.forall(texts, lambda text: text.startswith("{"))
-        hides_string = values.contains('"{') | values.contains('"\\u007')
-        exact = F.when(only_objects & ~hides_string, texts).otherwise(restore_quotes(texts))
+        like_objects = F.forall(texts, lambda text: text.startswith('{"'))
+        escapes_quote = values.contains('\\"') | values.contains("\\u0022")
+        quotes_brace = values.contains('"{') | values.contains("\\u007")
+        typed = F.coalesce(_parse_closed(values, VariantType()), F.array())
+        requoted = F.zip_with(texts, typed, _scalar_as_json)
+        exact = F.when(like_objects & ~(escapes_quote & quotes_brace), texts).otherwise(requoted)
         is_complete = F.try_element_at(texts, F.lit(-1)) == _END_ELEMENT
         return F.when(is_complete, F.slice(exact, 1, F.size(texts) - 1))
 
@@ -106,8 +115,8 @@ def encode_payload(fields: Column) -> Column:
     return F.to_json(fields, {"ignoreNullFields": "false"})
 
 
-def _without_fields(text: Column, names: Column) -> Column:
-    """A JSON object written anew, without the fields that have one of these names."""
+def _members_without(text: Column, names: Column) -> Column:
+    """The inside of a JSON object written anew, without the fields that have one of these names."""
 
     def member(field: Column, typed: Column) -> Column:
         name = F.to_json(field["key"].cast("variant"))
@@ -115,8 +124,8 @@ def _without_fields(text: Column, names: Column) -> Column:
         return F.when(~F.array_contains(names, field["key"]), written)
 
     fields = F.map_entries(object_fields(text))
-    members = F.zip_with(fields, F.map_values(object_fields(text, VariantType())), member)
-    return F.concat(F.lit("{"), F.array_join(members, ","), F.lit("}"))
+    typed_values = F.map_values(object_fields(text, VariantType()))
+    return F.array_join(F.zip_with(fields, typed_values, member), ",")
 
 
 def with_fields(text: Column, added: Mapping[str, Column]) -> Column:
@@ -126,13 +135,9 @@ def with_fields(text: Column, added: Mapping[str, Column]) -> Column:
     object that already has one of the names is written anew.
     """
     names = F.lit(list(added))
-    one_line = F.replace(F.replace(strip_space(text), F.lit("\n")), F.lit("\r"))
+    one_line = F.replace(F.replace(inside(strip_space(text)), F.lit("\n")), F.lit("\r"))
     has_clash = F.arrays_overlap(F.json_object_keys(text), names)
-    tail = encode_payload(F.struct(*[value.alias(name) for name, value in added.items()]))
-
-    def append(own: Column) -> Column:
-        head = strip_space(F.left(own, F.length(own) - 1))
-        comma = F.when(head == "{", "").otherwise(",")
-        return F.concat(head, comma, F.substr(tail, F.lit(2)))
-
-    return let(F.when(has_clash, _without_fields(text, names)).otherwise(one_line), append)
+    own = F.when(has_clash, F.nullif(_members_without(text, names), F.lit("")))
+    own = own.when(text.contains(":"), one_line)
+    new = encode_payload(F.struct(*[value.alias(name) for name, value in added.items()]))
+    return F.concat(F.lit("{"), F.concat_ws(",", own, inside(new)), F.lit("}"))

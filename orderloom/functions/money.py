@@ -22,16 +22,22 @@ def as_exact(amount: Column) -> Column:
     return amount.try_cast("decimal(38,10)")
 
 
-def _product_in_cents(left: Column, right: Column) -> Column:
+def _subtotal(price: Column, quantity: Column) -> Column:
     shift = Decimal(10) ** _GUARD_PLACES
-    shifted = F.try_multiply(left.try_cast("decimal(38,20)"), F.lit(shift))
-    product = F.try_multiply(shifted, right.try_cast("decimal(38,20)"))
-    return money_as_decimal(F.round(product, 2 - _GUARD_PLACES) * F.lit(1 / shift))
+    shifted = F.try_multiply(price.try_cast("decimal(38,20)"), F.lit(shift))
+    product = F.try_multiply(shifted, quantity.try_cast("decimal(38,20)"))
+    exact = money_as_decimal(F.round(product, 2 - _GUARD_PLACES) * F.lit(1 / shift))
+
+    # Whole cents times a whole quantity, by far the commonest case, are exact as doubles.
+    cents = F.rint(price * 100)
+    is_plain = (cents / 100 == price) & (F.rint(quantity) == quantity) & (F.abs(cents * quantity) < 1e13)
+    plain = money_as_decimal((cents * quantity).cast("long") * F.lit(Decimal("0.01")))
+    return F.when(is_plain, plain).otherwise(exact)
 
 
 def price_order(price: Column, quantity: Column, percentage: Column) -> dict[str, Column]:
     """Subtotal, discount and total in decimal arithmetic, each rounded to cents in turn."""
-    subtotal = _product_in_cents(price, quantity)
+    subtotal = _subtotal(price, quantity)
     rate = percentage.try_cast("decimal(16,0)") * F.lit(Decimal("0.01"))
     discount = money_as_decimal(subtotal * rate)
     return {

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from orderloom.functions import labels
 from orderloom.functions.dates import month_start, wall_clock
-from orderloom.functions.evaluation import once
+from orderloom.functions.evaluation import with_once
 from orderloom.functions.money import discount_rate, money_as_decimal, price_order
 from orderloom.operators.latest import latest_per_key
 from orderloom.operators.quality import is_valid, parse_order_timestamp, with_order_timestamp
@@ -100,7 +100,7 @@ def price_audit(orders: DataFrame) -> DataFrame:
         .when(widest > 0, "rounding")
     )
     return (
-        orders.withColumn("expected", once(amounts))
+        with_once(orders, "expected", amounts)
         .select(
             "order_id",
             F.col("expected.subtotal").alias("expected_subtotal"),

@@ -32,18 +32,27 @@ def breakdown(
 def breakdown_with_subtotals(orders: DataFrame, dimensions: Sequence[str]) -> DataFrame:
     """All measures for every subset of the dimensions, which ``grouped_by`` names.
 
-    Orders are summed per customer first, so the cube multiplies those sums and not the orders.
+    ``cube`` would shuffle each customer once for every subset. Here orders are summed per customer
+    and combination, which leaves even the busiest customer with few rows, and all subsets of a
+    customer are then counted in place.
     """
-    per_customer = breakdown(orders, [*dimensions, "customer_id"], ["order_count", "total_revenue"])
-    subset = F.concat_ws(",", *[F.when(F.grouping(name) == 0, name) for name in dimensions])
-    cube = per_customer.cube(*dimensions).agg(
-        F.when(subset == "", "all").otherwise(subset).alias("grouped_by"),
-        F.sum("order_count").alias("order_count"),
-        F.count_distinct("customer_id").alias("unique_customers"),
-        F.sum("total_revenue").alias("total_revenue"),
+    cells = breakdown(orders, ["customer_id", *dimensions], ["order_count", "total_revenue"])
+    subset = F.explode(F.sequence(F.lit(0), F.lit(2 ** len(dimensions) - 1)))
+    is_in = {name: F.bit_get("subset", F.lit(at)) == 1 for at, name in enumerate(dimensions)}
+    sums = [F.sum(name).alias(name) for name in ("order_count", "total_revenue")]
+    names = F.concat_ws(",", *[F.when(is_in[name], name) for name in dimensions])
+    return (
+        cells.repartition("customer_id")
+        .withColumn("subset", subset)
+        .withColumns({name: F.when(is_in[name], F.col(name)) for name in dimensions})
+        .groupBy("customer_id", "subset", *dimensions)
+        .agg(*sums)
+        .groupBy("subset", *dimensions)
+        .agg(*sums, F.count("customer_id").alias("unique_customers"))
+        .withColumn("grouped_by", F.when(names == "", "all").otherwise(names))
+        .withColumn("avg_order_value", F.col("total_revenue") / F.col("order_count"))
+        .select("grouped_by", *dimensions, *MEASURES)
     )
-    average = F.col("total_revenue") / F.col("order_count")
-    return cube.withColumn("avg_order_value", average).select("grouped_by", *dimensions, *MEASURES)
 
 
 def drill_down(

@@ -23,10 +23,10 @@ _KINDS = {
 
 
 def _variant_type(value: Column, as_written: Column) -> Column:
-    """A value's type without its parameters. Only the text shows an integer beyond 64 bits."""
-    name = F.substring_index(F.substring_index(F.schema_of_variant(value), "<", 1), "(", 1)
+    """A value's type. Only its text shows that a number is an integer beyond 64 bits."""
+    name = F.schema_of_variant(value)
     is_huge = (
-        name.isin("DECIMAL", "DOUBLE")
+        ((name == "DOUBLE") | name.endswith(",0)"))
         & (F.abs(value.try_cast("double")) >= 2.0**63)
         & as_written.rlike(r"\A-?\d+\z")
     )
@@ -55,7 +55,8 @@ def discover_fields(objects: DataFrame) -> DataFrame:
         )
     )
     kind_of = F.map_from_arrays(F.lit(list(_KINDS)), F.lit(list(_KINDS.values())))
-    kinds = F.sort_array(F.collect_set(F.try_element_at(kind_of, F.col("type"))))
+    kind = F.try_element_at(kind_of, F.regexp_extract("type", r"\w+", 0))
+    kinds = F.sort_array(F.collect_set(kind))
     merged = (
         F.when(F.size(kinds) == 1, F.get(kinds, 0))
         .when(kinds == F.lit(["bigint", "double"]), "double")

@@ -107,7 +107,7 @@ def table_count(table: DataFrame) -> DataFrame:
 
 def sample_rows(table: DataFrame, key: str, count: int = 1) -> DataFrame:
     """The items with the lowest keys: a peek that is the same every time."""
-    return table.orderBy(key).limit(count)
+    return lookup(table, key, [row[key] for row in table.select(key).orderBy(key).take(count)])
 
 
 def table_check(table: DataFrame, name: str, key: str) -> DataFrame:

@@ -25,9 +25,10 @@ def dims_text(dimensions: Column) -> Column:
     return F.array_join(pairs, ",")
 
 
-def dimension(dimensions: Column, name: str) -> Column:
+def dimension(dimensions: Column, name: Column | str) -> Column:
     """The value of one dimension, null if the series lacks it."""
-    return F.try_element_at(F.map_from_entries(dimensions), F.lit(name))
+    position = F.array_position(dimensions["dim_name"], name).cast("int")
+    return F.get(dimensions, position - 1)["dim_value"]
 
 
 def _with_values(points: DataFrame) -> DataFrame:
@@ -86,7 +87,10 @@ def observe(points: DataFrame, selectors: DataFrame) -> DataFrame:
     the ``stack`` dimension of the series. ``points`` may be a stream.
     """
     passed_on = [name for name in selectors.columns if name not in (*METRIC, "dimensions")]
-    has_dimensions = F.forall("required", lambda entry: F.array_contains("dimensions", entry))
+    dimensions = F.col("dimensions")
+    has_dimensions = F.forall(
+        "required", lambda entry: dimension(dimensions, entry["dim_name"]) == entry["dim_value"]
+    )
     statistic = F.col("statistic")
     observed = (
         F.when(statistic == "Sum", F.sum("metric_value"))
@@ -100,8 +104,8 @@ def observe(points: DataFrame, selectors: DataFrame) -> DataFrame:
         .filter(has_dimensions)
         .groupBy(
             *passed_on,
-            dims_text(F.col("dimensions")).alias("dims"),
-            dimension(F.col("dimensions"), "stack").alias("stack"),
+            dims_text(dimensions).alias("dims"),
+            dimension(dimensions, "stack").alias("stack"),
             period_start(F.col("ts"), F.col("period_seconds")).alias("period_start"),
         )
         .agg(observed.alias("observed"))

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.dates import utc_instant
+from orderloom.functions.evaluation import with_once
 from orderloom.operators.joins import salted_join
 from orderloom.operators.latest import latest_per_key, numeric_order
 from orderloom.schemas import ORDER_FIELDS, TEXT
@@ -75,18 +76,12 @@ def with_order_timestamp(rows: DataFrame) -> DataFrame:
 
 def parse_order_timestamp(rows: DataFrame) -> DataFrame:
     """Add ``order_timestamp`` and drop the rows that have none."""
-    return with_order_timestamp(rows).filter(F.col("order_timestamp").isNotNull())
+    return with_once(rows, "order_timestamp", _order_timestamp()).dropna(subset="order_timestamp")
 
 
 def current_orders(rows: DataFrame) -> DataFrame:
-    """The latest valid version of each order, with its ``order_timestamp``.
-
-    This is what all sales figures count. Unreadable dates are dropped last, so that each date is
-    parsed only once.
-    """
-    dated = with_order_timestamp(filter_valid(rows))
-    is_dated = F.col("order_timestamp").isNotNull()
-    return latest_per_key(dated, ["order_id"], [is_dated, *_recency(rows)]).filter(is_dated)
+    """The latest valid version of each order, which is what all sales figures count."""
+    return latest_per_key(parse_order_timestamp(filter_valid(rows)), ["order_id"], _recency(rows))
 
 
 def dedup_orders(rows: DataFrame) -> DataFrame:

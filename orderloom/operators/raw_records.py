@@ -7,8 +7,8 @@ its elements, and each is then checked alone.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.functions.evaluation import once
-from orderloom.functions.json_text import MISTYPED, parse_order, split_values, strip_space
+from orderloom.functions.evaluation import with_once
+from orderloom.functions.json_text import MISTYPED, inside, parse_order, split_values, strip_space
 
 
 def split_records(lines: DataFrame) -> DataFrame:
@@ -20,11 +20,12 @@ def split_records(lines: DataFrame) -> DataFrame:
     kept = [name for name in lines.columns if name != "line_text"]
     line, text, values = F.col("line_text"), F.col("_text"), F.col("_values")
     is_array = text.startswith("[") & text.endswith("]")
-    inner = F.when(is_array, F.substring(text, 2, F.length(text) - 2)).otherwise(text)
+    split = F.when(is_array & (strip_space(F.col("_inner")) == ""), F.array())
     parsed = (
-        lines.filter((F.trim(line) != "") & ~line.rlike(r"\A[ \t]*\[[ \t]*\][ \t]*\z"))
+        lines.filter(F.trim(line) != "")
         .withColumn("_text", strip_space(line))
-        .withColumn("_values", split_values(inner))
+        .withColumn("_inner", F.when(is_array, inside(text)).otherwise(text))
+        .withColumn("_values", split.otherwise(split_values(F.col("_inner"))))
     )
     has_elements = is_array & values.isNotNull()
     records = parsed.select(
@@ -59,7 +60,7 @@ def parse_records(lines: DataFrame) -> DataFrame:
     order = F.when(F.col("reason").isNull(), parse_order(F.col("record_text")))
     reason = F.coalesce("reason", F.when(F.col("_order")[MISTYPED].isNotNull(), "mistyped"))
     return (
-        records.withColumn("_order", once(order))
+        with_once(records, "_order", order)
         .select(
             *place,
             reason.alias("reason"),

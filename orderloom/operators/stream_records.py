@@ -5,15 +5,17 @@ if its age or total is present but not a number. Decoding and enriching keep no
 static and streaming DataFrames alike.
 """
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import VariantType
 
 from orderloom.functions import json_text, labels
 from orderloom.functions.dates import iso_text, stream_time_features
-from orderloom.functions.evaluation import once
+from orderloom.functions.evaluation import with_once
 from orderloom.operators.keyed import has_key, with_decimal_money
-from orderloom.schemas import ORDER_FIELDS, TEXT
+from orderloom.schemas import INPUT_TABLES, ORDER_FIELDS, TEXT
 
 # The fields that the stream path adds to an order.
 STREAM_FIELDS = """
@@ -35,6 +37,7 @@ _INSPECTED_FIELDS = {
 }
 
 
+@cache
 def _error() -> Column:
     """The first reason why a record cannot be processed; null if there is none."""
     error = F.when(F.col("record_no").isNull(), None)
@@ -57,16 +60,20 @@ def decode_records(deliveries: DataFrame) -> DataFrame:
     records = deliveries.select(
         "batch_id", "delivered_at", F.posexplode_outer("records").alias("position", "record")
     ).select("batch_id", "delivered_at", (F.col("position") + 1).alias("record_no"), "record.*")
-    fields = F.col("fields")
+    payload, fields = F.col("payload"), F.col("fields")
+    has_text_id = json_text.is_json_string(fields["order_id"])
+    order_id = F.when(has_text_id, fields["order_id"].cast("string")).otherwise(
+        json_text.object_fields(payload)["order_id"]
+    )
     return (
         records.withColumn("payload", json_text.decode_payload(F.col("data")))
-        .withColumn("fields", once(json_text.parse_object(F.col("payload"), _INSPECTED_FIELDS)))
+        .transform(with_once, "fields", json_text.parse_object(payload, _INSPECTED_FIELDS))
         .select(
             *records.columns,
-            "payload",
+            payload,
             _error().alias("error"),
-            fields["order_id"].try_cast("string").alias("order_id"),
-            json_text.is_json_string(fields["order_id"]).alias("has_text_id"),
+            order_id.alias("order_id"),
+            has_text_id.alias("has_text_id"),
             fields["customer_age"].try_cast("double").alias("customer_age"),
             fields["total_amount"].try_cast("double").alias("total_amount"),
             fields["order_date"].alias("order_date"),
@@ -84,18 +91,21 @@ def _item_identifier() -> Column:
     return F.coalesce("sequence_number", F.lit("unknown")).alias("item_identifier")
 
 
+@cache
+def _derived_fields() -> dict[str, Column]:
+    total, now = F.col("total_amount"), F.col("delivered_at")
+    return {
+        "processed_timestamp": now,
+        "customer_segment": labels.customer_segment(F.col("customer_age"), "stream"),
+        "order_size": labels.order_size(total),
+        "is_high_value": labels.is_high_value(total, "stream"),
+        **stream_time_features(F.col("order_date"), now),
+    }
+
+
 def enrich_records(decoded: DataFrame) -> DataFrame:
     """The good records, with the ``STREAM_FIELDS``. The time of delivery is their clock."""
-    total, now = F.col("total_amount"), F.col("delivered_at")
-    return decoded.filter(_is_good()).withColumns(
-        {
-            "processed_timestamp": now,
-            "customer_segment": labels.customer_segment(F.col("customer_age"), "stream"),
-            "order_size": labels.order_size(total),
-            "is_high_value": labels.is_high_value(total, "stream"),
-            **stream_time_features(F.col("order_date"), now),
-        }
-    )
+    return decoded.filter(_is_good()).withColumns(_derived_fields())
 
 
 def dead_letters(decoded: DataFrame) -> DataFrame:
@@ -135,16 +145,36 @@ def batch_report(decoded: DataFrame) -> DataFrame:
     )
 
 
+def health_points(reports: DataFrame, stack: str) -> DataFrame:
+    """Each ``batch_report`` row as metric points, which the standard panels and alarms watch."""
+
+    def point(namespace: str, name: str, value: Column, **dimensions: str) -> Column:
+        entries = [
+            F.struct(F.lit(key).alias("dim_name"), F.lit(text).alias("dim_value"))
+            for key, text in {"stack": stack, **dimensions}.items()
+        ]
+        fields = [F.lit(namespace), F.lit(name), F.array(entries), F.col("reported_at"), value]
+        return F.struct(fields).cast(INPUT_TABLES["metric_points"])
+
+    points = F.array(
+        point("functions", "calls", F.lit(1), function="processor"),
+        point("functions", "failures", F.col("status_code") != 200, function="processor"),
+        point("stream", "records_in", F.col("total_records")),
+        point("stream", "records_failed", F.col("failed_records")),
+    )
+    return reports.select(F.inline(points))
+
+
 def keyed_orders(enriched: DataFrame) -> DataFrame:
     """The records whose order id is a non-empty string, as whole rows of the keyed order table.
 
     Unknown fields go into ``other_fields``. So does the whole payload if one of its values does
     not fit its column.
     """
-    order, known = F.col("order"), F.lit([*ORDER_FIELDS, *STREAM_FIELDS])
+    order, known = F.col("order"), [*ORDER_FIELDS, *STREAM_FIELDS]
     others = F.map_filter(
         json_text.object_fields(F.col("payload")),
-        lambda name, _: order[json_text.MISTYPED].isNotNull() | ~F.array_contains(known, name),
+        lambda name, _: order[json_text.MISTYPED].isNotNull() | ~name.isin(known),
     )
     return with_decimal_money(
         enriched.filter(F.col("has_text_id") & has_key("order_id"))

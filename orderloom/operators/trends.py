@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderloom.functions.dates import month_start, week_start
-from orderloom.functions.evaluation import once
+from orderloom.functions.evaluation import with_once
 from orderloom.functions.money import highest_first, money_as_decimal
 from orderloom.session import materialize
 
@@ -79,7 +79,7 @@ def revenue_anomalies(orders: DataFrame, days: int = 28, threshold: float = 3.0)
         calendar.withColumn("history", _over_days(F.collect_list("revenue"), -days, -1))
         .filter(day >= F.date_add("first_day", days))
         .withColumn("expected_revenue", F.aggregate(history, F.lit(0.0), lambda a, b: a + b) / days)
-        .withColumn("spread", once(F.sqrt(squares / (days - 1))))
+        .transform(with_once, "spread", F.sqrt(squares / (days - 1)))
         .filter((F.col("spread") >= _LEAST_SPREAD) & (F.abs(z_score) > threshold))
         .select(
             "category",

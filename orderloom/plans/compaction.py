@@ -13,6 +13,22 @@ OBJECTS = "kind=objects"
 LEFTOVERS = "kind=leftovers"
 
 
+def zone_inventory(lines: DataFrame) -> DataFrame:
+    """Files, lines and bytes per date folder, which show the days that are worth compacting."""
+    line_bytes = F.zeroifnull(F.octet_length("line_text")) + 1
+    return (
+        lines.groupBy("file_path")
+        .agg(F.count("*").alias("lines"), F.sum(line_bytes).alias("bytes"))
+        .groupBy(lake.folder_day(F.col("file_path")).alias("folder_day"))
+        .agg(
+            F.count("*").alias("file_count"),
+            F.sum("lines").alias("line_count"),
+            F.sum("bytes").alias("total_bytes"),
+            F.max("bytes").alias("largest_file_bytes"),
+        )
+    )
+
+
 def compact_zone(lines: DataFrame, folder: str, file_bytes: int = FILE_BYTES) -> DataFrame:
     """Write raw ``lines`` to the new ``folder``, and count per day what arrived there.
 
@@ -22,15 +38,17 @@ def compact_zone(lines: DataFrame, folder: str, file_bytes: int = FILE_BYTES) ->
     """
     spark = lines.sparkSession
     dated = lines.withColumn("folder_day", lake.folder_day(F.col("file_path")))
-    files_before = F.count_distinct("file_path")
-    needed = F.floor(F.zeroifnull(F.sum(F.octet_length("line_text"))) / file_bytes) + 1
+    needed = F.floor(F.col("total_bytes") / file_bytes) + 1
     days = materialize(
-        dated.groupBy("folder_day").agg(
-            files_before.alias("files_before"), F.least(files_before, needed).alias("files")
+        zone_inventory(lines).select(
+            "folder_day",
+            F.col("file_count").alias("files_before"),
+            F.least("file_count", needed).alias("files"),
         )
     )
     tasks = max(task_count(spark), days.agg(F.sum(F.col("files") - 1)).first()[0] or 0)
 
+    # There is one row per calendar day, so ``days`` is safe to broadcast.
     file_no = F.pmod(F.xxhash64("file_path", "line_text"), F.col("files"))
     assigned = dated.join(F.broadcast(days), "folder_day", "left")
     records = split_records(

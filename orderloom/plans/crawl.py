@@ -14,6 +14,7 @@ from pyspark.sql.types import ArrayType, DataType, DateType, MapType
 from orderloom.operators.fields import discover_fields
 from orderloom.operators.raw_records import json_objects
 from orderloom.schemas import DOUBLE, FLAG, LONG, TEXT, struct_of
+from orderloom.session import cached
 from orderloom.sources import catalog, lake
 
 log = logging.getLogger(__name__)
@@ -49,9 +50,10 @@ def load_objects(lines: DataFrame, load: str, zone: str, database: str, table: s
 
     Only this load is inspected. Repeating it under the same name adds nothing.
     """
-    objects = _dated_objects(lines)
-    lake.append_lines(objects.withColumnRenamed("record_text", "line_text"), zone, load)
-    _update_table(lines.sparkSession, zone, database, table, discover_fields(objects))
+    with cached(_dated_objects(lines)) as objects:
+        fields = discover_fields(objects)
+        lake.append_lines(objects.withColumnRenamed("record_text", "line_text"), zone, load)
+    _update_table(lines.sparkSession, zone, database, table, fields)
 
 
 def _dated_objects(lines: DataFrame) -> DataFrame:

@@ -5,12 +5,12 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.functions.money import as_exact, highest_first
+from orderloom.functions.money import highest_first
 from orderloom.operators.charts import age_bin
 from orderloom.operators.enrich import enrich_orders
 from orderloom.operators.quality import current_orders
 from orderloom.session import cached
-from orderloom.sources.journal import SIGN, OrderJournal
+from orderloom.sources.journal import SIGN, OrderJournal, signed_total
 from orderloom.sources.versioned import VersionedTable
 
 
@@ -68,7 +68,7 @@ class Dashboard:
         figures = (
             self._journal.last_changes()
             .withColumn("order_count", F.col(SIGN).cast("long"))
-            .withColumn("revenue", as_exact(F.col("total_amount") * F.col(SIGN)))
+            .withColumn("revenue", signed_total())
             .unpivot(["order_count", "revenue"], list(_labels()), "chart", "label")
         )
         if self._charts.exists:

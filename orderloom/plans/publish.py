@@ -7,11 +7,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.functions.json_text import encode_payload
 from orderloom.functions.money import price_order
 from orderloom.operators.keyed import customer_profiles
 from orderloom.plans.keyed_tables import CustomerTable
-from orderloom.schemas import ORDER_FIELDS
 from orderloom.session import run_together
 
 log = logging.getLogger(__name__)
@@ -24,15 +22,10 @@ class PublishReport(NamedTuple):
     refused: int
 
 
-def order_messages(events: DataFrame) -> DataFrame:
-    """Each row as a message keyed by its customer, with the amounts worked out from the price."""
+def reprice(events: DataFrame) -> DataFrame:
+    """Replace each row's three amounts with those that follow from its price."""
     amounts = price_order(F.col("price"), F.col("quantity"), F.col("discount_percentage"))
-    return events.withColumns(amounts).select(
-        "sequence_number",
-        F.col("customer_id").alias("partition_key"),
-        encode_payload(F.struct(*ORDER_FIELDS)).alias("payload"),
-        F.col("arrived_at").alias("published_at"),
-    )
+    return events.withColumns(amounts)
 
 
 def publish_orders(
@@ -40,13 +33,13 @@ def publish_orders(
 ) -> PublishReport:
     """Publish each distinct row that names a customer, and overwrite that customer's profile.
 
-    ``sink`` receives the messages; see ``sources.streams.write_order_stream``.
+    ``sink`` receives the priced rows; see ``sources.streams.write_order_stream``.
     """
     has_customer = F.col("customer_id").isNotNull()
     accepted = events.filter(has_customer)
     run_together(
         events.sparkSession,
-        lambda: sink(order_messages(accepted.distinct())),
+        lambda: sink(reprice(accepted.distinct())),
         lambda: customers.merge(customer_profiles(accepted)),
     )
     rows = events.select("sequence_number", has_customer.alias("accepted")).distinct()

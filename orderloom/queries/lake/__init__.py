@@ -11,7 +11,7 @@ from orderloom.functions.dates import instant_of
 from orderloom.operators.quality import quality_counts
 from orderloom.operators.raw_records import parse_records, split_corrupt
 from orderloom.plans.batch_etl import BatchOutput
-from orderloom.plans.compaction import compact_zone
+from orderloom.plans.compaction import compact_zone, zone_inventory
 from orderloom.plans.crawl import load_objects
 from orderloom.queries.inputs import JOB_NAME
 from orderloom.session import scratch_folder, spread, utc_now
@@ -46,6 +46,11 @@ def batch_run_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return output.run_metrics()
 
 
+def lake_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many files, lines and bytes each day of the raw zone holds."""
+    return zone_inventory(read_table(spark, data_dir, "raw_order_lines"))
+
+
 def lake_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Files and records per day, after the raw zone has been compacted."""
     lines = read_table(spark, data_dir, "raw_order_lines")

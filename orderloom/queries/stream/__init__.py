@@ -6,7 +6,7 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.operators import stream_records
+from orderloom.operators import metrics, stream_records
 from orderloom.plans.batch_etl import BatchJob
 from orderloom.queries.inputs import JOB_NAME
 from orderloom.session import scratch_folder
@@ -57,6 +57,12 @@ def stream_batch_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return _run_order_job(spark, data_dir, ["reports"]).reports()
 
 
+def stream_health_metrics(spark: SparkSession, data_dir: str, stack: str = "shop") -> DataFrame:
+    """The stream job's own calls, failed calls and records per hour, as metric series."""
+    points = stream_records.health_points(stream_batch_report(spark, data_dir), stack)
+    return metrics.metric_rollup(points, seconds=3600)
+
+
 def stream_enriched_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every good record with the fields that the stream path derives."""
 

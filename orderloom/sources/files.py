@@ -3,13 +3,17 @@
 import copy
 import re
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+# An object store renames by copying, so several renames are kept going at once.
+_PARALLEL_MOVES = 8
+
 
 def glob_literal(path: str) -> str:
     """A file pattern that matches exactly ``path``."""
@@ -52,9 +56,17 @@ class SharedPath:
 
     def entries(self, depth: int = 1) -> list[str]:
         """The sorted relative paths ``depth`` levels down, but for those that Spark hides."""
+        found = [status.getPath().toString() for status in self._visible(depth)]
+        return ["/".join(path.split("/")[-depth:]) for path in found]
+
+    def last_entry(self) -> str | None:
+        """The last of the ``entries``, without fetching the others from the JVM."""
+        found = self._visible(1)
+        return found[-1].getPath().getName() if found else None
+
+    def _visible(self, depth: int) -> Sequence[JavaObject]:
         pattern = self._at(glob_literal(self._text) + "/[^_.]*" * depth)
-        found = [status.getPath().toString() for status in self._fs.globStatus(pattern._path) or []]
-        return sorted("/".join(path.split("/")[-depth:]) for path in found)
+        return self._fs.globStatus(pattern._path) or []
 
     def move_to(self, target: "SharedPath") -> None:
         """Rename to ``target``, which must not exist."""
@@ -66,11 +78,17 @@ class SharedPath:
 
     def merge_into(self, target: "SharedPath") -> None:
         """Move this folder's contents into ``target``, whole subfolders where it lacks them."""
+        with ThreadPoolExecutor(_PARALLEL_MOVES) as pool:
+            moves = [pool.submit(source.move_to, place) for source, place in self._moves(target)]
+        for move in moves:
+            move.result()
+
+    def _moves(self, target: "SharedPath") -> Iterator[tuple["SharedPath", "SharedPath"]]:
         for name in self.entries():
             if (target / name).exists():
-                (self / name).merge_into(target / name)
+                yield from (self / name)._moves(target / name)
             else:
-                (self / name).move_to(target / name)
+                yield self / name, target / name
 
     def read_text(self) -> str:
         stream = self._fs.open(self._path)

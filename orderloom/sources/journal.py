@@ -3,10 +3,11 @@
 from collections.abc import Collection
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.functions.dates import week_start
+from orderloom.functions.money import as_exact
 from orderloom.operators.joins import keep_keys
 from orderloom.operators.latest import latest_per_key
 from orderloom.sources.versioned import VersionedTable
@@ -18,6 +19,11 @@ WEEK = "order_week"
 MAX_FOLDERS = 64
 
 
+def signed_total() -> Column:
+    """What an entry adds to revenue, as a decimal, so that a withdrawal leaves no residue."""
+    return as_exact(F.col("total_amount") * F.col(SIGN))
+
+
 def standing(entries: DataFrame) -> DataFrame:
     """The journal entries that no other entry cancels."""
     columns = [name for name in entries.columns if name != SIGN]

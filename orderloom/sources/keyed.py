@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.operators.joins import keep_keys
+from orderloom.operators.joins import drop_keys, fits_broadcast, keep_keys
 from orderloom.operators.latest import latest_per_key
 from orderloom.sources.versioned import WRITE, VersionedTable
 
@@ -14,6 +14,9 @@ _DELETED = "_deleted"
 # Readers merge at most this many writes.
 MAX_WRITES = 16
 
+# Below this size, shuffling a write costs less than finding out whether that can be avoided.
+LARGE_WRITE_BYTES = 256 * 1024**2
+
 
 class KeyedTable:
     """A stored table in which a row replaces the whole earlier row with the same ``keys``.
@@ -31,7 +34,7 @@ class KeyedTable:
         version: Sequence[Column | str] = (),
     ):
         self.keys = list(keys)
-        self._newest = [*version, WRITE]
+        self._version = list(version)
         self._table = VersionedTable(spark, path)
 
     @property
@@ -52,18 +55,17 @@ class KeyedTable:
         if deleted is not None:
             markers = deleted.select(*self.keys, F.lit(True).alias(_DELETED))
             changes = changes.unionByName(markers, allowMissingColumns=True)
-        newest = [~F.col(_DELETED), *self._newest[:-1]]
+        newest = [~F.col(_DELETED), *self._version]
         self._table.commit(latest_per_key(changes, self.keys, newest), self._table.writes, mark)
         if len(self._table.writes) > MAX_WRITES:
             self._merge_from(self._first_outweighed_write())
 
     def read(self, keys: DataFrame | None = None) -> DataFrame:
         """The current rows, or only those that match ``keys`` in the key columns it has."""
-        rows = self._table.read_writes(self._table.writes)
-        if keys is not None:
-            rows = keep_keys(rows, keys)
-        if len(self._table.writes) > 1:
-            rows = latest_per_key(rows, self.keys, self._newest)
+        if keys is None:
+            rows = self._all_winners()
+        else:
+            rows = self._winners(keep_keys(self._table.read_writes(self._table.writes), keys))
         return rows.filter(~F.col(_DELETED)).drop(_DELETED, WRITE)
 
     def compact(self) -> None:
@@ -71,6 +73,21 @@ class KeyedTable:
         if len(self._table.writes) > 1:
             self._merge_from(0)
 
+    def _winners(self, rows: DataFrame) -> DataFrame:
+        return latest_per_key(rows, self.keys, [*self._version, WRITE])
+
+    def _all_winners(self) -> DataFrame:
+        """While the other writes are small, the largest is shuffled only where they overlap it."""
+        *smaller, largest = sorted(self._table.writes, key=lambda write: write.size)
+        bulk = self._table.read_writes([largest])
+        if not smaller:
+            return bulk
+        others = self._table.read_writes(smaller)
+        changed = others.select(self.keys)
+        if largest.size < LARGE_WRITE_BYTES or not fits_broadcast(changed):
+            return self._winners(bulk.union(others))
+        return drop_keys(bulk, changed).union(self._winners(keep_keys(bulk, changed).union(others)))
+
     def _first_outweighed_write(self) -> int:
         """Where to merge from, so that a large write is not rewritten for a few small ones."""
         sizes = [write.size for write in self._table.writes]
@@ -79,7 +96,7 @@ class KeyedTable:
 
     def _merge_from(self, first: int) -> None:
         kept, merged = self._table.writes[:first], self._table.writes[first:]
-        rows = latest_per_key(self._table.read_writes(merged), self.keys, self._newest)
+        rows = self._winners(self._table.read_writes(merged))
         if not kept:
             rows = rows.filter(~F.col(_DELETED))
         self._table.commit(rows.drop(WRITE), kept, self._table.mark)

@@ -4,12 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from orderloom.schemas import DELIVERY, MESSAGE
+from orderloom.functions.json_text import encode_payload
+from orderloom.schemas import DELIVERY, MESSAGE, ORDER_FIELDS
 from orderloom.session import use_utc
 
 # A backlog of files is worked off in micro-batches of about this much per core.
 _BYTES_PER_CORE = 256 * 1024**2
 
+_MAX_TOPIC_PARTITIONS = 100_000
+
 
 def read_file_stream(
     spark: SparkSession, path: str, schema: StructType, file_format: str = "parquet", **options
@@ -40,19 +43,29 @@ def read_order_stream(
 
 
 def from_topic(rows: DataFrame) -> DataFrame:
-    """Rows of a Kafka topic as messages. Offsets put the messages of one customer in order."""
+    """Rows of a Kafka topic as messages, numbered uniquely and in each customer's order."""
     return rows.select(
-        F.col("offset").alias("sequence_number"),
+        (F.col("offset") * _MAX_TOPIC_PARTITIONS + F.col("partition")).alias("sequence_number"),
         F.col("key").cast("string").alias("partition_key"),
         F.col("value").alias("payload"),
         F.col("timestamp").alias("published_at"),
     )
 
 
-def to_topic(messages: DataFrame) -> DataFrame:
-    """Messages as Kafka rows. A topic keeps a key's order only if one producer sends the key."""
-    in_order = messages.repartition("partition_key").sortWithinPartitions("sequence_number")
-    return in_order.select(F.col("partition_key").alias("key"), F.col("payload").alias("value"))
+def as_messages(events: DataFrame) -> DataFrame:
+    """Feed rows as messages: the order fields as JSON, keyed by customer."""
+    return events.select(
+        "sequence_number",
+        F.col("customer_id").alias("partition_key"),
+        encode_payload(F.struct(*ORDER_FIELDS)).alias("payload"),
+        F.col("arrived_at").alias("published_at"),
+    )
+
+
+def to_topic(events: DataFrame) -> DataFrame:
+    """Feed rows as Kafka rows. A topic keeps a key's order only if one producer sends the key."""
+    in_order = events.repartition("customer_id").sortWithinPartitions("sequence_number")
+    return as_messages(in_order).select("partition_key", "payload").toDF("key", "value")
 
 
 def as_deliveries(messages: DataFrame) -> DataFrame:
@@ -70,16 +83,16 @@ def as_deliveries(messages: DataFrame) -> DataFrame:
 
 
 def write_order_stream(
-    messages: DataFrame, sink: str, sink_format: str = "parquet", **options
+    events: DataFrame, sink: str, sink_format: str = "parquet", **options
 ) -> None:
-    """Publish messages to a Kafka topic or a folder, keyed by customer and in sequence order.
+    """Publish feed rows to a Kafka topic or a folder, keyed by customer and in sequence order.
 
     Files hold consecutive ranges of (customer, sequence number), so a very busy customer fills
     several files, which read in order by name.
     """
     if sink_format == "kafka":
-        to_topic(messages).write.save(format="kafka", topic=sink, **options)
+        to_topic(events).write.save(format="kafka", topic=sink, **options)
         return
-    order = ["partition_key", "sequence_number"]
-    in_order = messages.repartitionByRange(*order).sortWithinPartitions(order)
-    in_order.write.save(sink, sink_format, mode="append", **options)
+    order = ["customer_id", "sequence_number"]
+    messages = as_messages(events.repartitionByRange(*order).sortWithinPartitions(order))
+    messages.write.save(sink, sink_format, mode="append", **options)

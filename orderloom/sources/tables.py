@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.schemas import INPUT_TABLES
 from orderloom.session import use_utc
+from orderloom.sources.files import glob_literal
 from orderloom.sources.streams import read_file_stream
 
 
@@ -17,4 +18,5 @@ def read_table(spark: SparkSession, folder: str, name: str, infer: bool = False)
 def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """A table as a stream of its files."""
     # A stream cannot start from a single file, but a pattern matches a file and a folder alike.
-    return read_file_stream(spark, f"{folder}/{{{name}.parquet}}", INPUT_TABLES[name])
+    pattern = f"{glob_literal(folder)}/{name}[.]parquet"
+    return read_file_stream(spark, pattern, INPUT_TABLES[name])

@@ -57,7 +57,7 @@ class VersionedTable:
         self.schema = StructType()
         self.writes: list[Write] = []
         self._data = self.path / "data"
-        if newest := max((self.path / "versions").entries(), default=None):
+        if newest := (self.path / "versions").last_entry():
             self._adopt(json.loads((self.path / "versions" / newest).read_text()))
 
     @property

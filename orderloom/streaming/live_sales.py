@@ -13,12 +13,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from orderloom.functions.dates import week_start
-from orderloom.functions.money import as_exact
-from orderloom.operators.charts import breakdown
 from orderloom.operators.joins import drop_keys, keep_keys, lookup_join
 from orderloom.operators.quality import filter_valid, parse_order_timestamp
 from orderloom.session import materialize
-from orderloom.sources.journal import SIGN, WEEK, OrderJournal, standing, weeks_of
+from orderloom.sources.journal import SIGN, WEEK, OrderJournal, signed_total, standing, weeks_of
 from orderloom.sources.keyed import KeyedTable
 from orderloom.streaming.runner import start_updates
 
@@ -76,8 +74,18 @@ class HourlySales(LiveFigures):
         touched = changes.withColumn("hour_start", hour).select(*self.keys).distinct()
         # Distinct counts cannot be adjusted, so the touched hours are counted again.
         entries = self._journal.entries(weeks_of(changes)).withColumn("hour_start", hour)
-        orders = standing(keep_keys(entries, touched))
-        figures = breakdown(orders, self.keys, ["order_count", "unique_customers", "total_revenue"])
+        figures = (
+            keep_keys(entries, touched)
+            .groupBy(*self.keys, "customer_id")
+            .agg(F.sum(SIGN).alias("orders"), F.sum(signed_total()).alias("revenue"))
+            .filter(F.col("orders") > 0)
+            .groupBy(*self.keys)
+            .agg(
+                F.sum("orders").alias("order_count"),
+                F.count("*").alias("unique_customers"),
+                F.sum(F.col("revenue").cast("double")).alias("total_revenue"),
+            )
+        )
         self._table.upsert(figures, name, deleted=touched)
 
 
@@ -102,7 +110,7 @@ class CustomerTotals(LiveFigures):
         parts = changes.select(
             "customer_id",
             F.col(SIGN).alias("total_purchases"),
-            as_exact(F.col("total_amount") * F.col(SIGN)).alias("total_spent"),
+            signed_total().alias("total_spent"),
             added.alias("first"),
             added.alias("last"),
         )

@@ -78,7 +78,6 @@ def start_updates(
 
     def on_updates(rows: DataFrame, name: str) -> None:
         with cached(rows):
-            rows.count()
             handle(rows, name)
 
     return start_batches(aggregate, on_updates, checkpoint, interval)

@@ -42,25 +42,29 @@ def rebatch(
 ) -> DataFrame:
     """Regroup records, in order of arrival, into batches of bounded size and time span.
 
-    A batch is delivered when its last record was, and ids count up from ``first_id``. The limits
-    thus hold however much one micro-batch takes in, and do not throttle the stream.
+    A batch is delivered when its last record was, and its id is ``first_id`` plus the number of
+    records before it. The limits thus hold however much one micro-batch takes in, and do not
+    throttle the stream.
     """
-    window = period_start(F.col("delivered_at"), max_seconds)
-    offsets = scan_by_key(
-        deliveries.withColumn("window", window),
-        ["window"],
-        ["delivered_at", "batch_id"],
-        offset=sum_before(F.array_size("records")),
+    window = period_start(F.col("delivered_at"), max_seconds).alias("window")
+    arrival = ["delivered_at", "batch_id"]
+    sizes = deliveries.select(*arrival, window, F.array_size("records").alias("n"))
+    in_window = scan_by_key(sizes, ["window"], arrival, in_window=sum_before(F.col("n")))
+    offsets = scan_by_key(in_window, [], arrival, overall=sum_before(F.col("n")))
+
+    position = F.col("overall") + F.col("position")
+    in_order = F.sort_array(F.collect_list(F.struct(position, "record")))
+    return (
+        offsets.join(deliveries.drop("delivered_at"), "batch_id")
+        .select("*", F.posexplode("records").alias("position", "record"))
+        .groupBy("window", F.floor((F.col("in_window") + F.col("position")) / max_records))
+        .agg(
+            (F.min(position) + first_id).alias("batch_id"),
+            F.max("delivered_at").alias("delivered_at"),
+            in_order["record"].alias("records"),
+        )
+        .select(DELIVERY.names)
     )
-    records = offsets.select("*", F.posexplode("records").alias("position", "record"))
-    in_order = F.sort_array(F.collect_list(F.struct("position", "record")))
-    batches = (
-        records.withColumn("position", F.col("offset") + F.col("position"))
-        .groupBy("window", F.floor(F.col("position") / max_records).alias("number"))
-        .agg(F.max("delivered_at").alias("delivered_at"), in_order["record"].alias("records"))
-    )
-    numbered = scan_by_key(batches, [], ["window", "number"], earlier=sum_before(F.lit(1)))
-    return numbered.withColumn("batch_id", F.col("earlier") + first_id).select(DELIVERY.names)
 
 
 def start_subscription(

@@ -77,12 +77,16 @@ def typed_order(fields):
     return order
 
 
+def folder_day(file_path):
+    return date(*map(int, file_path.split("/")[1:4]))
+
+
 def raw_records(folder):
     """Every record of the raw zone: its line, ``value``, ``reason`` and typed ``order``."""
     for line in read_rows(folder, "raw_order_lines"):
         if not (line["line_text"] or "").strip(" "):
             continue
-        day = date(*map(int, line["file_path"].split("/")[1:4]))
+        day = folder_day(line["file_path"])
         whole = parse_json(line["line_text"])
         for number, value in enumerate(whole, 1) if isinstance(whole, list) else [(0, whole)]:
             found = line | {"element_no": number, "value": value, "day": day, "order": None}

@@ -50,15 +50,26 @@ def test_run_metrics_account_for_every_record(spark, data_dir):
     assert all(row.start_time <= row.processing_date for row in metrics.collect())
 
 
+def test_inventory_measures_each_day(spark, data_dir):
+    lines = read_rows(data_dir, "raw_order_lines")
+    expected = []
+    for day, own in plain.grouped(lines, lambda line: plain.folder_day(line["file_path"])).items():
+        sizes = Counter()
+        for line in own:
+            sizes[line["file_path"]] += len((line["line_text"] or "").encode()) + 1
+        expected.append((day, len(sizes), len(own), sizes.total(), max(sizes.values())))
+    assert_rows(lake.lake_inventory(spark, data_dir), expected)
+
+
 def test_compaction_keeps_every_record_in_no_more_files(spark, data_dir):
     paths = {line["file_path"] for line in read_rows(data_dir, "raw_order_lines")}
-    files = Counter(path[7:17].replace("/", "-") for path in paths)
-    records = plain.grouped(plain.raw_records(data_dir), lambda found: str(found["day"]))
+    files = Counter(map(plain.folder_day, paths))
+    records = plain.grouped(plain.raw_records(data_dir), lambda found: found["day"])
     expected = []
     for day, count in files.items():
         objects = [found["value"] for found in records[day] if isinstance(found["value"], dict)]
         counts = len(objects), sum(map(len, objects)), len(records[day]) - len(objects)
-        expected.append((plain.parse_date(day).date(), count, *counts, min(len(objects), 1)))
+        expected.append((day, count, *counts, min(len(objects), 1)))
     assert_rows(lake.lake_compaction(spark, data_dir), expected)
 
 

@@ -83,7 +83,9 @@ def test_a_table_that_owns_its_data_is_never_dropped(spark, tmp_path, pairs):
     assert_rows(spark.table("owned"), [(9, "mine")])
 
 
-def test_upserts_and_deletes_outlast_merging(spark, tmp_path, pairs, monkeypatch):
+@pytest.mark.parametrize("large_write", [0, keyed.LARGE_WRITE_BYTES])
+def test_upserts_and_deletes_outlast_merging(spark, tmp_path, pairs, monkeypatch, large_write):
+    monkeypatch.setattr(keyed, "LARGE_WRITE_BYTES", large_write)
     monkeypatch.setattr(keyed, "MAX_WRITES", 2)
     table = keyed.KeyedTable(spark, str(tmp_path), ["key"])
     expected = {key: str(key**9) for key in range(3000)}

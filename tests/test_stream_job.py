@@ -14,7 +14,7 @@ from orderloom.streaming.audit import delivery_counts
 from orderloom.streaming.order_job import OrderSinks, start_order_job
 from orderloom.streaming.subscription import from_latest, rebatch, start_subscription
 from tests.support.compare import assert_rows
-from tests.support.rows import NOON, ORDER, add_file, delivery, frame, order_json, record
+from tests.support.rows import NOON, ORDER, add_file, delivery, event, frame, order_json, record
 
 
 def test_a_failed_sink_fails_the_micro_batch_and_its_replay_doubles_nothing(
@@ -94,7 +94,7 @@ def test_rebatching_bounds_size_and_time_and_keeps_the_order(spark):
     batches = rebatch(frame(spark, "stream_batches", arrivals), max_records=3, first_id=40)
     assert_rows(
         batches.select("batch_id", F.array_join("records.sequence_number", "")),
-        [(40, "012"), (41, "345"), (42, "6"), (43, "7")],
+        [(40, "012"), (43, "345"), (46, "6"), (47, "7")],
     )
 
 
@@ -120,10 +120,10 @@ def test_a_subscription_skips_the_backlog_but_not_what_came_while_it_was_down(sp
     assert sinks.reports().select("batch_id").distinct().count() == 2
 
 
-def test_topic_rows_become_deliveries_and_messages_become_topic_rows(spark):
+def test_topic_rows_become_deliveries(spark):
     topic = spark.range(2).select(
         (1 - F.col("id")).alias("offset"),
-        F.lit(0).alias("partition"),
+        F.lit(7).alias("partition"),
         F.lit(b"cust_1").alias("key"),
         F.when(F.col("id") == 0, F.lit(b"\xff")).otherwise(order_json().encode()).alias("value"),
         F.lit(NOON).alias("timestamp"),
@@ -132,7 +132,13 @@ def test_topic_rows_become_deliveries_and_messages_become_topic_rows(spark):
     decoded = stream_records.decode_records(streams.as_deliveries(messages))
     assert_rows(
         decoded.select("sequence_number", "order_id", "error"),
-        [("0", "o1", None), ("1", None, "payload is not UTF-8")],
+        [("7", "o1", None), ("100007", None, "payload is not UTF-8")],
     )
-    sent = streams.to_topic(messages).collect()
-    assert sent == [("cust_1", order_json().encode()), ("cust_1", b"\xff")]
+
+
+def test_orders_go_to_a_topic_keyed_by_customer_and_in_order(spark):
+    sent = streams.to_topic(frame(spark, "order_events", [event(2), event(1)])).collect()
+    assert [(row.key, json.loads(row.value)) for row in sent] == [
+        ("cust_1", ORDER),
+        ("cust_1", ORDER | {"order_id": "o2"}),
+    ]

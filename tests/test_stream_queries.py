@@ -1,5 +1,7 @@
 """The stream job's queries, against a record-by-record loop."""
 
+from collections import Counter
+
 from orderloom.queries import stream
 from tests.support import plain
 from tests.support.compare import assert_rows
@@ -46,6 +48,20 @@ def test_every_delivery_is_reported(spark, data_dir):
     assert_rows(stream.stream_batch_report(spark, data_dir), expected)
 
 
+def test_health_metrics_count_calls_and_records_per_hour(spark, data_dir):
+    failed, expected = Counter(record["batch_id"] for record in failures(data_dir)), Counter()
+    for batch in read_rows(data_dir, "stream_batches"):
+        hour = batch["delivered_at"].replace(minute=0, second=0, microsecond=0)
+        total, lost = len(batch["records"] or []), failed[batch["batch_id"]]
+        expected["calls", "function=processor,stack=shop", hour] += 1
+        expected["failures", "function=processor,stack=shop", hour] += total == lost
+        expected["records_in", "stack=shop", hour] += total
+        expected["records_failed", "stack=shop", hour] += lost
+    health = stream.stream_health_metrics(spark, data_dir)
+    sums = health.select("metric_name", "dims", "period_start", "sum_value")
+    assert_rows(sums, [(*series, value) for series, value in expected.items()])
+
+
 def test_keyed_table_holds_the_latest_record_of_each_order(spark, data_dir):
     expected = [
         record
