@@ -1,20 +1,29 @@
 """Forecasting daily revenue per category.
 
-A day's revenue is modelled as the category's level times a weekday factor that the whole shop
-shares. Sales, outages and crazes are frequent, so both are estimated from the middle of the data
-and not from means. The range comes from how the category's own days scattered around its level.
+A day's revenue is modelled as the category's level times a weekday rhythm and a growth rate that
+the whole shop shares. Sales, outages and crazes are frequent, so all three are estimated from the
+middle of the data and not from means. The range comes from how the category's own days scattered
+around its level.
 """
 
-import math
 from datetime import date, timedelta
+from itertools import combinations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderloom.functions.money import as_exact
 from orderloom.session import materialize
 
-HISTORY_WEEKS = 8
+# How far back a category's level, and the shop's rhythm and growth, are learned from.
+LEVEL_WEEKS = 8
+RHYTHM_WEEKS = 16
+
+_LEAST_WEEKS = 3
+
+# Over a few months a season looks like growth, so only part of the measured growth is projected.
+_GROWTH_DAMPING = 0.5
 
 
 def revenue_forecast(
@@ -32,14 +41,14 @@ def revenue_forecast(
         .agg(F.sum(as_exact(F.col("total_amount"))).cast("double").alias("revenue"))
     )
     day, is_past = F.col("day"), F.col("day") < start
-    first = F.greatest(F.min(day), F.lit(start - timedelta(weeks=HISTORY_WEEKS)))
+    first = F.greatest(F.min(day), F.lit(start - timedelta(weeks=LEVEL_WEEKS)))
     calendar = (
         daily.filter(is_past)
         .groupBy("category")
         .agg(F.explode(F.sequence(first, F.lit(start + timedelta(days - 1)))).alias("day"))
         .join(daily, ["category", "day"], "left")
         .fillna({"revenue": 0.0})
-        .withColumn("factor", _weekday_factor(daily, start))
+        .withColumn("factor", _shop_factor(daily, start))
     )
 
     tail = (1 - coverage) / 2
@@ -67,18 +76,23 @@ def revenue_forecast(
     )
 
 
-def _weekday_factor(daily: DataFrame, start: date) -> Column:
-    """The weekday's median share of the shop's recent weeks, scaled to a mean factor of 1."""
-    weeks_back = F.ceil(F.datediff(F.lit(start), "day") / 7)
-    shares = (
-        daily.filter(weeks_back.between(1, HISTORY_WEEKS))
-        .groupBy("day")
-        .agg(F.sum(as_exact(F.col("revenue"))).alias("revenue"))
-        .withColumn("week_total", F.sum("revenue").over(Window.partitionBy(weeks_back)))
-        .groupBy(F.weekday("day"))
-        .agg(F.median(F.try_divide("revenue", "week_total").cast("double")))
-    )
-    found = {weekday: share for weekday, share in shares.collect() if share}
-    mean = math.fsum(found.values()) / max(len(found), 1)
-    factors = [found[weekday] / mean if weekday in found else 1.0 for weekday in range(7)]
-    return F.get(F.lit(factors), F.weekday("day"))
+def _shop_factor(daily: DataFrame, start: date) -> Column:
+    """The weekday rhythm times the growth, learned from the shop's recent daily totals."""
+    day = F.datediff("day", F.lit(start))
+    span = 7 * RHYTHM_WEEKS
+    recent = daily.filter(day.between(-span, -1)).groupBy(day)
+    totals = np.zeros(span)
+    for offset, revenue in recent.agg(F.sum(as_exact(F.col("revenue")))).collect():
+        totals[offset] = revenue or 0
+    weeks = totals.reshape(RHYTHM_WEEKS, 7)
+    numbers = np.flatnonzero(weeks.all(axis=1))
+    if len(numbers) < _LEAST_WEEKS:
+        return F.lit(1.0)
+
+    weeks = weeks[numbers]
+    rhythm = np.median(weeks / weeks.mean(axis=1, keepdims=True), axis=0)
+    levels = zip(numbers, np.log(np.median(weeks / rhythm, axis=1)), strict=True)
+    # The median slope between any two weeks (Theil, 1950) is not moved by a few unusual ones.
+    slope = np.median([(y2 - y1) / (x2 - x1) for (x1, y1), (x2, y2) in combinations(levels, 2)])
+    growth = F.exp(day * float(_GROWTH_DAMPING * slope / 7))
+    return F.get(F.lit(rhythm.tolist()), F.pmod(day, F.lit(7))) * growth

@@ -1,15 +1,24 @@
-"""Ranking products by where customers' successive purchases lead."""
+"""Ranking products by where customers' successive purchases lead.
+
+The rank is a weighted PageRank, found by block Jacobi iteration. Products are cut into tiles. In
+each pass, a join carries the scores along the links between tiles, and one task per tile solves
+the links within it exactly. That takes fewer passes over the links than power iteration, and a
+task's memory is fixed by the tile size.
+"""
 
 import math
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.operators.joins import fits_broadcast
+from orderloom.operators.joins import broadcast_if_small
 from orderloom.operators.ordered import last_before, scan_by_key
-from orderloom.session import cached, materialize
+from orderloom.session import materialize
 
-_STEPS_PER_JOB = 6
+TILE_PRODUCTS = 2048
 
 
 def purchase_links(orders: DataFrame) -> DataFrame:
@@ -31,64 +40,82 @@ def purchase_links(orders: DataFrame) -> DataFrame:
 
 
 def product_journey_rank(
-    orders: DataFrame, damping: float = 0.85, tolerance: float = 1e-10
+    orders: DataFrame,
+    damping: float = 0.85,
+    tolerance: float = 1e-10,
+    tile_products: int = TILE_PRODUCTS,
 ) -> DataFrame:
-    """Each product's link weights and its weighted PageRank over the ``purchase_links``.
+    """Each product's link weights and its PageRank over the ``purchase_links``.
 
-    Power iteration stops once the scores together move by less than ``tolerance``.
+    The passes stop once the scores together move by less than ``tolerance``.
     """
     steps = materialize(purchase_links(orders))
-    links = steps.dropna()
+    ranks = materialize(_link_weights(steps))
+    score, is_dead_end = F.col("score"), F.col("out_weight") == 0
+    count, stranded = ranks.agg(F.count("*"), F.avg(is_dead_end.cast("int"))).first()
+    ranks = ranks.withColumn("score", F.lit(1 / max(count, 1)))
+
+    tiles = math.ceil(count / tile_products)
+    moved = math.inf if tiles else 0.0
+    while moved >= tolerance:
+        # The score of a product that leads nowhere is shared by all, like any other jump.
+        jump = (1 - damping + damping * stranded) / count
+        solved = materialize(_solve_tiles(ranks, steps.dropna(), tiles, damping, jump))
+        total, stranded, moved = solved.agg(
+            F.sum(score),
+            F.sum(score * is_dead_end.cast("int")) / F.sum(score),
+            F.sum(F.abs(score - F.col("before"))),
+        ).first()
+        ranks = solved.withColumn("score", score / total).select(ranks.columns)
+        if tiles == 1:
+            break
+    return ranks
+
+
+def _link_weights(steps: DataFrame) -> DataFrame:
     weight = F.when(F.col("source").isNotNull(), F.col("weight"))
     incoming = steps.select("target", weight).toDF("product_name", "in_weight")
-    outgoing = links.select("source", weight).toDF("product_name", "out_weight")
-    products = materialize(
+    outgoing = steps.dropna().select("source", weight).toDF("product_name", "out_weight")
+    return (
         incoming.unionByName(outgoing, allowMissingColumns=True)
         .groupBy("product_name")
         .agg(F.sum("in_weight").alias("in_weight"), F.sum("out_weight").alias("out_weight"))
         .fillna(0)
     )
-    return _page_rank(products, links, damping, tolerance)
 
 
-def _page_rank(nodes: DataFrame, links: DataFrame, damping: float, tolerance: float) -> DataFrame:
-    """Power iteration, stored and tested for convergence every ``_STEPS_PER_JOB`` steps.
+def _solve_tiles(
+    ranks: DataFrame, links: DataFrame, tiles: int, damping: float, jump: float
+) -> DataFrame:
+    """One pass: each product's new ``score``, with the old one as ``before``."""
+
+    def tile_of(product: str) -> Column:
+        return F.pmod(F.hash(product), F.lit(tiles)).alias("tile")
 
-    The share that jumps to a random product is held fixed during those steps, which spares each a
-    global sum. That share only scales the solution, and the scores are rescaled afterwards.
-    """
-    score, is_dead_end = F.col("score"), F.col("out_weight") == 0
-    count, dead_ends = nodes.agg(F.count("*"), F.count_if(is_dead_end)).first()
-    ranks = nodes.withColumn("score", F.lit(1 / max(count, 1)))
-    if count == dead_ends:
-        return ranks
-
-    small = F.broadcast if fits_broadcast(ranks) else lambda rows: rows
-    outgoing = links.withColumnRenamed("source", "product_name").join(small(nodes), "product_name")
-    chance = (F.col("weight") / F.col("out_weight")).alias("chance")
-    # A link to itself, without a chance, carries a product's own columns from step to step.
-    moves = outgoing.select("product_name", "target", chance).unionByName(
-        nodes.withColumn("target", F.col("product_name")), allowMissingColumns=True
+    def solve(products: pa.Table, within: pa.Table) -> pa.Table:
+        names = products["product_name"].combine_chunks()
+        system = np.eye(len(names))
+        rows, columns = (pc.index_in(within[end], names).to_numpy() for end in ("target", "source"))
+        system[rows, columns] = -within["chance"].to_numpy()
+        scores = np.linalg.solve(system, products["inflow"].to_numpy() + jump)
+        return products.append_column("score", [scores])
+
+    sources = ranks.select("product_name", "out_weight", "score").toDF("source", "out", "score")
+    moves = links.join(broadcast_if_small(sources), "source").select(
+        "source", "target", "score", (damping * F.col("weight") / F.col("out")).alias("chance")
+    )
+    stays = tile_of("source") == tile_of("target")
+    inflows = (
+        moves.filter(~stays)
+        .groupBy(F.col("target").alias("product_name"))
+        .agg(F.sum(F.col("score") * F.col("chance")).alias("inflow"))
+    )
+    products = (
+        ranks.withColumnRenamed("score", "before")
+        .join(inflows, "product_name", "left")
+        .fillna({"inflow": 0.0})
+        .select("*", tile_of("product_name"))
     )
-    carried = [
-        F.max("in_weight").alias("in_weight"),
-        F.max("out_weight").alias("out_weight"),
-        F.max(F.when(F.col("chance").isNull(), score)).alias("before"),
-    ]
-    followed = damping * F.zeroifnull(F.sum(score * F.col("chance")))
-    target = F.col("target").alias("product_name")
-    stranded = F.sum(F.when(is_dead_end, score).otherwise(0.0)) / F.sum(score)
-    progress = [F.sum(score), stranded, F.sum(F.abs(score - F.col("before")))]
-
-    stranded_share, moved = dead_ends / count, math.inf
-    with cached(moves.repartition("product_name")) as moves:
-        while moved >= tolerance:
-            jump = (1 - damping + damping * stranded_share) / count
-            new_score = (followed + jump).alias("score")
-            for _ in range(_STEPS_PER_JOB):
-                arrivals = moves.join(small(ranks.select("product_name", score)), "product_name")
-                ranks = arrivals.groupBy(target).agg(*carried, new_score)
-            ranks = materialize(ranks)
-            total, stranded_share, moved = ranks.agg(*progress).first()
-            ranks = ranks.withColumn("score", score / total)
-    return ranks.drop("before")
+    within = moves.filter(stays).select("source", "target", "chance", tile_of("target"))
+    schema = products.withColumn("score", F.col("inflow")).schema
+    return products.groupBy("tile").cogroup(within.groupBy("tile")).applyInArrow(solve, schema)

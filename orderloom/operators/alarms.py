@@ -13,15 +13,17 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 WATCH = ["rule_name", "dims"]
+RULE_TERMS = ["period_seconds", "evaluation_periods", "threshold", "missing_policy"]
 
 
 def _in_time_order() -> WindowSpec:
     return Window.partitionBy(WATCH).orderBy("period_start")
 
 
-def _periods_later(count: Column | int) -> Column:
+def periods_later(start: Column, count: Column | int) -> Column:
+    """The start of the period that comes ``count`` of the rule's periods after ``start``."""
     length = F.col("period_seconds").cast("long")
-    return F.timestamp_seconds(F.unix_seconds("period_start") + length * count)
+    return F.timestamp_seconds(F.unix_seconds(start) + length * count)
 
 
 def _evaluated(periods: DataFrame) -> DataFrame:
@@ -56,7 +58,7 @@ def _states_at(evaluated: DataFrame, offsets: Column) -> DataFrame:
     )
     return evaluated.withColumn("offset", F.explode(offsets)).select(
         *WATCH,
-        _periods_later(offset).alias("period_start"),
+        periods_later(F.col("period_start"), offset).alias("period_start"),
         F.when(offset == 0, F.col("observed")).alias("observed"),
         state.alias("state"),
     )
@@ -87,7 +89,7 @@ def alarm_incidents(periods: DataFrame) -> DataFrame:
         .groupBy(*WATCH, "stack", "streak")
         .agg(
             F.min("period_start").alias("started_at"),
-            F.max(_periods_later(1)).alias("ended_at"),
+            F.max(periods_later(F.col("period_start"), 1)).alias("ended_at"),
             F.max("observed").alias("peak"),
         )
         .drop("streak")

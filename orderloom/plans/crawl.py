@@ -38,7 +38,8 @@ _UNREADABLE = "_corrupt_record"
 def crawl_zone(spark: SparkSession, zone: str, database: str, table: str) -> DataFrame:
     """Register the date folders below ``zone``, where they are, as one table.
 
-    Every object is inspected, not a sample. Returns the ``discover_fields`` report.
+    Every object is inspected, not a sample. Returns the ``discover_fields`` report. The table
+    shows a damaged line whole in ``_corrupt_record``; compacting the zone frees its sound objects.
     """
     fields = discover_fields(_dated_objects(lake.read_lines(spark, zone)))
     _update_table(spark, zone, database, table, fields)

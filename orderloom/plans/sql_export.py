@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.session import use_utc
-from orderloom.sources.results import read_csv, write_csv
+from orderloom.sources.results import as_flat, read_csv, write_csv
 
 
 class Export(NamedTuple):
@@ -26,7 +26,7 @@ def publish_views(tables: Mapping[str, DataFrame]) -> None:
 def export_sql(spark: SparkSession, statement: str, results_folder: str) -> Export:
     """Run any Spark SQL statement, and save its result in a new folder below ``results_folder``."""
     use_utc(spark)
-    result = spark.sql(statement)
+    result = as_flat(spark.sql(statement))
     folder = f"{results_folder}/{uuid.uuid4().hex}"
     write_csv(result, folder)
     return Export(folder, read_csv(spark, folder, result.schema))

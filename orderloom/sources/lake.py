@@ -14,7 +14,7 @@ from orderloom.sources.files import SharedPath, append_once, read_folder
 DATE_FOLDERS = ["year", "month", "day"]
 
 _LINE = struct_of(value=TEXT)
-_DAY_IN_PATH = r"(?:\A|/)(?:year=)?(\d{4}/(?:month=)?\d\d/(?:day=)?\d\d)/"
+_DAY_IN_PATH = r"\A(?:.*/)?(?:year=)?(\d{4}/(?:month=)?\d\d/(?:day=)?\d\d)/"
 _QUARANTINE_NOTE = struct_of(file_path=TEXT, line_no=LONG, element_no=INT, reason=TEXT)
 
 
@@ -36,7 +36,7 @@ def stream_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def folder_day(file_path: Column) -> Column:
-    """The date in a path, spelled ``2024/10/01`` or ``year=2024/month=10/day=01``."""
+    """The last date in a path, spelled ``2024/10/01`` or ``year=2024/month=10/day=01``."""
     digits = F.regexp_replace(F.regexp_extract(file_path, _DAY_IN_PATH, 1), r"\D", "")
     return F.try_to_timestamp(digits, F.lit("yyyyMMdd")).cast("date")
 

@@ -3,7 +3,10 @@
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, MapType, StructField, StructType, VariantType
+
+from orderloom.schemas import TEXT
 
 # RFC 4180 quoting, with outer spaces and inner line breaks kept as they are.
 _DIALECT = {
@@ -15,14 +18,36 @@ _DIALECT = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
 }
 
+_NESTED = (ArrayType, MapType, StructType, VariantType)
+
+
+def as_flat(rows: DataFrame) -> DataFrame:
+    """``rows`` in a shape that CSV can hold: unique column names, and nested values as JSON."""
+    names = [name.lower() for name in rows.columns]
+    columns = []
+    for at, field in enumerate(rows.schema):
+        value = F.to_json(f"c{at}") if isinstance(field.dataType, _NESTED) else F.col(f"c{at}")
+        is_repeat = names[at] in names[:at]
+        columns.append(value.alias(f"{field.name}_{at + 1}" if is_repeat else field.name))
+    return rows.toDF(*[f"c{at}" for at in range(len(names))]).select(columns)
+
+
+def _needs_padding(schema: StructType) -> bool:
+    """A lone null would be a blank line, which is skipped. An empty second column prevents it."""
+    return len(schema) == 1 and schema[0].nullable
+
 
 def write_csv(rows: DataFrame, folder: str) -> None:
-    """Save ``rows`` in a new folder. Null is written as nothing, and empty text as ``""``."""
+    """Save flat ``rows`` in a new folder. Null is written as nothing, and empty text as ``""``."""
+    if _needs_padding(rows.schema):
+        rows = rows.withColumn("", F.lit(None).cast(TEXT))
     rows.write.options(**_DIALECT).csv(folder)
 
 
 def read_csv(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
-    """Read back what ``write_csv`` saved."""
+    """Read back what ``write_csv`` saved from rows of this schema."""
     # With the default, empty, marker for null, quoted empty text would read as null too.
     reader = spark.read.options(**_DIALECT, multiLine="true", nullValue=uuid.uuid4().hex)
+    if _needs_padding(schema):
+        return reader.csv(folder, StructType([*schema, StructField("_pad", TEXT)])).drop("_pad")
     return reader.csv(folder, schema)

@@ -4,9 +4,11 @@ There is no watermark: a late point counts in the period of its own time and cor
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from orderloom.operators.alarms import WATCH, alarm_changes
+from orderloom.operators.alarms import RULE_TERMS, WATCH, alarm_changes, periods_later
+from orderloom.operators.joins import broadcast_if_small
 from orderloom.operators.metrics import SERIES, metric_rollup, observe
 from orderloom.session import cached
 from orderloom.sources.keyed import KeyedTable
@@ -33,16 +35,21 @@ class LiveRollup:
 
 
 class LiveAlarms:
-    """The list of alarm state changes, stored under ``folder``."""
+    """The list of alarm state changes, stored under ``folder``.
+
+    A state depends only on the last few periods. A micro-batch therefore evaluates a series from
+    just before the earliest period that it touches, and its work does not grow with the history.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self._periods = KeyedTable(spark, f"{folder}/periods", [*WATCH, "period_start"])
         self._changes = KeyedTable(spark, f"{folder}/changes", [*WATCH, "period_start"])
+        self._spans = KeyedTable(spark, f"{folder}/spans", WATCH)
 
     def start(
         self, points: DataFrame, rules: DataFrame, checkpoint: str, interval: str | None = None
     ) -> StreamingQuery:
-        """Evaluate again, after each micro-batch of ``points``, the series that it touches."""
+        """Follow a stream of points. The folder and the checkpoint belong together."""
         return start_updates(observe(points, rules), self._apply, checkpoint, interval)
 
     def read(self) -> DataFrame:
@@ -50,12 +57,50 @@ class LiveAlarms:
         return self._changes.read()
 
     def _apply(self, periods: DataFrame, name: str) -> None:
-        """Write only the changes that are new or corrected, and withdraw those that are undone."""
         self._periods.upsert(periods, name)
-        touched = periods.select(WATCH)
-        changes = alarm_changes(self._periods.read(touched))
-        if not self._changes.exists:
-            self._changes.upsert(changes, name)
-            return
-        with cached(changes), cached(self._changes.read(touched)) as listed:
-            self._changes.upsert(changes.subtract(listed), name, deleted=listed.subtract(changes))
+        with cached(self._touched_series(periods)) as series:
+            if self._changes.exists:
+                self._revise_changes(series, name)
+            else:
+                self._changes.upsert(alarm_changes(periods), name)
+            self._spans.upsert(series.select(*WATCH, "first", "last"), name)
+
+    def _touched_series(self, periods: DataFrame) -> DataFrame:
+        """Each touched series' ``first`` and ``last`` period, and ``since`` when it may differ.
+
+        That is from its earliest touched period, or from its former end if a gap now follows it.
+        """
+        start = F.col("period_start")
+        spans = periods.withColumns({"first": start, "last": start, "since": start})
+        if self._spans.exists:
+            known = self._spans.read(periods.select(WATCH)).withColumn("since", F.col("last"))
+            spans = spans.unionByName(known, allowMissingColumns=True)
+        return spans.groupBy(WATCH).agg(
+            *[F.min(name).alias(name) for name in ("first", "since")],
+            *[F.max(name).alias(name) for name in ("last", *RULE_TERMS)],
+        )
+
+    def _revise_changes(self, series: DataFrame, name: str) -> None:
+        """Write only the changes that are new or corrected, and withdraw those that are undone."""
+        start = F.col("period_start")
+        lead_in = periods_later(F.col("since"), -F.col("evaluation_periods"))
+        limits = broadcast_if_small(series.select(*WATCH, "since", lead_in.alias("lead_in")))
+        # A constant limit reaches the files, so that old writes are not read at all.
+        is_recent = start >= limits.agg(F.min("lead_in")).first()[0]
+
+        def stored_from(table: KeyedTable, limit: str) -> DataFrame:
+            rows = table.read().filter(is_recent).join(limits, WATCH)
+            return rows.filter(start >= F.col(limit)).drop("since", "lead_in")
+
+        # One quiet period stands for everything before the lead-in.
+        earlier = series.filter(F.col("first") < lead_in).withColumns(
+            {"period_start": periods_later(lead_in, -1), "observed": F.col("threshold")}
+        )
+        recent = stored_from(self._periods, "lead_in")
+        periods = recent.unionByName(earlier, allowMissingColumns=True)
+        changes = alarm_changes(periods).join(limits, WATCH).filter(start >= F.col("since"))
+        with (
+            cached(changes.drop("since", "lead_in")) as found,
+            cached(stored_from(self._changes, "since")) as listed,
+        ):
+            self._changes.upsert(found.subtract(listed), name, deleted=listed.subtract(found))

@@ -57,14 +57,14 @@ class OrderSinks:
         return read_folder(self.spark, self._reports, BATCH_REPORT)
 
     def _writes(self, decoded: DataFrame, name: str) -> dict[str, Callable[[], None]]:
-        good = records.enrich_records(decoded)
+        good, failed = records.enrich_records(decoded), records.dead_letters(decoded)
         lines = records.landing_lines(good)
         land, log = partial(lake.append_lines, name=name), partial(append_parquet, name=name)
         return {
             "orders": lambda: self.orders.upsert(records.keyed_orders(good), name),
             "arrays": lambda: land(records.landing_arrays(lines), self.array_zone),
             "lines": lambda: land(lines, self.line_zone),
-            "dead_letters": lambda: log(records.dead_letters(decoded), self._dead_letters),
+            "dead_letters": lambda: log(failed.hint("rebalance"), self._dead_letters),
             "reports": lambda: log(records.batch_report(decoded), self._reports),
         }
 

@@ -82,6 +82,20 @@ def test_alarm_changes(spark, awkward_dir, tmp_path, monkeypatch):
     assert_matches_sql(changes, monitoring.stream_alarm_changes, awkward_dir)
 
 
+def test_alarm_changes_as_time_passes_and_a_few_points_come_late(spark, awkward_dir, tmp_path):
+    live, rules = LiveAlarms(spark, f"{tmp_path}/out"), read_table(spark, awkward_dir, "alarm_rules")
+    feed = Feed(spark, tmp_path, "metric_points", lambda s, c: live.start(s, rules, c))
+    points = sorted(read_rows(awkward_dir, "metric_points"), key=lambda point: point["ts"])
+    before_gap = sum(point["ts"].hour == 21 for point in points)
+    late = slice(before_gap + 200, before_gap + 230)
+    feed.run(points[:300])
+    feed.run(points[300:before_gap])
+    feed.run(points[before_gap : late.start] + points[late.stop :])
+    feed.run(points[late])
+    feed.run([])
+    assert_matches_sql(live.read(), monitoring.stream_alarm_changes, awkward_dir)
+
+
 def test_a_customer_who_loses_their_only_order_disappears(spark, tmp_path):
     totals = CustomerTotals(spark, str(tmp_path / "out"))
     feed = Feed(spark, tmp_path, "order_events", totals.start)

@@ -54,10 +54,16 @@ def test_journey_rank_solves_the_page_rank_equations(spark, data_dir):
 def test_journey_rank_with_dead_ends_and_unlinked_products(spark, journeys_made):
     purchases = [(journey, product) for journey in journeys_made for product in journey]
     events = [event(n, customer_id=c, product_name=p) for n, (c, p) in enumerate(purchases)]
-    ranks = journeys.product_journey_rank(current_orders(frame(spark, "order_events", events)))
+    orders = current_orders(frame(spark, "order_events", events))
+    ranks = journeys.product_journey_rank(orders, tile_products=2)
     assert_page_rank(ranks, plain.latest_valid(events))
 
 
+def test_journey_rank_does_not_depend_on_the_tile_size(spark, awkward_dir):
+    ranks = journeys.product_journey_rank(read_orders(spark, awkward_dir), tile_products=5)
+    assert_page_rank(ranks, named_orders(awkward_dir))
+
+
 def test_affinity_does_not_depend_on_the_block_size(spark, awkward_dir):
     orders = read_orders(spark, awkward_dir)
     pairs = affinity.product_affinity(orders, tile_products=4, shard_customers=7)

@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from orderloom.plans.sql_export import export_sql
 from orderloom.sources import catalog, journal, keyed
 from orderloom.sources.files import SharedPath, append_once, append_parquet
 from orderloom.sources.results import read_csv, write_csv
@@ -166,3 +167,17 @@ def test_csv_keeps_any_text_and_tells_null_from_empty(spark, tmp_path, pairs):
         header, *lines = csv.reader(file)
     assert header == ["key", "value"]
     assert lines == [[text or "" for text in row] for row in rows]
+
+
+@pytest.mark.parametrize(
+    ("statement", "columns", "rows"),
+    [
+        ("SELECT * FROM VALUES (NULL), (''), ('a') AS t(x)", ["x"], [(None,), ("",), ("a",)]),
+        ("SELECT 1 AS n, 2 AS N, array(3) AS `a.b`", ["n", "N_2", "a.b"], [(1, 2, "[3]")]),
+        ("SELECT id FROM range(0)", ["id"], []),
+    ],
+)
+def test_any_result_can_be_exported(spark, tmp_path, statement, columns, rows):
+    export = export_sql(spark, statement, str(tmp_path))
+    assert export.rows.columns == columns
+    assert_rows(export.rows, rows)
