@@ -30,9 +30,9 @@ def _subtotal(price: Column, quantity: Column) -> Column:
 
     # Whole cents times a whole quantity, by far the commonest case, are exact as doubles.
     cents = F.rint(price * 100)
-    is_plain = (cents / 100 == price) & (F.rint(quantity) == quantity) & (F.abs(cents * quantity) < 1e13)
+    is_whole = (cents / 100 == price) & (F.rint(quantity) == quantity)
     plain = money_as_decimal((cents * quantity).cast("long") * F.lit(Decimal("0.01")))
-    return F.when(is_plain, plain).otherwise(exact)
+    return F.when(is_whole & (F.abs(cents * quantity) < 1e13), plain).otherwise(exact)
 
 
 def price_order(price: Column, quantity: Column, percentage: Column) -> dict[str, Column]:

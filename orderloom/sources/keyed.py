@@ -53,6 +53,8 @@ class KeyedTable:
             return
         changes = rows.withColumn(_DELETED, F.lit(False))
         if deleted is not None:
+            if self._version:
+                raise ValueError("A deletion has no version, so it cannot outrank a versioned row.")
             markers = deleted.select(*self.keys, F.lit(True).alias(_DELETED))
             changes = changes.unionByName(markers, allowMissingColumns=True)
         newest = [~F.col(_DELETED), *self._version]

@@ -251,7 +251,7 @@ def _monitoring(rng):
             "metric_namespace": rng.choice(["functions"] * 5 + ["other"]),
             "metric_name": rng.choice(["failures"] * 3 + ["run_ms"]),
             "dimensions": rng.choice(series),
-            "ts": evening + timedelta(seconds=rng.choice(seconds), microseconds=rng.choice([0, -1])),
+            "ts": evening + timedelta(seconds=rng.choice(seconds) - rng.choice([0, 1e-6])),
             "metric_value": rng.choice([None, -2.0, 0.0, 5.0, 10.0, 10.0, 10.5, 11.0, 40.0]),
         }
         for _ in range(900)

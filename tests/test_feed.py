@@ -20,13 +20,16 @@ from tests.support import plain
 from tests.support.compare import assert_rows, run_sql
 from tests.support.rows import NOON, event, frame, read_rows
 
-AMOUNTS = ("subtotal", "discount_amount", "total_amount")
+
+def amounts_of(order):
+    amounts = plain.priced(order["price"], order["quantity"], order["discount_percentage"])
+    return dict(zip(("subtotal", "discount_amount", "total_amount"), amounts))
 
 
 def test_published_messages_are_the_orders_priced_anew(spark, data_dir):
     expected = {
         row["sequence_number"]: row
-        | dict(zip(AMOUNTS, plain.priced(row["price"], row["quantity"], row["discount_percentage"])))
+        | amounts_of(row)
         | {"partition_key": row["customer_id"], "field_count": 23}
         for row in read_rows(data_dir, "order_events")
         if row["customer_id"] is not None
@@ -70,8 +73,9 @@ def test_profiles_come_from_each_customers_last_row(spark, data_dir):
 
 def test_field_profile_counts_each_month(spark, data_dir):
     events = read_rows(data_dir, "order_events")
+    months = plain.grouped(events, lambda row: row["arrived_at"].date().replace(day=1))
     expected = []
-    for month, rows in plain.grouped(events, lambda e: e["arrived_at"].date().replace(day=1)).items():
+    for month, rows in months.items():
         for name, kind in ORDER_FIELDS.items():
             values = [row[name] for row in rows if row[name] is not None]
             numbers = values if kind in (DOUBLE, LONG) else []
@@ -116,8 +120,7 @@ def test_made_up_orders_are_valid_and_cover_their_domains(spark):
         assert re.fullmatch(r"\w{8}-\w{4}-4\w{3}-a\w{3}-\w{12}", order["order_id"])
         assert re.fullmatch(r"cust_[1-9]\d{3}", order["customer_id"])
         assert timedelta(0) <= NOON - plain.parse_date(order["order_date"]) < timedelta(8)
-        amounts = plain.priced(order["price"], order["quantity"], order["discount_percentage"])
-        assert [order[name] for name in AMOUNTS] == list(map(float, amounts))
+        assert all(order[name] == float(amount) for name, amount in amounts_of(order).items())
 
 
 def test_made_up_orders_depend_on_the_seed_and_not_on_how_they_are_split(spark):

@@ -83,7 +83,8 @@ def test_alarm_changes(spark, awkward_dir, tmp_path, monkeypatch):
 
 
 def test_alarm_changes_as_time_passes_and_a_few_points_come_late(spark, awkward_dir, tmp_path):
-    live, rules = LiveAlarms(spark, f"{tmp_path}/out"), read_table(spark, awkward_dir, "alarm_rules")
+    live = LiveAlarms(spark, f"{tmp_path}/out")
+    rules = read_table(spark, awkward_dir, "alarm_rules")
     feed = Feed(spark, tmp_path, "metric_points", lambda s, c: live.start(s, rules, c))
     points = sorted(read_rows(awkward_dir, "metric_points"), key=lambda point: point["ts"])
     before_gap = sum(point["ts"].hour == 21 for point in points)

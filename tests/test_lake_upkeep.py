@@ -63,8 +63,9 @@ def test_loads_widen_the_table_and_lose_no_value(spark, tmp_path, database):
     assert dict(load("a", FIRST, {"till": 1, "wrap": True}, 404).dtypes)["till"] == "bigint"
     assert dict(load("b", FIRST, {"till": None}).dtypes)["till"] == "bigint"
     load("c", SECOND, {"till": "T2", "tags": ["x"]})
+    repeated = load("c", SECOND, {"till": "T2", "tags": ["x"]})
     assert_rows(
-        load("c", SECOND, {"till": "T2", "tags": ["x"]}).select("till", "wrap", "tags", "folder_day"),
+        repeated.select("till", "wrap", "tags", "folder_day"),
         [("1", True, None, FIRST), (None, None, None, FIRST), ("T2", None, ["x"], SECOND)],
     )
 
@@ -77,7 +78,7 @@ def test_compaction_splits_large_days_and_can_be_repeated(spark, tmp_path):
     objects = [{"n": n, "price": 5.0, "note": None, "deep": {"é": [1]}} for n in range(40)]
     for found in objects[:30]:
         write_lines(tmp_path / f"raw/2024/10/01/{found['n']}.json", json.dumps([found]))
-    write_lines(tmp_path / "raw/2024/10/02/all.json", *map(json.dumps, objects[30:]), "[7]", "{oops")
+    write_lines(tmp_path / "raw/2024/10/02/a.json", *map(json.dumps, objects[30:]), "[7]", "{oops")
 
     once = compact_zone(read_lines(spark, f"{tmp_path}/raw"), f"{tmp_path}/once", file_bytes=500)
     busy, single = once.orderBy("folder_day").collect()

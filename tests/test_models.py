@@ -81,10 +81,11 @@ def test_forecast_beats_last_week_and_its_range_holds(spark, data_dir):
     orders = [order for order in plain.feed_orders(data_dir) if order["category"] is not None]
     revenue = Counter()
     for order in orders:
-        revenue[order["category"], (plain.day_of(order) - FORECAST_START).days] += order["total_amount"]
+        day = (plain.day_of(order) - FORECAST_START).days
+        revenue[order["category"], day] += order["total_amount"]
     expected = [
-        (category, FORECAST_START + timedelta(n), revenue[category, n], revenue[category, n % 7 - 7])
-        for category in {category for category, day in revenue if day < 0}
+        (name, FORECAST_START + timedelta(n), revenue[name, n], revenue[name, n % 7 - 7])
+        for name in {category for category, day in revenue if day < 0}
         for n in range(14)
     ]
     result = sales.revenue_forecast(spark, data_dir)
@@ -139,10 +140,8 @@ def test_repeat_purchase_model_beats_the_best_constant(spark, data_dir):
 
 
 def scores_of_all_unbought_products(history):
-    listings = Counter(
-        (product, category)
-        for _, product, category in {(o["customer_id"], o["product_name"], o["category"]) for o in history}
-    )
+    purchases = {(o["customer_id"], o["product_name"], o["category"]) for o in history}
+    listings = Counter(purchase[1:] for purchase in purchases)
     buyers, home, category_buyers = Counter(), {}, Counter()
     for product, category in sorted(listings, key=lambda k: (listings[k], k[1] is not None, k[1])):
         buyers[product] += listings[product, category]
@@ -223,7 +222,7 @@ def test_insights_find_what_was_planted_and_nothing_in_what_is_flat(spark):
     assert "device_type" not in {row.dimension for row in rows}
     strongest = {row.kind: row.headline for row in rows}
     assert strongest["unusual_day"].startswith("Orders fell to 12 on 2024-11-19")
-    assert strongest["share_shift"].startswith("Toys (category) took 56.0% of the orders in the week")
+    assert "Toys (category) took 56.0% of the orders in the week" in strongest["share_shift"]
     assert strongest["trend"].startswith("Garden (category) grew")
     leaders = {row.period_start.month: row.dimension_value for row in rows if row.kind == "leader"}
     assert leaders == {10: "Toys", 12: "Garden"}

@@ -102,18 +102,22 @@ def test_a_subscription_skips_the_backlog_but_not_what_came_while_it_was_down(sp
     source, output, checkpoint = (str(tmp_path / name) for name in ("source", "out", "checkpoint"))
 
     def send(batch_id, order_id):
-        add_file(source, "stream_batches", [delivery(batch_id, record(order_json(order_id=order_id)))])
+        sent = delivery(batch_id, record(order_json(order_id=order_id)))
+        add_file(source, "stream_batches", [sent])
+
+    def subscribe(interval):
+        deliveries = from_latest(spark, source, checkpoint)
+        return start_subscription(deliveries, output, checkpoint, interval)
 
     send(1, "backlog")
-    running = start_subscription(from_latest(spark, source, checkpoint), output, checkpoint, "1 second")
+    running = subscribe("1 second")
     try:
         send(2, "live")
         running.processAllAvailable()
     finally:
         running.stop()
     send(3, "while down")
-    resumed = from_latest(spark, source, checkpoint)
-    start_subscription(resumed, output, checkpoint, interval=None).awaitTermination()
+    subscribe(interval=None).awaitTermination()
 
     sinks = OrderSinks(spark, output)
     assert_rows(sinks.orders.read().select("order_id"), [("live",), ("while down",)])
