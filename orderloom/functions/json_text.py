@@ -11,11 +11,11 @@ from orderloom.functions.evaluation import let
 from orderloom.schemas import ORDER_FIELDS, TEXT, struct_of
 
 STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-MISTYPED = "_corrupt_record"
+FAULT = "_corrupt_record"
 
 _JSON_SPACE = " \t\r\n"
 
-# Java matches a list of characters by table lookup, several times faster than it matches ranges.
+# Java matches a list of characters by table lookup, which is faster than matching ranges.
 _BASE64 = rf"\A[{string.ascii_letters}{string.digits}+/]*={{0,2}}\z"
 
 # Spark stops reading after the first JSON value and never sees what trails it. A closing element
@@ -36,27 +36,32 @@ def inside(text: Column) -> Column:
     return F.substring(text.cast("binary"), 2, F.octet_length(text) - 2).cast("string")
 
 
-def _parse_closed(values: Column, element: DataType) -> Column:
-    closed = F.concat(F.lit("["), values, F.lit(f",{_END_ELEMENT}]"))
-    return F.from_json(closed, ArrayType(element), STRICT)
+def _closed(values: Column) -> Column:
+    return F.concat(F.lit("["), values, F.lit(f",{_END_ELEMENT}]"))
+
+
+def _may_quote_an_object(values: Column) -> Column:
+    """False if no string in the text can begin with ``{"``, however it is escaped."""
+    escapes_quote = values.contains('\\"') | values.contains("\\u0022")
+    return escapes_quote & (values.contains('"{') | values.contains("\\u007"))
 
 
 def split_values(values: Column) -> Column:
     """The JSON text of each value in a comma-separated list; null unless all are well-formed."""
 
+    def parsed_as(element: DataType) -> Column:
+        return F.from_json(_closed(values), ArrayType(element), STRICT)
+
     def without_end(texts: Column) -> Column:
         # The split unquotes strings, which may then look like objects or numbers. The few lists
         # that can hold one are parsed again to tell.
-        like_objects = F.forall(texts, lambda text: text.startswith('{"'))
-        escapes_quote = values.contains('\\"') | values.contains("\\u0022")
-        quotes_brace = values.contains('"{') | values.contains("\\u007")
-        typed = F.coalesce(_parse_closed(values, VariantType()), F.array())
-        requoted = F.zip_with(texts, typed, _scalar_as_json)
-        exact = F.when(like_objects & ~(escapes_quote & quotes_brace), texts).otherwise(requoted)
+        only_objects = F.forall(texts, lambda t: t.startswith('{"')) & ~_may_quote_an_object(values)
+        typed = F.coalesce(parsed_as(VariantType()), F.array())
+        exact = F.when(only_objects, texts).otherwise(F.zip_with(texts, typed, _scalar_as_json))
         is_complete = F.try_element_at(texts, F.lit(-1)) == _END_ELEMENT
         return F.when(is_complete, F.slice(exact, 1, F.size(texts) - 1))
 
-    return let(_parse_closed(values, TEXT), without_end)
+    return let(parsed_as(TEXT), without_end)
 
 
 def _scalar_as_json(text: Column, typed: Column) -> Column:
@@ -69,20 +74,28 @@ def parse_object(text: Column, fields: Mapping[str, DataType]) -> Column:
     """The given fields of ``text``; null unless it is exactly one well-formed JSON object."""
 
     def only_element(parsed: Column) -> Column:
-        is_complete = (F.size(parsed) == 2) & F.get(parsed, 1)[_END_FIELD].isNotNull()
-        return F.when(is_complete, F.get(parsed, 0).dropFields(f"`{_END_FIELD}`"))
-
-    parsed = _parse_closed(text, struct_of(**fields, **{_END_FIELD: TEXT}))
+        values = parsed["values"]
+        is_complete = (F.size(values) == 2) & F.get(values, 1)[_END_FIELD].isNotNull()
+        is_sound = is_complete & parsed[FAULT].isNull()
+        return F.when(is_sound, F.get(values, 0).dropFields(f"`{_END_FIELD}`"))
+
+    # The parser can read on past a broken field. Only a struct at the root tells that it did.
+    wrapped = F.concat(F.lit('{"values":'), _closed(text), F.lit("}"))
+    parsed = _parse_flagged(wrapped, values=ArrayType(struct_of(**fields, **{_END_FIELD: TEXT})))
     return F.when(strip_space(text).startswith("{"), let(parsed, only_element))
 
 
 def parse_order(text: Column) -> Column:
-    """The typed order fields and sequence number of a JSON object.
+    """The typed order fields and sequence number of a well-formed JSON object.
 
-    A field of the wrong type reads as null and makes the struct's ``MISTYPED`` field non-null.
+    A field of the wrong type reads as null and makes the struct's ``FAULT`` field non-null.
     """
-    schema = struct_of(sequence_number=TEXT, **ORDER_FIELDS, **{MISTYPED: TEXT})
-    return F.from_json(text, schema, {**STRICT, "columnNameOfCorruptRecord": MISTYPED})
+    return _parse_flagged(text, sequence_number=TEXT, **ORDER_FIELDS)
+
+
+def _parse_flagged(text: Column, **fields: DataType) -> Column:
+    schema = struct_of(**fields, **{FAULT: TEXT})
+    return F.from_json(text, schema, {**STRICT, "columnNameOfCorruptRecord": FAULT})
 
 
 def object_fields(text: Column, value_type: DataType = TEXT) -> Column:
@@ -137,7 +150,7 @@ def with_fields(text: Column, added: Mapping[str, Column]) -> Column:
     names = F.lit(list(added))
     one_line = F.replace(F.replace(inside(strip_space(text)), F.lit("\n")), F.lit("\r"))
     has_clash = F.arrays_overlap(F.json_object_keys(text), names)
-    own = F.when(has_clash, F.nullif(_members_without(text, names), F.lit("")))
-    own = own.when(text.contains(":"), one_line)
+    members = F.coalesce(F.when(has_clash, _members_without(text, names)), one_line)
+    own = let(members, lambda found: F.when(found.contains(":"), found))
     new = encode_payload(F.struct(*[value.alias(name) for name, value in added.items()]))
     return F.concat(F.lit("{"), F.concat_ws(",", own, inside(new)), F.lit("}"))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.evaluation import with_once
-from orderloom.functions.json_text import MISTYPED, inside, parse_order, split_values, strip_space
+from orderloom.functions.json_text import FAULT, inside, parse_order, split_values, strip_space
 
 
 def split_records(lines: DataFrame) -> DataFrame:
@@ -58,7 +58,7 @@ def parse_records(lines: DataFrame) -> DataFrame:
     records = split_records(lines)
     place = [name for name in records.columns if name not in ("reason", "record_text")]
     order = F.when(F.col("reason").isNull(), parse_order(F.col("record_text")))
-    reason = F.coalesce("reason", F.when(F.col("_order")[MISTYPED].isNotNull(), "mistyped"))
+    reason = F.coalesce("reason", F.when(F.col("_order")[FAULT].isNotNull(), "mistyped"))
     return (
         with_once(records, "_order", order)
         .select(
@@ -67,7 +67,7 @@ def parse_records(lines: DataFrame) -> DataFrame:
             F.when(reason.isNotNull(), F.col("record_text")).alias("record_text"),
             "_order.*",
         )
-        .drop(MISTYPED)
+        .drop(FAULT)
     )
 
 

@@ -174,7 +174,7 @@ def keyed_orders(enriched: DataFrame) -> DataFrame:
     order, known = F.col("order"), [*ORDER_FIELDS, *STREAM_FIELDS]
     others = F.map_filter(
         json_text.object_fields(F.col("payload")),
-        lambda name, _: order[json_text.MISTYPED].isNotNull() | ~name.isin(known),
+        lambda name, _: order[json_text.FAULT].isNotNull() | ~name.isin(known),
     )
     return with_decimal_money(
         enriched.filter(F.col("has_text_id") & has_key("order_id"))

@@ -44,8 +44,9 @@ def rebatch(
 
     A batch is delivered when its last record was, and its id is ``first_id`` plus the number of
     records before it. The limits thus hold however much one micro-batch takes in, and do not
-    throttle the stream.
+    throttle the stream. Deliveries that share an id are copies of a message published twice.
     """
+    deliveries = deliveries.dropDuplicates(["batch_id"])
     window = period_start(F.col("delivered_at"), max_seconds).alias("window")
     arrival = ["delivered_at", "batch_id"]
     sizes = deliveries.select(*arrival, window, F.array_size("records").alias("n"))

@@ -13,7 +13,9 @@ from tests.support.rows import ORDER, delivery, dimensions, order_json, record,
 
 START = datetime(2024, 10, 5)
 
-NAMES = ["Kettle", "kettle", " Kettle ", "", 'A "b", c', "two\nlines", "cr\r\nlf", "\\", "￮", "😀"]
+# The last two names sort one way by code point and the other way in UTF-16.
+NAMES = ["Kettle", "kettle", " Kettle ", "", 'A "b", c', "two\nlines", "cr\r\nlf", "\\"]
+NAMES += ["\uffee", "\U0001f600"]
 CUSTOMERS = ["cust_1000"] * 12 + ["", "CUST_1000", *[f"cust_{n}" for n in range(22)]]
 
 ODD_VALUES = {

@@ -91,7 +91,8 @@ def test_rebatching_bounds_size_and_time_and_keeps_the_order(spark):
         return delivery(batch_id, *records, at=NOON + timedelta(seconds=second))
 
     arrivals = [arrival(1, 0, 2), arrival(2, 1, 0), arrival(3, 4.9, 5), arrival(4, 5, 1)]
-    batches = rebatch(frame(spark, "stream_batches", arrivals), max_records=3, first_id=40)
+    published_twice = frame(spark, "stream_batches", [*arrivals, arrivals[0]])
+    batches = rebatch(published_twice, max_records=3, first_id=40)
     assert_rows(
         batches.select("batch_id", F.array_join("records.sequence_number", "")),
         [(40, "012"), (43, "345"), (46, "6"), (47, "7")],
