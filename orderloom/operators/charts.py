@@ -74,19 +74,22 @@ def drill_down(
     return orders
 
 
-def _share(slices: str) -> Column:
-    """A slice's part of the whole pie. It runs over a chart's few slices, never over orders."""
-    return F.col(slices) / F.sum(slices).over(Window.partitionBy())
+def _shares(slices: DataFrame, *measures: str) -> list[Column]:
+    """Each slice's part of the whole pie. The one subquery reuses the shuffle of ``slices``."""
+    totals = slices.agg(F.struct(*[F.sum(name).alias(name) for name in measures])).scalar()
+    return [F.col(name) / totals[name] for name in measures]
 
 
 def segment_distribution(orders: DataFrame) -> DataFrame:
     """Size and share of each generation, by orders and by customers."""
-    return breakdown(orders, ["customer_segment"], ["order_count", "unique_customers"]).select(
+    counts = breakdown(orders, ["customer_segment"], ["order_count", "unique_customers"])
+    order_share, customer_share = _shares(counts, "order_count", "unique_customers")
+    return counts.select(
         "customer_segment",
         "order_count",
-        _share("order_count").alias("order_share"),
+        order_share.alias("order_share"),
         "unique_customers",
-        _share("unique_customers").alias("customer_share"),
+        customer_share.alias("customer_share"),
     )
 
 
@@ -105,8 +108,7 @@ def sales_heatmap_grid(orders: DataFrame) -> DataFrame:
 def payment_distribution(orders: DataFrame) -> DataFrame:
     """Orders and share by payment method."""
     counts = breakdown(orders, ["payment_method"], ["order_count"])
-    all_orders = counts.agg(F.sum("order_count")).scalar()
-    return counts.withColumn("order_share", F.col("order_count") / all_orders)
+    return counts.withColumn("order_share", *_shares(counts, "order_count"))
 
 
 def age_bin(age: Column, width: int = 5) -> Column:

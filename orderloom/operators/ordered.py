@@ -75,7 +75,8 @@ def scan_by_key(
     ranges = rows.repartitionByRange(task_count(rows.sparkSession), *keys, *order)
     # Range bounds come from a sample, so the slices are stored before anything relies on them.
     sliced = materialize(ranges.withColumn(_SLICE, F.spark_partition_id()))
-    sliced = sliced.withColumn(_KEY, F.struct(*keys) if keys else F.lit(0))
+    # Without keys, all rows share one.
+    sliced = sliced.withColumn(_KEY, F.struct(*keys) if keys else F.isnull(_SLICE))
     part = [_SLICE, _KEY]
 
     edges = sliced.groupBy(_SLICE).agg(F.explode(F.array(F.min(_KEY), F.max(_KEY))).alias(_KEY))
