@@ -23,6 +23,11 @@ _BASE64 = rf"\A[{string.ascii_letters}{string.digits}+/]*={{0,2}}\z"
 _END_FIELD = "\x7fend"
 _END_ELEMENT = f'{{"{_END_FIELD}":"reached"}}'
 
+# Part of a number that a double may not hold: eight digits beside the point, or an exponent.
+_DELICATE_NUMBER = r"[.eE](?:(?<=\.)(?:\d{8}|(?<=\d{8}\.))|(?<=\d[eE])[-+]?\d++(?![^,}\]\s]))"
+# A bracket, a comma, or all that stands between two of them.
+_TOKEN = r'(?s)(?:"(?:[^"\\]++|\\.)*+"|[^"\[\]{},]++)++|.'
+
 
 def strip_space(text: Column) -> Column:
     """Text without the white space that JSON allows around a value."""
@@ -59,11 +64,38 @@ def split_values(values: Column) -> Column:
         typed = F.coalesce(parsed_as(VariantType()), F.array())
         exact = F.when(only_objects, texts).otherwise(F.zip_with(texts, typed, _scalar_as_json))
         is_complete = F.try_element_at(texts, F.lit(-1)) == _END_ELEMENT
-        return F.when(is_complete, F.slice(exact, 1, F.size(texts) - 1))
+        # The parser writes floats anew, so lists in which that could alter one are cut by hand.
+        by_hand = F.when(values.rlike(_DELICATE_NUMBER), _cut_at_commas(values))
+        return F.when(is_complete, by_hand.otherwise(F.slice(exact, 1, F.size(texts) - 1)))
 
     return let(parsed_as(TEXT), without_end)
 
 
+def _cut_at_commas(listed: Column) -> Column:
+    """The values or members in a well-formed, comma-separated list, each as it is written."""
+
+    def place(depth: Column, cuts: Column, passed: Column) -> Column:
+        return F.struct(depth.alias("depth"), cuts.alias("cuts"), passed.alias("passed"))
+
+    def advance(at: Column, token: Column) -> Column:
+        deeper = F.when(token.isin("[", "{"), 1).when(token.isin("]", "}"), -1).otherwise(0)
+        is_cut = (token == ",") & (at.depth == 0)
+        cuts = F.when(is_cut, F.concat(at.cuts, F.array(at.passed + 1))).otherwise(at.cuts)
+        return place(at.depth + deeper, cuts, at.passed + 1)
+
+    def parts(tokens: Column) -> Column:
+        def between(cuts: Column) -> Column:
+            return F.zip_with(
+                F.slice(cuts, 1, F.size(cuts) - 1),
+                F.slice(cuts, 2, F.size(cuts)),
+                lambda a, b: strip_space(F.array_join(F.slice(tokens, a + 1, b - a - 1), "")),
+            )
+
+        return let(F.aggregate(tokens, place(F.lit(0), F.lit([0]), F.lit(0)), advance).cuts, between)
+
+    return let(F.regexp_extract_all(F.concat(listed, F.lit(",")), F.lit(_TOKEN), 0), parts)
+
+
 def _scalar_as_json(text: Column, typed: Column) -> Column:
     return F.when(is_json_string(typed), F.to_json(typed)).otherwise(
         F.coalesce(text, F.lit("null"))
@@ -128,29 +160,30 @@ def encode_payload(fields: Column) -> Column:
     return F.to_json(fields, {"ignoreNullFields": "false"})
 
 
-def _members_without(text: Column, names: Column) -> Column:
-    """The inside of a JSON object written anew, without the fields that have one of these names."""
+def _members_without(members: Column, names: Column, keep_in: str | None) -> Column:
+    """An object's inside without the members of these names, or with them moved to ``keep_in``."""
+
+    def is_named(member: Column) -> Column:
+        return F.arrays_overlap(F.json_object_keys(F.format_string("{%s}", member)), names)
 
-    def member(field: Column, typed: Column) -> Column:
-        name = F.to_json(field["key"].cast("variant"))
-        written = F.concat(name, F.lit(":"), _scalar_as_json(field["value"], typed))
-        return F.when(~F.array_contains(names, field["key"]), written)
+    def rearranged(parts: Column) -> Column:
+        staying = F.filter(parts, lambda member: ~is_named(member))
+        moved = F.format_string(f'"{keep_in}":{{%s}}', F.array_join(F.filter(parts, is_named), ","))
+        return F.concat_ws(",", staying, moved if keep_in else F.lit(None))
 
-    fields = F.map_entries(object_fields(text))
-    typed_values = F.map_values(object_fields(text, VariantType()))
-    return F.array_join(F.zip_with(fields, typed_values, member), ",")
+    return let(_cut_at_commas(members), rearranged)
 
 
-def with_fields(text: Column, added: Mapping[str, Column]) -> Column:
+def with_fields(text: Column, added: Mapping[str, Column], keep_in: str | None = None) -> Column:
     """A JSON object on one line, with ``added`` appended and replacing fields of the same name.
 
-    The object's own text is kept, so unknown fields and the spelling of numbers survive. Only an
-    object that already has one of the names is written anew.
+    The object's own text is kept, so unknown fields and the spelling of numbers survive. Given
+    ``keep_in``, so do any replaced fields, in an inner object of that name.
     """
-    names = F.lit(list(added))
+    names = F.lit([*added, keep_in] if keep_in else list(added))
     one_line = F.replace(F.replace(inside(strip_space(text)), F.lit("\n")), F.lit("\r"))
     has_clash = F.arrays_overlap(F.json_object_keys(text), names)
-    members = F.coalesce(F.when(has_clash, _members_without(text, names)), one_line)
+    members = F.coalesce(F.when(has_clash, _members_without(one_line, names, keep_in)), one_line)
     own = let(members, lambda found: F.when(found.contains(":"), found))
     new = encode_payload(F.struct(*[value.alias(name) for name, value in added.items()]))
     return F.concat(F.lit("{"), F.concat_ws(",", own, inside(new)), F.lit("}"))

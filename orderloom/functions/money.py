@@ -17,9 +17,22 @@ def money_as_decimal(amount: Column) -> Column:
     return amount.try_cast(MONEY)
 
 
-def as_exact(amount: Column) -> Column:
-    """An amount as a wide decimal, for sums that must cancel exactly or ignore row order."""
-    return amount.try_cast("decimal(38,10)")
+def as_exact(amount: Column) -> dict[str, Column]:
+    """An amount of any size as a decimal number of ``units`` of a power of ten, its ``unit``.
+
+    Added up per unit, amounts cancel exactly and in any order, and a trillion of them cannot
+    overflow. The unit is 1 from a cent to a trillion.
+    """
+    size = F.abs(amount)
+    magnitude = F.pow(F.lit(10.0), F.greatest(F.floor(F.log10(size)), F.lit(-300)))
+    unit = F.when(size.between(0.01, 1e12), 1.0).otherwise(magnitude)
+    return {"unit": unit, "units": F.nanvl(amount / unit, F.signum(amount)).cast("decimal(38,14)")}
+
+
+def sum_of_units() -> Column:
+    """Adds rows of ``as_exact`` sums, one for each unit, up to a double in a fixed order."""
+    amounts = F.sort_array(F.collect_list(F.col("units").cast("double") * F.col("unit")))
+    return F.aggregate(amounts, F.lit(0.0), lambda total, amount: total + amount)
 
 
 def _subtotal(price: Column, quantity: Column) -> Column:

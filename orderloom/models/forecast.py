@@ -7,20 +7,24 @@ around its level.
 """
 
 from datetime import date, timedelta
-from itertools import combinations
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderloom.functions.money import as_exact
+from orderloom.functions.money import as_exact, sum_of_units
 from orderloom.session import materialize
 
-# How far back a category's level, and the shop's rhythm and growth, are learned from.
-LEVEL_WEEKS = 8
-RHYTHM_WEEKS = 16
+# All history counts. A day's weight halves over this many weeks: for a category's level and range,
+# and for the shop's rhythm and growth.
+LEVEL_HALF_LIFE = 4
+RHYTHM_HALF_LIFE = 16
 
-_LEAST_WEEKS = 3
+# Percentiles take whole frequencies. This is the frequency of the latest day.
+_FULL_WEIGHT = 2**40
+
+# Growth is measured from each week to this many of the next ones.
+_COMPARED_WEEKS = 26
 
 # Over a few months a season looks like growth, so only part of the measured growth is projected.
 _GROWTH_DAMPING = 0.5
@@ -37,23 +41,26 @@ def revenue_forecast(
     # Decimal sums do not depend on row order, so reruns agree.
     daily = materialize(
         orders.dropna(subset="category")
-        .groupBy("category", F.to_date("order_timestamp").alias("day"))
-        .agg(F.sum(as_exact(F.col("total_amount"))).cast("double").alias("revenue"))
+        .withColumns(as_exact(F.col("total_amount")))
+        .groupBy("category", F.to_date("order_timestamp").alias("day"), "unit")
+        .agg(F.sum("units").alias("units"))
     )
     day, is_past = F.col("day"), F.col("day") < start
-    first = F.greatest(F.min(day), F.lit(start - timedelta(weeks=LEVEL_WEEKS)))
+    revenue = daily.groupBy("category", day).agg(sum_of_units().alias("revenue"))
     calendar = (
         daily.filter(is_past)
         .groupBy("category")
-        .agg(F.explode(F.sequence(first, F.lit(start + timedelta(days - 1)))).alias("day"))
-        .join(daily, ["category", "day"], "left")
+        .agg(F.explode(F.sequence(F.min(day), F.lit(start + timedelta(days - 1)))).alias("day"))
+        .join(revenue, ["category", "day"], "left")
         .fillna({"revenue": 0.0})
-        .withColumn("factor", _shop_factor(daily, start))
+        .withColumn("factor", _shop_factor(daily.filter(is_past), start))
     )
 
     tail = (1 - coverage) / 2
     adjusted = F.when(is_past, F.try_divide("revenue", "factor"))
-    spread = F.percentile(adjusted, [tail, 0.25, 0.5, 0.75, 1 - tail])
+    recency = F.pow(F.lit(2), F.least(F.datediff(day, F.lit(start)), F.lit(0)) / 7 / LEVEL_HALF_LIFE)
+    frequency = F.greatest(F.ceil(recency * _FULL_WEIGHT), F.lit(1))
+    spread = F.percentile(adjusted, [tail, 0.25, 0.5, 0.75, 1 - tail], frequency)
     low, lower_quartile, median, upper_quartile, high = (
         F.zeroifnull(F.col("spread")[at]) * F.col("factor") for at in range(5)
     )
@@ -76,23 +83,39 @@ def revenue_forecast(
     )
 
 
-def _shop_factor(daily: DataFrame, start: date) -> Column:
-    """The weekday rhythm times the growth, learned from the shop's recent daily totals."""
+def _shop_factor(past: DataFrame, start: date) -> Column:
+    """The weekday rhythm times the growth, learned from the shop's daily totals.
+
+    The fewer weeks there are to learn from, the nearer both are drawn to 1.
+    """
     day = F.datediff("day", F.lit(start))
-    span = 7 * RHYTHM_WEEKS
-    recent = daily.filter(day.between(-span, -1)).groupBy(day)
-    totals = np.zeros(span)
-    for offset, revenue in recent.agg(F.sum(as_exact(F.col("revenue")))).collect():
-        totals[offset] = revenue or 0
-    weeks = totals.reshape(RHYTHM_WEEKS, 7)
-    numbers = np.flatnonzero(weeks.all(axis=1))
-    if len(numbers) < _LEAST_WEEKS:
+    per_unit = past.groupBy(day.alias("offset"), "unit").agg(F.sum("units").alias("units"))
+    totals = per_unit.groupBy("offset").agg(sum_of_units()).collect()
+    if not totals:
         return F.lit(1.0)
+    offsets, revenue = map(np.array, zip(*totals, strict=True))
+    numbers, rows = np.unique(offsets // 7, return_inverse=True)
+    weeks = np.full((len(numbers), 7), np.nan)
+    weeks[rows, offsets % 7] = np.log(revenue.clip(1e-300, 1e300))
+    filled = np.isfinite(weeks).mean(axis=1)
+    weights = filled**2 * 0.5 ** ((numbers[-1] - numbers) / RHYTHM_HALF_LIFE)
+    trust = weights.sum() ** 2 / (weights.sum() ** 2 + 4)
+
+    above_week = weeks - np.nanmean(weeks, axis=1, keepdims=True)
+    rhythm = trust * np.array([_weighted_median(weekday, weights) for weekday in above_week.T])
+    levels = np.nanmedian(weeks - rhythm, axis=1)
+    # The median slope between weeks (Theil, 1950) is not moved by a few unusual ones.
+    first, apart = np.mgrid[: len(numbers), 1 : _COMPARED_WEEKS + 1].reshape(2, -1)
+    first, second = np.stack([first, first + apart])[:, first + apart < len(numbers)]
+    slopes = (levels[second] - levels[first]) / (numbers[second] - numbers[first])
+    slope = trust * np.tanh(_weighted_median(slopes, weights[first] * weights[second]))
+    growth = day * float(_GROWTH_DAMPING * slope / 7)
+    return F.exp(F.get(F.lit(rhythm.tolist()), F.pmod(day, F.lit(7))) + growth)
+
 
-    weeks = weeks[numbers]
-    rhythm = np.median(weeks / weeks.mean(axis=1, keepdims=True), axis=0)
-    levels = zip(numbers, np.log(np.median(weeks / rhythm, axis=1)), strict=True)
-    # The median slope between any two weeks (Theil, 1950) is not moved by a few unusual ones.
-    slope = np.median([(y2 - y1) / (x2 - x1) for (x1, y1), (x2, y2) in combinations(levels, 2)])
-    growth = F.exp(day * float(_GROWTH_DAMPING * slope / 7))
-    return F.get(F.lit(rhythm.tolist()), F.pmod(day, F.lit(7))) * growth
+def _weighted_median(values: np.ndarray, weights: np.ndarray) -> float:
+    """The median of the known values, or 0 without any."""
+    known = np.isfinite(values) & (weights > 0)
+    if not known.any():
+        return 0.0
+    return np.quantile(values[known], 0.5, weights=weights[known], method="inverted_cdf")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.dates import instant_of
 from orderloom.functions.money import actual_discount_amount, discount_rate, highest_first
+from orderloom.operators.enrich import DAY_COLUMNS
 
 MEASURES: dict[str, Callable[[], Column]] = {
     "order_count": lambda: F.count("*"),
@@ -62,15 +63,21 @@ def drill_down(
     end: date | datetime | None = None,
     categories: Collection[str] | None = None,
 ) -> DataFrame:
-    """Narrow the orders behind any chart. ``end`` is excluded, and ``None`` sets no limit."""
+    """Narrow the orders behind any chart. ``end`` is excluded, and ``None`` sets no limit.
+
+    The period is also put on the date columns, by which a stored table skips whole partitions.
+    """
+    day = F.make_date(*DAY_COLUMNS)
     if segments is not None:
         orders = orders.filter(F.col("customer_segment").isin(list(segments)))
     if categories is not None:
         orders = orders.filter(F.col("category").isin(list(categories)))
     if start is not None:
         orders = orders.filter(F.col("order_timestamp") >= instant_of(start))
+        orders = orders.filter(day >= F.to_date(instant_of(start)))
     if end is not None:
         orders = orders.filter(F.col("order_timestamp") < instant_of(end))
+        orders = orders.filter(day < instant_of(end))
     return orders
 
 

@@ -21,6 +21,9 @@ PROCESSED_COLUMNS = """
     estimated_delivery_days session_duration_seconds items_viewed processing_timestamp etl_batch_id
 """.split()
 
+# Quantity and age truncated but not cut to 32 bits, which is how the summaries need them.
+WHOLE_NUMBERS = ["whole_quantity", "whole_age"]
+
 
 @cache
 def _features() -> dict[str, Column]:
@@ -32,6 +35,8 @@ def _features() -> dict[str, Column]:
         "is_high_value": labels.is_high_value(total),
         "is_discounted": money.is_discounted(F.col("discount_percentage")),
         "revenue_per_item": money.revenue_per_item(total, F.col("quantity")),
+        "whole_quantity": F.col("quantity").try_cast("long"),
+        "whole_age": F.col("customer_age") - F.col("customer_age") % 1,
     }
 
 

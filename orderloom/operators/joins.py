@@ -67,6 +67,16 @@ def drop_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return _match_keys(rows, keys, "left_anti")
 
 
+def narrow_scan(rows: DataFrame, keys: DataFrame, most: int) -> DataFrame:
+    """A superset of ``keep_keys`` whose condition reaches the files.
+
+    It tests the first column of ``keys``, if that has no null and at ``most`` so many values.
+    """
+    name = keys.columns[0]
+    values = [row[0] for row in keys.select(name).distinct().take(most + 1)]
+    return rows if len(values) > most or None in values else rows.filter(F.col(name).isin(values))
+
+
 def _match_keys(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     listed = keys.distinct().toDF(*[f"_listed_{name}" for name in keys.columns])
     matches = [F.col(name).eqNullSafe(F.col(f"_listed_{name}")) for name in keys.columns]

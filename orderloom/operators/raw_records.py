@@ -4,13 +4,20 @@ Spark's JSON reader condemns a whole array for one bad element. Here a line is f
 its elements, and each is then checked alone.
 """
 
-from pyspark.sql import DataFrame
+from functools import cache
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.evaluation import with_once
 from orderloom.functions.json_text import FAULT, inside, parse_order, split_values, strip_space
 
 
+@cache
+def _inner_values() -> Column:
+    return split_values(F.col("_inner"))
+
+
 def split_records(lines: DataFrame) -> DataFrame:
     """One row per non-blank ``line_text``, or per element if the line is a JSON array.
 
@@ -25,7 +32,7 @@ def split_records(lines: DataFrame) -> DataFrame:
         lines.filter(F.trim(line) != "")
         .withColumn("_text", strip_space(line))
         .withColumn("_inner", F.when(is_array, inside(text)).otherwise(text))
-        .withColumn("_values", split.otherwise(split_values(F.col("_inner"))))
+        .withColumn("_values", split.otherwise(_inner_values()))
     )
     has_elements = is_array & values.isNotNull()
     records = parsed.select(

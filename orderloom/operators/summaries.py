@@ -25,7 +25,7 @@ def daily_summary(orders: DataFrame) -> DataFrame:
             F.avg("total_amount").alias("avg_order_value"),
             F.max("total_amount").alias("max_order_value"),
             F.min("total_amount").alias("min_order_value"),
-            F.sum("quantity").alias("total_items_sold"),
+            F.try_sum("whole_quantity").alias("total_items_sold"),
             F.avg("discount_percentage").alias("avg_discount_rate"),
             F.count_if("is_discounted").alias("discounted_orders"),
             F.count_if("is_high_value").alias("high_value_orders"),
@@ -40,7 +40,7 @@ def product_performance(orders: DataFrame) -> DataFrame:
     return with_revenue_rank(
         orders.groupBy("product_name", "category").agg(
             F.count("*").alias("order_count"),
-            F.sum("quantity").alias("total_quantity"),
+            F.try_sum("whole_quantity").alias("total_quantity"),
             F.sum("total_amount").alias("total_revenue"),
             F.avg("total_amount").alias("avg_order_value"),
             F.avg("discount_percentage").alias("avg_discount"),
@@ -69,8 +69,8 @@ def customer_segments(orders: DataFrame) -> DataFrame:
             F.count("*").alias("total_orders"),
             F.sum("total_amount").alias("total_revenue"),
             F.avg("total_amount").alias("avg_order_value"),
-            F.avg("customer_age").alias("avg_age"),
-            F.sum("quantity").alias("total_items"),
+            F.avg("whole_age").alias("avg_age"),
+            F.try_sum("whole_quantity").alias("total_items"),
             F.avg("items_viewed").alias("avg_items_viewed"),
             F.avg("session_duration_seconds").alias("avg_session_duration"),
         )

@@ -1,16 +1,18 @@
-"""The stored data of the six business charts, refreshed from the changes alone."""
+"""The stored data of the six business charts: as running totals, and in a form to filter."""
 
 import uuid
+from collections.abc import Collection
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.functions.money import highest_first
-from orderloom.operators.charts import age_bin
-from orderloom.operators.enrich import enrich_orders
+from orderloom.functions.money import as_exact, highest_first, sum_of_units
+from orderloom.operators.charts import age_bin, drill_down
+from orderloom.operators.enrich import DAY_COLUMNS, enrich_orders
 from orderloom.operators.quality import current_orders
 from orderloom.session import cached
-from orderloom.sources.journal import SIGN, OrderJournal, signed_total
+from orderloom.sources.journal import SIGN, OrderJournal
 from orderloom.sources.versioned import VersionedTable
 
 
@@ -20,12 +22,19 @@ def _labels() -> dict[str, Column]:
         "segment": F.col("customer_segment"),
         "heatmap": F.concat_ws("-", "order_weekday", F.lpad("order_hour", 2, "0")),
         "payment": F.col("payment_method"),
-        "age": age_bin(F.col("customer_age")).cast("string"),
+        "age": age_bin(F.col("whole_age").try_cast("decimal(37,0)")).cast("string"),
         "discount": F.col("discount_percentage").cast("string"),
         "product": F.col("product_name"),
     }
 
 
+def _as_shown(totals: DataFrame, top_products: int) -> DataFrame:
+    is_product = F.col("chart") == "product"
+    products = totals.filter(is_product & F.col("label").isNotNull())
+    best = products.orderBy(highest_first("revenue"), "label").limit(top_products)
+    return totals.filter(~is_product).union(best)
+
+
 class Dashboard:
     """Orders and revenue for every label of every chart.
 
@@ -53,13 +62,9 @@ class Dashboard:
 
     def charts(self, top_products: int = 10) -> DataFrame:
         """The charts as shown: the product chart is cut to the best-selling named products."""
-        stored = self._charts.read().select(
-            "chart", "label", "order_count", F.col("revenue").cast("double")
-        )
-        is_product = F.col("chart") == "product"
-        products = stored.filter(is_product & F.col("label").isNotNull())
-        best = products.orderBy(highest_first("revenue"), "label").limit(top_products)
-        return stored.filter(~is_product).union(best)
+        per_unit = self._charts.read().groupBy("chart", "label")
+        totals = [F.sum("order_count").alias("order_count"), sum_of_units().alias("revenue")]
+        return _as_shown(per_unit.agg(*totals), top_products)
 
     def _catch_up(self) -> None:
         """Add the journal's last changes unless the charts have them, as after a failed refresh."""
@@ -68,12 +73,43 @@ class Dashboard:
         figures = (
             self._journal.last_changes()
             .withColumn("order_count", F.col(SIGN).cast("long"))
-            .withColumn("revenue", signed_total())
-            .unpivot(["order_count", "revenue"], list(_labels()), "chart", "label")
+            .withColumns(as_exact(F.col("total_amount") * F.col(SIGN)))
+            .unpivot(["order_count", "unit", "units"], list(_labels()), "chart", "label")
         )
         if self._charts.exists:
             figures = figures.unionByName(self._charts.read())
-        totals = figures.groupBy("chart", "label").agg(
-            F.sum("order_count").alias("order_count"), F.sum("revenue").alias("revenue")
+        totals = figures.groupBy("chart", "label", "unit").agg(
+            F.sum("order_count").alias("order_count"), F.sum("units").alias("units")
         )
         self._charts.replace(totals.filter(F.col("order_count") > 0), self._journal.mark)
+
+
+class ChartOrders:
+    """All orders with their chart labels, stored by date, to serve the charts under any filter."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._table = VersionedTable(spark, folder, DAY_COLUMNS)
+
+    def store(self, events: DataFrame) -> None:
+        """Replace the stored orders by the current ones of a feed."""
+        filterable = [*DAY_COLUMNS, "order_timestamp", "customer_segment", "category"]
+        labels = [label.alias(chart) for chart, label in _labels().items()]
+        orders = enrich_orders(current_orders(events))
+        self._table.replace(orders.select(*filterable, "total_amount", *labels))
+
+    def charts(
+        self,
+        segments: Collection[str] | None = None,
+        start: date | datetime | None = None,
+        end: date | datetime | None = None,
+        categories: Collection[str] | None = None,
+        top_products: int = 10,
+    ) -> DataFrame:
+        """The charts of a ``drill_down``. With a period, only its days' files are read."""
+        totals = (
+            drill_down(self._table.read(), segments, start, end, categories)
+            .unpivot(["total_amount"], list(_labels()), "chart", "label")
+            .groupBy("chart", "label")
+            .agg(F.count("*").alias("order_count"), F.sum("total_amount").alias("revenue"))
+        )
+        return _as_shown(totals, top_products)

@@ -1,7 +1,7 @@
 WITH labelled AS (
     SELECT unnest(['segment', 'heatmap', 'payment', 'age', 'discount', 'product']) AS chart,
            unnest([customer_segment, printf('%d-%02d', order_weekday, order_hour), payment_method,
-                   (floor(whole_age / 5) * 5)::INTEGER::VARCHAR, discount_percentage::VARCHAR,
+                   (floor(whole_age / 5) * 5)::HUGEINT::VARCHAR, discount_percentage::VARCHAR,
                    product_name]) AS label,
            total_amount
     FROM $orders

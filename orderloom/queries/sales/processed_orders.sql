@@ -3,9 +3,9 @@ SELECT order_id, order_timestamp,
        day(placed_on)::INTEGER AS order_day, order_hour, order_weekday,
        week(placed_on)::INTEGER AS order_week, quarter(placed_on)::INTEGER AS order_quarter,
        order_weekday IN (1, 7) AS is_weekend, day_part,
-       customer_id, whole_age AS customer_age, customer_location, customer_segment,
-       is_returning_customer, is_prime_member,
-       product_name, category, whole_quantity AS quantity, price,
+       customer_id, try_cast(whole_age AS INTEGER) AS customer_age, customer_location,
+       customer_segment, is_returning_customer, is_prime_member,
+       product_name, category, try_cast(whole_quantity AS INTEGER) AS quantity, price,
        total_amount / quantity AS revenue_per_item,
        subtotal, discount_percentage, discount_amount, total_amount,
        coalesce(discount_percentage > 0, false) AS is_discounted,

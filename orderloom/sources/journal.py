@@ -3,13 +3,13 @@
 from collections.abc import Collection
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.functions.dates import week_start
-from orderloom.functions.money import as_exact
 from orderloom.operators.joins import keep_keys
 from orderloom.operators.latest import latest_per_key
+from orderloom.session import materialize
 from orderloom.sources.versioned import VersionedTable
 
 SIGN = "sign"
@@ -19,11 +19,6 @@ WEEK = "order_week"
 MAX_FOLDERS = 64
 
 
-def signed_total() -> Column:
-    """What an entry adds to revenue, as a decimal, so that a withdrawal leaves no residue."""
-    return as_exact(F.col("total_amount") * F.col(SIGN))
-
-
 def standing(entries: DataFrame) -> DataFrame:
     """The journal entries that no other entry cancels."""
     columns = [name for name in entries.columns if name != SIGN]
@@ -64,7 +59,7 @@ class OrderJournal:
 
         Returns the changes, also when ``mark`` shows that they were entered before a restart. A
         caller that knows which orders can be in the journal passes their ``order_id`` and ``WEEK``
-        as ``known``, and only those weeks are searched.
+        as ``known``; otherwise the id column is searched for them. Only those weeks are read whole.
         """
         if self.mark != mark:
             self._gather_crowded_weeks()
@@ -75,8 +70,10 @@ class OrderJournal:
         new = versions.withColumns({WEEK: week_start(F.col("order_timestamp")), SIGN: F.lit(1)})
         if not self._table.exists:
             return new
-        searched = self.entries(None if known is None else weeks_of(known))
-        ids = (versions if known is None else known).select("order_id")
+        if known is None:
+            filed = self.entries().select("order_id", WEEK)
+            known = materialize(keep_keys(filed, versions.select("order_id")))
+        searched, ids = self.entries(weeks_of(known)), known.select("order_id")
         counted = latest_per_key(keep_keys(searched, ids), ["order_id"], ["sequence_number"])
         withdrawn = counted.withColumn(SIGN, F.lit(-1))
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.operators.joins import drop_keys, fits_broadcast, keep_keys
+from orderloom.operators.joins import drop_keys, fits_broadcast, keep_keys, narrow_scan
 from orderloom.operators.latest import latest_per_key
 from orderloom.sources.versioned import WRITE, VersionedTable
 
@@ -17,6 +17,9 @@ MAX_WRITES = 16
 # Below this size, shuffling a write costs less than finding out whether that can be avoided.
 LARGE_WRITE_BYTES = 256 * 1024**2
 
+# Up to this many wanted keys are handed to the scan, which skips pages of the key-sorted files.
+PUSHED_KEYS = 1000
+
 
 class KeyedTable:
     """A stored table in which a row replaces the whole earlier row with the same ``keys``.
@@ -67,7 +70,8 @@ class KeyedTable:
         if keys is None:
             rows = self._all_winners()
         else:
-            rows = self._winners(keep_keys(self._table.read_writes(self._table.writes), keys))
+            stored = narrow_scan(self._table.read_writes(self._table.writes), keys, PUSHED_KEYS)
+            rows = self._winners(keep_keys(stored, keys))
         return rows.filter(~F.col(_DELETED)).drop(_DELETED, WRITE)
 
     def compact(self) -> None:

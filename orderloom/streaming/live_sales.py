@@ -16,7 +16,7 @@ from orderloom.functions.dates import week_start
 from orderloom.operators.joins import drop_keys, keep_keys, lookup_join
 from orderloom.operators.quality import filter_valid, parse_order_timestamp
 from orderloom.session import materialize
-from orderloom.sources.journal import SIGN, WEEK, OrderJournal, signed_total, standing, weeks_of
+from orderloom.sources.journal import SIGN, WEEK, OrderJournal, standing, weeks_of
 from orderloom.sources.keyed import KeyedTable
 from orderloom.streaming.runner import start_updates
 
@@ -74,87 +74,73 @@ class HourlySales(LiveFigures):
         touched = changes.withColumn("hour_start", hour).select(*self.keys).distinct()
         # Distinct counts cannot be adjusted, so the touched hours are counted again.
         entries = self._journal.entries(weeks_of(changes)).withColumn("hour_start", hour)
+        first, last = changes.agg(F.min(F.unix_seconds(hour)), F.max(F.unix_seconds(hour))).first()
+        start, end = (F.timestamp_seconds(F.lit(edge or 0)) for edge in (first, last))
+        in_span = F.col("order_timestamp").between(start, end + F.expr("INTERVAL 1 HOUR"))
         figures = (
-            keep_keys(entries, touched)
-            .groupBy(*self.keys, "customer_id")
-            .agg(F.sum(SIGN).alias("orders"), F.sum(signed_total()).alias("revenue"))
-            .filter(F.col("orders") > 0)
+            standing(keep_keys(entries.filter(in_span), touched))
             .groupBy(*self.keys)
             .agg(
-                F.sum("orders").alias("order_count"),
-                F.count("*").alias("unique_customers"),
-                F.sum(F.col("revenue").cast("double")).alias("total_revenue"),
+                F.count("*").alias("order_count"),
+                F.count_distinct("customer_id").alias("unique_customers"),
+                F.sum("total_amount").alias("total_revenue"),
             )
         )
         self._table.upsert(figures, name, deleted=touched)
 
 
 class CustomerTotals(LiveFigures):
-    """Each customer's purchase count, spend, and first and last purchase."""
+    """Each customer's purchase count, spend, and first and last purchase.
+
+    A customer's row holds these for each week. New purchases are added to their week. A week that
+    loses one is counted again from that week of the journal, so nothing is ever subtracted.
+    """
 
     keys = ("customer_id",)
     order_fields = ("customer_id", "total_amount")
 
     def read(self) -> DataFrame:
+        def total(name: str, kind: str) -> Column:
+            return F.aggregate(f"weeks.{name}", F.lit(0).cast(kind), lambda sum_, more: sum_ + more)
+
+        last = F.array_max("weeks.last")
         return self._table.read().select(
             "customer_id",
-            "total_purchases",
-            F.col("total_spent").cast("double"),
-            F.col("first.order_timestamp").alias("first_purchase_at"),
-            F.col("last.order_timestamp").alias("last_purchase_at"),
-            F.col("last.order_id").alias("last_order_id"),
+            total("purchases", "long").alias("total_purchases"),
+            total("spent", "double").alias("total_spent"),
+            F.array_min("weeks.first").order_timestamp.alias("first_purchase_at"),
+            last.order_timestamp.alias("last_purchase_at"),
+            last.order_id.alias("last_order_id"),
         )
 
     def _update(self, changes: DataFrame, name: str) -> None:
-        added = F.when(F.col(SIGN) > 0, _purchase())
-        parts = changes.select(
-            "customer_id",
-            F.col(SIGN).alias("total_purchases"),
-            signed_total().alias("total_spent"),
-            added.alias("first"),
-            added.alias("last"),
-        )
+        reopened = changes.filter(F.col(SIGN) < 0).select("customer_id", WEEK).distinct()
+        parts = _as_figures(changes)
         if self._table.exists:
-            parts = parts.unionByName(self._carried_over(changes))
-        totals = parts.groupBy("customer_id").agg(
-            F.sum("total_purchases").alias("total_purchases"),
-            F.sum("total_spent").alias("total_spent"),
-            F.min("first").alias("first"),
-            F.max("last").alias("last"),
-        )
-        withdrawn = changes.filter(F.col(SIGN) < 0)
-        self._table.upsert(totals.filter(F.col("total_purchases") > 0), name, deleted=withdrawn)
-
-    def _carried_over(self, changes: DataFrame) -> DataFrame:
-        """What the changed customers' stored totals still contribute.
-
-        Counts and sums simply carry over. The journal is searched only for the few customers
-        whose first or last purchase has moved to another time or customer.
-        """
-        stored = materialize(self._table.read(changes.select("customer_id")))
-        purchases = changes.select("customer_id", _purchase().alias("purchase"), SIGN)
-        moved = standing(purchases).filter(F.col(SIGN) < 0)
-        ends = stored.select("customer_id", F.explode(F.array("first", "last")).alias("purchase"))
-        unsure = materialize(
-            ends.join(moved, ["customer_id", "purchase"]).select("customer_id").distinct()
-        )
-        if unsure.isEmpty():
-            return stored
-
-        entries = lookup_join(
-            self._journal.entries(), unsure, ["customer_id"], "left_semi", F.col("order_id")
-        )
-        candidates = standing(entries).select(
-            "customer_id", _purchase().alias("first"), _purchase().alias("last")
-        )
-        sums = keep_keys(stored, unsure).drop("first", "last")
-        return (
-            drop_keys(stored, unsure)
-            .unionByName(sums, allowMissingColumns=True)
-            .unionByName(candidates, allowMissingColumns=True)
-        )
-
-
-def _purchase() -> Column:
-    """A purchase's place in its customer's timeline."""
-    return F.struct("order_timestamp", "order_id")
+            stored = self._table.read(changes.select("customer_id"))
+            parts = parts.unionByName(stored.select("customer_id", F.inline("weeks")))
+        weekly = _by_week(parts)
+        if weeks := weeks_of(reopened):
+            entries = lookup_join(
+                self._journal.entries(weeks), reopened, reopened.columns, "semi", F.col("order_id")
+            )
+            weekly = drop_keys(weekly, reopened).union(_by_week(_as_figures(standing(entries))))
+        week = F.struct(weekly.drop("customer_id").columns)
+        totals = weekly.groupBy("customer_id").agg(F.sort_array(F.collect_list(week)).alias("weeks"))
+        self._table.upsert(totals, name, deleted=reopened)
+
+
+def _as_figures(entries: DataFrame) -> DataFrame:
+    purchase = F.struct("order_timestamp", "order_id")
+    figures = [F.lit(1), "total_amount", purchase, purchase]
+    named = ["purchases", "spent", "first", "last"]
+    return entries.select("customer_id", WEEK, *figures).toDF("customer_id", WEEK, *named)
+
+
+def _by_week(figures: DataFrame) -> DataFrame:
+    return figures.groupBy("customer_id", WEEK).agg(
+        F.sum("purchases").alias("purchases"),
+        F.sum("spent").alias("spent"),
+        F.min("first").alias("first"),
+        F.max("last").alias("last"),
+    )
