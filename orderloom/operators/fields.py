@@ -33,14 +33,22 @@ def _variant_type(value: Column, as_written: Column) -> Column:
     return F.when(is_huge, _HUGE).otherwise(name)
 
 
+def exceeds_double(integer: Column) -> Column:
+    """Whether a 64-bit integer would change if it were stored as a double."""
+    rounded = integer.cast("double")
+    return (rounded >= 2.0**63) | (rounded.try_cast("long") != integer)
+
+
 def discover_fields(objects: DataFrame) -> DataFrame:
     """One row per top-level field of the objects in ``record_text``, dated by ``folder_day``.
 
     ``data_type`` is the one kind that the field's values share, "double" for a mix of numbers and
-    otherwise "string". ``exceeds_bigint`` warns of integers that no numeric column holds exactly.
-    ``is_removed`` marks the fields that the latest day's objects no longer have.
+    otherwise "string". ``exceeds_bigint`` warns of integers that no numeric column holds exactly,
+    and ``exceeds_double`` of those that only a bigint does. ``is_removed`` marks the fields that
+    the latest day's objects no longer have.
     """
     text, name = F.col("record_text"), F.col("field_name")
+    integer = F.when(F.schema_of_variant("value") == "BIGINT", F.col("value").try_cast("long"))
     sightings = (
         objects.select(
             "folder_day",
@@ -52,6 +60,7 @@ def discover_fields(objects: DataFrame) -> DataFrame:
             F.count("*").alias("count"),
             F.min("folder_day").alias("first_day"),
             F.max("folder_day").alias("last_day"),
+            F.bool_or(exceeds_double(integer)).alias("exceeds_double"),
         )
     )
     kind_of = F.map_from_arrays(F.lit(list(_KINDS)), F.lit(list(_KINDS.values())))
@@ -70,6 +79,7 @@ def discover_fields(objects: DataFrame) -> DataFrame:
             F.min("first_day").alias("first_day"),
             F.max("last_day").alias("last_day"),
             F.bool_or(F.col("type") == _HUGE).alias("exceeds_bigint"),
+            (F.count_if("exceeds_double") > 0).alias("exceeds_double"),
         )
     )
     # Objects without fields are the row with no name. They count towards the latest day only.

@@ -1,25 +1,37 @@
-"""Catalog tables over JSON whose fields come, go and change type.
+"""Catalog tables over JSON or Parquet whose fields come, go and change type.
 
-The files keep every value as it was written, and only the table's schema changes. A column that
-widens, say from bigint to string, therefore needs no rewrite and loses nothing.
+A day's files are registered where they are if Spark's reader finds all their values under the
+table's schema. For any other day, such as one with a damaged array line or with a Parquet column of
+a narrower type, the partition is a readable copy in a hidden folder. The zone's files never change.
+
+Column names ignore case, and a table cannot have any number of them. A field whose name is taken,
+or that comes after ``MAX_COLUMNS`` others, is kept as text in the map column ``OTHER_FIELDS``.
 """
 
 import logging
-from collections.abc import Mapping
+import uuid
+from collections import defaultdict
+from collections.abc import Collection, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from datetime import date
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, DateType, MapType
+from pyspark.sql.types import ArrayType, DataType, DateType, MapType, StructType
 
-from orderloom.operators.fields import discover_fields
-from orderloom.operators.raw_records import json_objects
+from orderloom.functions.json_text import object_fields, with_fields
+from orderloom.operators.fields import discover_fields, exceeds_double
+from orderloom.operators.raw_records import json_objects, split_records
 from orderloom.schemas import DOUBLE, FLAG, LONG, TEXT, struct_of
-from orderloom.session import cached
+from orderloom.session import cached, materialize, overridden, use_utc
 from orderloom.sources import catalog, lake
+from orderloom.sources.files import SharedPath
 
 log = logging.getLogger(__name__)
 
 PARTITION = "folder_day"
+OTHER_FIELDS = "_other_fields"
 MAX_COLUMNS = 5000
 
 COLUMN_TYPES = {
@@ -31,19 +43,35 @@ COLUMN_TYPES = {
     "array": ArrayType(TEXT),
 }
 
-# Spark's JSON reader puts a line that it cannot read into this column.
-_UNREADABLE = "_corrupt_record"
+Columns = dict[str, DataType]
+
+_RESERVED = ("", PARTITION, OTHER_FIELDS, "_corrupt_record")
+_INTEGERS = {"tinyint", "smallint", "int", "bigint"}
+_PARALLEL_DAYS = 8
+_COLUMN_REPORT = struct_of(
+    column_name=TEXT, file_types=TEXT, data_type=TEXT, day_count=LONG, is_removed=FLAG
+)
 
 
-def crawl_zone(spark: SparkSession, zone: str, database: str, table: str) -> DataFrame:
-    """Register the date folders below ``zone``, where they are, as one table.
+def crawl_zone(
+    spark: SparkSession,
+    zone: str,
+    database: str,
+    table: str,
+    file_format: str = "json",
+    required: Sequence[str] = (),
+) -> DataFrame:
+    """Register the date folders below ``zone`` as one table, and report on its fields.
 
-    Every object is inspected, not a sample. Returns the ``discover_fields`` report. The table
-    shows a damaged line whole in ``_corrupt_record``; compacting the zone frees its sound objects.
+    Every object or file is inspected, not a sample. The report is that of ``discover_fields`` for
+    "json", and has each column's types and number of days for "parquet". The ``required`` fields
+    get a column even if no file has them yet.
     """
-    fields = discover_fields(_dated_objects(lake.read_lines(spark, zone)))
-    _update_table(spark, zone, database, table, fields)
-    return fields
+    crawlers = {"json": _crawl_json, "parquet": _crawl_parquet}
+    if file_format not in crawlers:
+        raise ValueError(f"A zone's format is one of {list(crawlers)}, not {file_format}.")
+    use_utc(spark)
+    return crawlers[file_format](_ZoneTable(spark, zone, database, table, required))
 
 
 def load_objects(lines: DataFrame, load: str, zone: str, database: str, table: str) -> None:
@@ -51,63 +79,194 @@ def load_objects(lines: DataFrame, load: str, zone: str, database: str, table: s
 
     Only this load is inspected. Repeating it under the same name adds nothing.
     """
-    with cached(_dated_objects(lines)) as objects:
-        fields = discover_fields(objects)
-        lake.append_lines(objects.withColumnRenamed("record_text", "line_text"), zone, load)
-    _update_table(lines.sparkSession, zone, database, table, fields)
-
-
-def _dated_objects(lines: DataFrame) -> DataFrame:
-    day = lake.folder_day(F.col("file_path")).alias(PARTITION)
-    return json_objects(lines.select(day, "line_text"))
-
-
-def _update_table(
-    spark: SparkSession, zone: str, database: str, table: str, fields: DataFrame
-) -> None:
-    found = fields.orderBy("field_name").take(MAX_COLUMNS + 1)
-    if len(found) > MAX_COLUMNS:
-        raise ValueError(f"{zone} has over {MAX_COLUMNS} different fields, too many for a table.")
-    types = {
-        row.field_name: TEXT if row.exceeds_bigint else COLUMN_TYPES[row.data_type] for row in found
-    }
-
-    catalog.create_database(spark, database, f"{zone}/_database")
-    name = catalog.quoted(database, table)
-    registered = spark.table(name).schema if spark.catalog.tableExists(name) else []
-    known = {f.name: f.dataType for f in registered if f.name not in (PARTITION, _UNREADABLE)}
-    only_nulls = {row.field_name for row in found if row.null_count == row.present_count}
-    columns = merge_columns(known, types | {k: known[k] for k in only_nulls & known.keys()})
-    if gone := columns.keys() - {row.field_name for row in found if not row.is_removed}:
-        log.warning("%s keeps columns that the latest data lacks: %s", name, sorted(gone))
-
-    catalog.register_table(
-        spark,
-        database,
-        table,
-        folder=zone,
-        file_format="json",
-        schema=struct_of(**columns, **{_UNREADABLE: TEXT, PARTITION: DateType()}),
-        partition_by=[PARTITION],
-        partitions={(day,): folder for day, folder in lake.day_folders(spark, zone).items()},
-    )
-
-
-def merge_columns(
-    known: Mapping[str, DataType], found: Mapping[str, DataType]
-) -> dict[str, DataType]:
-    """All ``known`` columns and then the new ones, each with a type that holds old and new values.
-
-    Column names ignore case and JSON names do not. Of the spellings that clash, the one nearest to
-    lower case gets the column; the others stay in the files and are logged.
-    """
-    merged = dict(known)
-    for name, kind in found.items():
-        kinds = {merged.get(name, kind), kind}
-        merged[name] = kind if len(kinds) == 1 else DOUBLE if kinds == {LONG, DOUBLE} else TEXT
-
-    spellings = {name.lower(): name for name in sorted(merged)}
-    usable = {name for key, name in spellings.items() if key not in ("", PARTITION, _UNREADABLE)}
-    if clashing := merged.keys() - usable:
-        log.warning("These fields get no column, as their names are taken: %s", sorted(clashing))
-    return {name: kind for name, kind in merged.items() if name in usable}
+    target = _ZoneTable(lines.sparkSession, zone, database, table)
+    with cached(json_objects(_dated(lines))) as objects:
+        columns, has_others = _json_columns(target, discover_fields(objects))
+        lake.append_lines(_as_lines(objects, columns, has_others), zone, load)
+    target.register("json", columns)
+
+
+def field_value(table: DataFrame, name: str) -> Column:
+    """A field of a crawled table by its exact name, whether or not it has a column of its own."""
+    has_column = name in table.columns and name not in _RESERVED
+    return F.col(catalog.quoted(name)) if has_column else F.col(OTHER_FIELDS)[name]
+
+
+def merge_types(kinds: Collection[DataType]) -> DataType:
+    """The one type of all ``kinds``, else the widest if they are numbers, else text."""
+    names = {kind.simpleString() for kind in kinds}
+    if len(names) == 1:
+        return next(iter(kinds))
+    if names <= _INTEGERS:
+        return LONG
+    return DOUBLE if names <= {*_INTEGERS, "float", "double"} else TEXT
+
+
+class _ZoneTable:
+    """The catalog table over a zone, with the columns that are ``known`` from earlier crawls."""
+
+    def __init__(
+        self, spark: SparkSession, zone: str, database: str, name: str, required: Sequence[str] = ()
+    ):
+        self.spark, self.zone, self.required = spark, zone, required
+        self._names = database, name
+        self.name = catalog.quoted(database, name)
+        self._copies = SharedPath(spark, f"{zone}/_readable/{uuid.uuid4().hex}")
+        catalog.create_database(spark, database, f"{zone}/_database")
+        registered = spark.table(self.name).schema if spark.catalog.tableExists(self.name) else []
+        self.known = {f.name: f.dataType for f in registered if f.name not in _RESERVED}
+
+    def columns_for(self, found: Columns) -> Columns:
+        """All known columns, and then those ``found`` fields for which there is a name and room."""
+        columns, taken = dict(self.known), {name.lower() for name in (*self.known, *_RESERVED)}
+        for name in (*self.required, *found):
+            if name.lower() not in taken and len(columns) < MAX_COLUMNS:
+                taken.add(name.lower())
+                columns[name] = TEXT
+        return {name: found.get(name, kind) for name, kind in columns.items()}
+
+    def log_removed(self, names: Collection[str]) -> None:
+        if names:
+            log.warning("%s keeps columns that the latest data lacks: %s", self.name, sorted(names))
+
+    def write_copies(self, rows: DataFrame, file_format: str) -> None:
+        """Write whole days, which ``register`` then puts in place of the zone's own folders."""
+        dated = rows.hint("rebalance", PARTITION).write.partitionBy(PARTITION)
+        dated.save(str(self._copies), file_format)
+
+    def register(self, file_format: str, columns: Columns) -> None:
+        folders = lake.day_folders(self.spark, self.zone)
+        for entry in self._copies.entries():
+            folders[date.fromisoformat(entry.partition("=")[2])] = (self._copies / entry).uri()
+        own = {OTHER_FIELDS: MapType(TEXT, TEXT), PARTITION: DateType()}
+        catalog.register_table(
+            self.spark,
+            *self._names,
+            folder=self.zone,
+            file_format=file_format,
+            schema=struct_of(**columns, **own),
+            partition_by=[PARTITION],
+            partitions={(day,): folder for day, folder in folders.items()},
+        )
+
+
+def _dated(lines: DataFrame) -> DataFrame:
+    return lines.select(lake.folder_day(F.col("file_path")).alias(PARTITION), "line_text")
+
+
+def _crawl_json(table: _ZoneTable) -> DataFrame:
+    records = materialize(split_records(_dated(lake.read_lines(table.spark, table.zone))))
+    is_object = F.col("reason").isNull()
+    fields = discover_fields(records.filter(is_object))
+    columns, has_others = _json_columns(table, fields)
+
+    unreadable = records if has_others else records.filter(~is_object)
+    if days := [row[PARTITION] for row in unreadable.select(PARTITION).distinct().collect()]:
+        copied = _as_lines(records.filter(F.col(PARTITION).isin(days)), columns, has_others)
+        # What is no object leaves a blank line, so that even a day without objects has its copy.
+        line = F.when(is_object, F.col("line_text")).otherwise("")
+        table.write_copies(copied.select(PARTITION, line.alias("line")), "text")
+    table.register("json", columns)
+    return fields.drop("exceeds_double")
+
+
+def _json_columns(table: _ZoneTable, fields: DataFrame) -> tuple[Columns, bool]:
+    """The table's columns given these fields, and whether any field is left without one."""
+    is_known = F.col("field_name").isin(*table.known, *table.required)
+    by_need = fields.orderBy(is_known.desc(), F.desc("present_count"), "field_name")
+    found, types = by_need.take(MAX_COLUMNS + 1), {}
+    for field in found:
+        name, own = field.field_name, COLUMN_TYPES[field.data_type]
+        before = table.known.get(name, own)
+        kind = before if field.null_count == field.present_count else merge_types([before, own])
+        is_inexact = field.exceeds_bigint or (kind == DOUBLE and field.exceeds_double)
+        if (before, kind) == (LONG, DOUBLE):
+            is_inexact |= _holds_long_integers(table.spark.table(table.name), name)
+        types[name] = TEXT if is_inexact else kind
+
+    columns = table.columns_for(types)
+    table.log_removed(columns.keys() - {f.field_name for f in found if not f.is_removed})
+    if others := types.keys() - columns.keys():
+        log.warning("%s keeps these fields in %s: %s", table.name, OTHER_FIELDS, sorted(others))
+    return columns, bool(others)
+
+
+def _holds_long_integers(rows: DataFrame, name: str) -> bool:
+    return not rows.filter(exceeds_double(F.col(catalog.quoted(name)))).isEmpty()
+
+
+def _as_lines(objects: DataFrame, columns: Columns, has_others: bool) -> DataFrame:
+    text = F.col("record_text")
+    if has_others:
+        others = F.map_filter(object_fields(text), lambda name, _: ~name.isin(*columns))
+        text = with_fields(text, {OTHER_FIELDS: others})
+    return objects.withColumn("line_text", text)
+
+
+def _crawl_parquet(table: _ZoneTable) -> DataFrame:
+    spark, folders = table.spark, lake.day_folders(table.spark, table.zone)
+
+    def columns_in(folder: str) -> Columns:
+        return {f.name: f.dataType for f in spark.read.parquet(folder, mergeSchema=True).schema}
+
+    def merged_type(name: str, by_day: Mapping[date, DataType]) -> DataType:
+        kind = merge_types(by_day.values())
+        whole = [folders[day] for day, own in by_day.items() if own == LONG]
+        if kind != DOUBLE or not whole:
+            return kind
+        integers = spark.read.schema(struct_of(**{name: LONG})).parquet(*whole)
+        return TEXT if _holds_long_integers(integers, name) else DOUBLE
+
+    with overridden(spark, {"spark.sql.caseSensitive": "true"}):
+        with ThreadPoolExecutor(_PARALLEL_DAYS) as pool:
+            schemas = dict(zip(folders, pool.map(columns_in, folders.values()), strict=True))
+        sightings = defaultdict(dict)
+        for day, schema in schemas.items():
+            for name, kind in schema.items():
+                sightings[name][day] = kind
+        most_days_first = sorted(sightings.items(), key=lambda entry: -len(entry[1]))
+        types = {name: merged_type(name, by_day) for name, by_day in most_days_first}
+        columns = table.columns_for(types)
+        _copy_misfit_days(table, {folders[day]: schema for day, schema in schemas.items()}, columns)
+    table.register("parquet", columns)
+
+    latest = schemas[max(schemas)] if schemas else {}
+    table.log_removed((columns | types).keys() - latest.keys())
+    report = [
+        (
+            name,
+            ",".join(sorted({kind.simpleString() for kind in by_day.values()})),
+            types[name].simpleString(),
+            len(by_day),
+            name not in latest,
+        )
+        for name, by_day in sightings.items()
+    ]
+    return spark.createDataFrame(report, _COLUMN_REPORT)
+
+
+def _copy_misfit_days(table: _ZoneTable, schemas: Mapping[str, Columns], columns: Columns) -> None:
+    """Convert the folders that have a column which the table lacks, or has with another type."""
+    alike = defaultdict(list)
+    for folder, schema in schemas.items():
+        if misfits := frozenset(schema.items() - columns.items()):
+            alike[misfits].append(folder)
+
+    def converted(misfits: frozenset, folders: list[str]) -> DataFrame:
+        stored = columns | dict(misfits)
+
+        def value(name: str, kind: DataType) -> Column:
+            is_nested = kind == TEXT and isinstance(stored[name], ArrayType | MapType | StructType)
+            return (F.to_json if is_nested else F.col)(catalog.quoted(name)).cast(kind)
+
+        others = [part for n in stored.keys() - columns for part in (F.lit(n), value(n, TEXT))]
+        reader = table.spark.read.schema(struct_of(**stored)).option("recursiveFileLookup", True)
+        return reader.parquet(*folders).select(
+            *[value(name, kind).alias(name) for name, kind in columns.items()],
+            F.create_map(*others).cast(MapType(TEXT, TEXT)).alias(OTHER_FIELDS),
+            lake.folder_day(F.input_file_name()).alias(PARTITION),
+        )
+
+    if alike:
+        rows = reduce(DataFrame.union, [converted(*group) for group in alike.items()])
+        table.write_copies(rows, "parquet")

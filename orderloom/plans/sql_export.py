@@ -1,11 +1,12 @@
 """Ad-hoc SQL over published tables, with the result saved as CSV."""
 
 import uuid
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from orderloom.plans.crawl import crawl_zone
 from orderloom.session import use_utc
 from orderloom.sources.results import as_flat, read_csv, write_csv
 
@@ -30,3 +31,20 @@ def export_sql(spark: SparkSession, statement: str, results_folder: str) -> Expo
     folder = f"{results_folder}/{uuid.uuid4().hex}"
     write_csv(result, folder)
     return Export(folder, read_csv(spark, folder, result.schema))
+
+
+def export_zone_sql(
+    spark: SparkSession,
+    statement: str,
+    zone: str,
+    results_folder: str,
+    database: str,
+    table: str,
+    required: Sequence[str] = (),
+) -> Export:
+    """Crawl a JSON zone into ``database.table``, and then ``export_sql`` a statement that reads it.
+
+    The statement may name the ``required`` fields even if no record has had them yet.
+    """
+    crawl_zone(spark, zone, database, table, required=required)
+    return export_sql(spark, statement, results_folder)

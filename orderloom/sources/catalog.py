@@ -1,7 +1,7 @@
 """Publishing stored data under a name in Spark's catalog."""
 
-import uuid
 from collections.abc import Mapping, Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
@@ -32,31 +32,56 @@ def register_table(
 ) -> None:
     """Create or update a partitioned external table over files that stay where they are.
 
-    ``partitions`` gives the folder of each partition by its values. The definition is completed
-    under another name first, so a reader never finds a table that lacks some of its partitions.
+    ``partitions`` gives the folder of each partition by its values. A table that exists is altered
+    in place, so a reader always finds it, and finds each partition at its old or its new folder.
     """
-    table = quoted(database, name)
-    if spark.catalog.tableExists(table) and spark.catalog.getTable(table).tableType != "EXTERNAL":
+    table, stored = quoted(database, name), {}
+    if not spark.catalog.tableExists(table):
+        spark.sql(
+            f"CREATE TABLE {table} ({schema.toDDL()}) USING {file_format} "
+            f"PARTITIONED BY ({', '.join(map(quoted, partition_by))}) "
+            f"LOCATION {_literal(SharedPath(spark, folder).uri())}"
+        )
+    elif spark.catalog.getTable(table).tableType != "EXTERNAL":
         raise ValueError(f"{table} owns its data and will not be replaced.")
-
-    location = SharedPath(spark, folder).uri()
-    draft = quoted(database, f"{name}_{uuid.uuid4().hex}")
-    columns = ", ".join(f"{quoted(f.name)} {f.dataType.simpleString()}" for f in schema)
-    spark.sql(
-        f"CREATE TABLE {draft} ({columns}) USING {file_format} "
-        f"PARTITIONED BY ({', '.join(map(quoted, partition_by))}) LOCATION {_literal(location)}"
-    )
-    if partitions:
-        clauses = [_partition_clause(partition_by, *entry) for entry in partitions.items()]
-        spark.sql(f"ALTER TABLE {draft} ADD {' '.join(clauses)}")
-    spark.sql(f"DROP TABLE IF EXISTS {table}")
-    spark.sql(f"ALTER TABLE {draft} RENAME TO {table}")
-
-
-def _partition_clause(names: Sequence[str], values: Sequence[object], folder: str) -> str:
+    else:
+        data_columns = StructType([field for field in schema if field.name not in partition_by])
+        stored = _alter_columns(spark, table, data_columns, partition_by)
+
+    wanted = {_partition_clause(partition_by, values): at for values, at in partitions.items()}
+    if added := [f"{new} LOCATION {_literal(wanted[new])}" for new in wanted.keys() - stored]:
+        spark.sql(f"ALTER TABLE {table} ADD {' '.join(added)}")
+    for partition, location in wanted.items():
+        if stored.get(partition, location) != location:
+            spark.sql(f"ALTER TABLE {table} {partition} SET LOCATION {_literal(location)}")
+    if emptied := stored.keys() - wanted:
+        spark.sql(f"ALTER TABLE {table} DROP {', '.join(emptied)}")
+    spark.catalog.refreshTable(table)
+
+
+def _alter_columns(
+    spark: SparkSession, table: str, columns: StructType, partition_by: Sequence[str]
+) -> dict[str, str]:
+    """Give a table new data columns in one step, and return where its partitions are.
+
+    SQL can neither change the type of a file table's column nor list all locations at once, so this
+    asks the session's metastore client.
+    """
+    session, described = spark._jsparkSession, spark.catalog.getTable(table)
+    metastore, names = session.sharedState().externalCatalog(), (described.database, described.name)
+    metastore.alterTableDataSchema(*names, session.parseDataType(columns.json()))
+    listed = metastore.listPartitions(*names, spark._jvm.scala.Option.empty()).iterator()
+    locations = {}
+    while listed.hasNext():
+        partition = listed.next()
+        values = [partition.spec().apply(column) for column in partition_by]
+        locations[_partition_clause(partition_by, values)] = unquote(str(partition.location()))
+    return locations
+
+
+def _partition_clause(names: Sequence[str], values: Sequence[object]) -> str:
     pairs = zip(names, values, strict=True)
-    spec = ", ".join(f"{quoted(name)} = {_literal(value)}" for name, value in pairs)
-    return f"PARTITION ({spec}) LOCATION {_literal(folder)}"
+    return f"PARTITION ({', '.join(f'{quoted(name)} = {_literal(v)}' for name, v in pairs)})"
 
 
 def create_database(spark: SparkSession, database: str, folder: str | None = None) -> None:

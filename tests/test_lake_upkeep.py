@@ -4,10 +4,13 @@ import json
 import uuid
 from datetime import date
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
+from orderloom.plans import crawl
 from orderloom.plans.compaction import LEFTOVERS, OBJECTS, compact_zone
-from orderloom.plans.crawl import crawl_zone, load_objects
+from orderloom.plans.crawl import crawl_zone, field_value, load_objects
 from orderloom.sources.lake import read_lines
 from tests.support.compare import assert_rows
 from tests.support.rows import frame, write_lines
@@ -89,3 +92,68 @@ def test_compaction_splits_large_days_and_can_be_repeated(spark, tmp_path):
 
     compact_zone(read_lines(spark, f"{tmp_path}/once/{OBJECTS}"), f"{tmp_path}/twice")
     assert json.dumps(objects_in("once")) == json.dumps(objects_in("twice")) == json.dumps(objects)
+
+
+def test_compaction_keeps_numbers_that_no_double_holds(spark, tmp_path):
+    objects = ['{"a": 12345678901234567.89, "b": [1, {"c": "],\\""}]}', '{"a":1e400}']
+    write_lines(tmp_path / "raw/2024/10/01/a.json", f"[{objects[0]}, 7 , {objects[1]}]")
+    compact_zone(read_lines(spark, f"{tmp_path}/raw"), f"{tmp_path}/out")
+    assert_rows(read_lines(spark, f"{tmp_path}/out/{OBJECTS}").select("line_text"), zip(objects))
+
+
+def test_the_table_has_the_sound_objects_of_damaged_lines(spark, tmp_path, database):
+    write_lines(tmp_path / "2024/10/01/a.json", '[{"id": 1}, 404, {"id": 2}]', '{"id": 9} oops')
+    write_lines(tmp_path / "2024/10/03/a.json", '{"id": 9')
+    crawl_zone(spark, str(tmp_path), database, "raw")
+    write_lines(tmp_path / "2024/10/01/late.json", '{"id": 3}')
+    write_lines(tmp_path / "2024/10/02/a.json", '{"id": 4}')
+    crawl_zone(spark, str(tmp_path), database, "raw")
+    rows = spark.table(f"{database}.raw").select("id", "folder_day")
+    assert_rows(rows, [(1, FIRST), (2, FIRST), (3, FIRST), (4, SECOND)])
+
+
+def test_no_load_alters_a_value_or_takes_a_column(spark, tmp_path, database, monkeypatch):
+    monkeypatch.setattr(crawl, "MAX_COLUMNS", 3)
+    loads = [{"n": 2**53 + 1, "Note": "old"}, {"n": 1.5, "note": "new", "p": 1, "q": 2, "r": 3}]
+    for name, fields in enumerate(loads):
+        line = {"file_path": "orders/2024/10/01/a", "line_text": json.dumps(fields)}
+        lines = frame(spark, "raw_order_lines", [line])
+        load_objects(lines, str(name), str(tmp_path), database, "raw")
+    table = spark.table(f"{database}.raw")
+    assert table.columns == ["Note", "n", "p", crawl.OTHER_FIELDS, "folder_day"]
+    assert_rows(
+        table.select([field_value(table, name) for name in ("n", "Note", "note", "r")]),
+        [(str(2**53 + 1), "old", None, None), ("1.5", None, "new", "3")],
+    )
+
+
+def test_a_parquet_zone_with_drifting_columns_loses_no_value(spark, tmp_path, database):
+    days = {
+        "01": {"size": 1, "long": 2**53 + 1, "code": 7, "old": True},
+        "02": {"size": 2.5, "long": 0.5, "code": "T", "Code": False, "folder_day": "own"},
+        "03": {"size": 3.5, "code": "U"},
+    }
+    for day, row in days.items():
+        (tmp_path / f"2024/10/{day}").mkdir(parents=True)
+        pq.write_table(pa.Table.from_pylist([row]), tmp_path / f"2024/10/{day}/a.parquet")
+    assert_rows(
+        crawl_zone(spark, str(tmp_path), database, "raw", "parquet"),
+        [
+            ("size", "bigint,double", "double", 3, False),
+            ("long", "bigint,double", "string", 2, True),
+            ("code", "bigint,string", "string", 3, False),
+            ("Code", "boolean", "boolean", 1, True),
+            ("old", "boolean", "boolean", 1, True),
+            ("folder_day", "string", "string", 1, True),
+        ],
+    )
+    table, names = spark.table(f"{database}.raw"), ["size", "long", "code", "Code", "folder_day"]
+    assert_rows(
+        table.select([field_value(table, name) for name in names]),
+        [
+            (1.0, str(2**53 + 1), "7", None, None),
+            (2.5, "0.5", "T", "false", "own"),
+            (3.5, None, "U", None, None),
+        ],
+    )
+    assert sum(file.endswith("/2024/10/03/a.parquet") for file in table.inputFiles()) == 1
