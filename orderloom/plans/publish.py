@@ -29,21 +29,25 @@ def reprice(events: DataFrame) -> DataFrame:
 
 
 def publish_orders(
-    events: DataFrame, sink: Callable[[DataFrame], None], customers: CustomerTable
+    events: DataFrame, sink: Callable[[DataFrame, str], None], customers: CustomerTable
 ) -> PublishReport:
     """Publish each distinct row that names a customer, and overwrite that customer's profile.
 
-    ``sink`` receives the priced rows; see ``sources.streams.write_order_stream``.
+    ``sink`` receives the priced rows and a name for them; see ``write_order_stream``. The name
+    follows from their sequence numbers, so it is the same in a retry and later for later rows.
     """
-    has_customer = F.col("customer_id").isNotNull()
+    has_customer, number = F.col("customer_id").isNotNull(), F.col("sequence_number")
+    rows = events.select(number, has_customer.alias("accepted")).distinct()
+    counts = [F.count_if("accepted"), F.count_if(~F.col("accepted"))]
+    identity = F.format_string("%020d-%016x", F.max(number), F.bit_xor(F.xxhash64(number)))
+    published, refused, name = rows.agg(*counts, identity).first()
+
     accepted = events.filter(has_customer)
     run_together(
         events.sparkSession,
-        lambda: sink(reprice(accepted.distinct())),
+        lambda: published and sink(reprice(accepted), name),
         lambda: customers.merge(customer_profiles(accepted)),
     )
-    rows = events.select("sequence_number", has_customer.alias("accepted")).distinct()
-    counts = rows.agg(F.count_if("accepted"), F.count_if(~F.col("accepted"))).first()
-    report = PublishReport(*counts)
+    report = PublishReport(published, refused)
     log.info("Published %d orders and refused %d", *report)
     return report

@@ -76,19 +76,23 @@ class SharedPath:
         if not self._fs.rename(self._path, destination):
             raise OSError(f"Could not move {self} to {target}")
 
-    def merge_into(self, target: "SharedPath") -> None:
-        """Move this folder's contents into ``target``, whole subfolders where it lacks them."""
+    def merge_into(self, target: "SharedPath", prefix: str = "") -> None:
+        """Move this folder's contents into ``target``, whole subfolders where it lacks them.
+
+        ``prefix`` is put before the names of this folder's own entries.
+        """
         with ThreadPoolExecutor(_PARALLEL_MOVES) as pool:
-            moves = [pool.submit(source.move_to, place) for source, place in self._moves(target)]
+            moves = [pool.submit(source.move_to, to) for source, to in self._moves(target, prefix)]
         for move in moves:
             move.result()
 
-    def _moves(self, target: "SharedPath") -> Iterator[tuple["SharedPath", "SharedPath"]]:
+    def _moves(self, target: "SharedPath", prefix: str = "") -> Iterator[tuple["SharedPath", ...]]:
         for name in self.entries():
-            if (target / name).exists():
-                yield from (self / name)._moves(target / name)
+            place = target / f"{prefix}{name}"
+            if place.exists():
+                yield from (self / name)._moves(place)
             else:
-                yield self / name, target / name
+                yield self / name, place
 
     def read_text(self) -> str:
         stream = self._fs.open(self._path)
@@ -117,8 +121,10 @@ class SharedPath:
         return text
 
 
-def append_once(spark: SparkSession, writer: DataFrameWriter, folder: str, name: str) -> None:
-    """Add the writer's files to a plain folder exactly once for each ``name``.
+def append_once(
+    spark: SparkSession, writer: DataFrameWriter, folder: str, name: str, prefix: str = ""
+) -> None:
+    """Add the writer's files to a plain folder exactly once for each ``name``, after ``prefix``.
 
     The files are written out of sight, recorded under ``name`` and then moved into place. A repeat
     after a crash finishes that move, or starts over if nothing had been recorded. It never adds a
@@ -133,7 +139,7 @@ def append_once(spark: SparkSession, writer: DataFrameWriter, folder: str, name:
         return attempt
 
     recorded = (staging / f"{name}.done").remember(write_attempt)
-    (staging / recorded).merge_into(root)
+    (staging / recorded).merge_into(root, prefix)
 
 
 def append_parquet(rows: DataFrame, folder: str, name: str) -> None:

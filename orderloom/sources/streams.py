@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from orderloom.functions.json_text import encode_payload
+from orderloom.operators.latest import latest_per_key
 from orderloom.schemas import DELIVERY, MESSAGE, ORDER_FIELDS
 from orderloom.session import use_utc
+from orderloom.sources.files import append_once
 
 # A backlog of files is worked off in micro-batches of about this much per core.
 _BYTES_PER_CORE = 256 * 1024**2
@@ -63,9 +65,14 @@ def as_messages(events: DataFrame) -> DataFrame:
 
 
 def to_topic(events: DataFrame) -> DataFrame:
-    """Feed rows as Kafka rows. A topic keeps a key's order only if one producer sends the key."""
-    in_order = events.repartition("customer_id").sortWithinPartitions("sequence_number")
-    return as_messages(in_order).select("partition_key", "payload").toDF("key", "value")
+    """Distinct feed rows as Kafka rows.
+
+    A topic keeps a key's order only if one producer sends the key, so only the serialising and the
+    dropping of replays are shared among the tasks.
+    """
+    messages = as_messages(events).dropDuplicates(["sequence_number"])
+    in_order = messages.repartition("partition_key").sortWithinPartitions("sequence_number")
+    return in_order.select("partition_key", "payload").toDF("key", "value")
 
 
 def as_deliveries(messages: DataFrame) -> DataFrame:
@@ -83,16 +90,19 @@ def as_deliveries(messages: DataFrame) -> DataFrame:
 
 
 def write_order_stream(
-    events: DataFrame, sink: str, sink_format: str = "parquet", **options
+    events: DataFrame, name: str, sink: str, sink_format: str = "parquet", **options
 ) -> None:
-    """Publish feed rows to a Kafka topic or a folder, keyed by customer and in sequence order.
+    """Publish distinct feed rows to a Kafka topic or a folder, by customer and in sequence order.
 
-    Files hold consecutive ranges of (customer, sequence number), so a very busy customer fills
-    several files, which read in order by name.
+    A folder takes the rows once for each ``name``, with which their files' names begin. Files hold
+    consecutive ranges of (customer, sequence number), so a very busy customer fills several. If
+    later publishes have later names, a customer's messages read in order by file name.
     """
     if sink_format == "kafka":
         to_topic(events).write.save(format="kafka", topic=sink, **options)
         return
     order = ["customer_id", "sequence_number"]
-    messages = as_messages(events.repartitionByRange(*order).sortWithinPartitions(order))
-    messages.write.save(sink, sink_format, mode="append", **options)
+    # Replays are neighbours in the ranges, so dropping them takes no shuffle of its own.
+    distinct = latest_per_key(events.repartitionByRange(*order), order, ["arrived_at"])
+    writer = as_messages(distinct.sortWithinPartitions(order)).write.format(sink_format)
+    append_once(events.sparkSession, writer.options(**options), sink, name, prefix=f"{name}-")

@@ -127,3 +127,12 @@ def test_made_up_orders_depend_on_the_seed_and_not_on_how_they_are_split(spark):
     whole = synthesize_orders(spark, 50, 1, NOON).collect()
     assert synthesize_orders(spark, 20, 1, NOON, first_sequence=30).collect() == whole[30:]
     assert not set(synthesize_orders(spark, 50, 2, NOON).collect()) & set(whole)
+
+
+def test_a_retried_publish_adds_nothing_and_later_ones_read_in_order(spark, tmp_path):
+    customers = CustomerTable(spark, str(tmp_path / "customers"))
+    sink = partial(write_order_stream, sink=str(tmp_path / "messages"))
+    for number in (8, 9, 9, 10):
+        publish_orders(frame(spark, "order_events", [event(number)]), sink, customers)
+    files = [pq.read_table(file) for file in sorted(tmp_path.glob("messages/*.parquet"))]
+    assert [n for file in files for n in file["sequence_number"].to_pylist()] == [8, 9, 10]
