@@ -1,5 +1,6 @@
 """Validation and deduplication of order rows, and the account of what they remove."""
 
+from collections.abc import Sequence
 from functools import cache, reduce
 from operator import and_
 
@@ -118,36 +119,48 @@ def rejected_orders(events: DataFrame) -> DataFrame:
     return joined.select(*rejected.columns, "has_valid_copy").fillna({"has_valid_copy": False})
 
 
+def settle_records(records: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """Reduce ``parse_records`` in one shuffle to the copy to keep of each order, valid or not.
+
+    Corrupt records stay, equal ones as one row. A row has ``columns``, by default all, its number
+    of ``copies``, and the ``stage`` at which it ends, which is null if it is corrupt.
+    """
+    dated, is_corrupt = with_order_timestamp(records), F.col("reason").isNotNull()
+    columns = columns or dated.columns
+    described = records.columns[: records.columns.index("record_text") + 1]
+    damage = F.when(is_corrupt, F.struct([name for name in described if name in columns]))
+    kept = F.struct(*columns, F.when(~is_corrupt, _stage()).alias("stage"))
+    return (
+        dated.select(F.when(~is_corrupt, F.col("order_id")), damage, kept, _preference(records))
+        .toDF("order", "damage", "kept", "preference")
+        .groupBy("order", "damage")
+        .agg(F.count("*").alias("copies"), F.max_by("kept", "preference").alias("kept"))
+        .select("kept.*", "copies")
+    )
+
+
 def quality_counts(records: DataFrame) -> DataFrame:
-    """One row that accounts for every row of ``parse_records``; no row if there are none.
+    """``count_outcomes`` for rows of ``parse_records``, shuffling only the columns that it needs."""
+    needed = ["reason", "customer_id", "product_name", "total_amount"]
+    return count_outcomes(settle_records(records, needed))
+
+
+def count_outcomes(settled: DataFrame) -> DataFrame:
+    """One row that accounts for every record behind ``settle_records``; no row if there are none.
 
     Each record is corrupt, a duplicate, filtered, without a readable date or processed, so these
     five counts add up to ``raw_records``. Customers, products and revenue are those processed.
     """
-    outcome = F.struct(_stage().alias("stage"), "customer_id", "product_name", "total_amount")
-    is_corrupt = F.col("reason").isNotNull()
-    per_order = (
-        with_order_timestamp(records)
-        .select(
-            is_corrupt.alias("is_corrupt"),
-            F.when(~is_corrupt, F.col("order_id")).alias("order_id"),
-            F.when(~is_corrupt, outcome).alias("outcome"),
-            _preference(records).alias("preference"),
-        )
-        .groupBy("order_id", "is_corrupt")
-        .agg(F.count("*").alias("copies"), F.max_by("outcome", "preference").alias("kept"))
-        .select("is_corrupt", "copies", "kept.*")
-    )
     copies, stage = F.col("copies"), F.col("stage")
 
     def if_processed(value: Column) -> Column:
         return F.when(stage == "processed", value)
 
-    return per_order.agg(
+    return settled.agg(
         F.sum(copies).alias("raw_records"),
         F.count_if(stage == "processed").alias("processed_records"),
-        F.sum(F.when(F.col("is_corrupt"), copies).otherwise(0)).alias("corrupt_records"),
-        F.sum(F.when(F.col("is_corrupt"), 0).otherwise(copies - 1)).alias("duplicate_records"),
+        F.sum(F.when(stage.isNull(), copies).otherwise(0)).alias("corrupt_records"),
+        F.sum(F.when(stage.isNull(), 0).otherwise(copies - 1)).alias("duplicate_records"),
         F.count_if(stage == "filtered").alias("filtered_records"),
         F.count_if(stage == "bad_timestamp").alias("bad_timestamp_records"),
         F.count_distinct(if_processed(F.col("customer_id"))).alias("unique_customers"),

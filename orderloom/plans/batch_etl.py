@@ -1,6 +1,7 @@
 """The batch run: raw JSON files in; processed orders, summaries and run metrics out."""
 
 import logging
+import re
 import uuid
 from datetime import datetime
 from functools import partial
@@ -9,10 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.functions.dates import instant_of
-from orderloom.operators.enrich import DAY_COLUMNS, process_orders, select_processed
+from orderloom.operators.enrich import DAY_COLUMNS, WHOLE_NUMBERS, process_orders, select_processed
 from orderloom.operators.joins import drop_keys, keep_keys
 from orderloom.operators.latest import numeric_order
-from orderloom.operators.quality import current_orders, quality_counts
+from orderloom.operators.quality import count_outcomes, current_orders, settle_records
 from orderloom.operators.raw_records import parse_records, split_corrupt
 from orderloom.operators.summaries import SUMMARIES
 from orderloom.schemas import DOUBLE, INPUT_TABLES, INSTANT, LONG, TEXT, struct_of
@@ -61,10 +62,32 @@ class BatchOutput:
 
     def write_summary(self, name: str, orders: DataFrame) -> None:
         """Replace a summary with one sorted Parquet file."""
-        summary = SUMMARIES[name]
+        self._replace_summary(name, SUMMARIES[name].compute(orders))
+
+    def update_summary(self, name: str, table: VersionedTable) -> None:
+        """Bring a summary up to the processed table's version, which becomes its mark.
+
+        Nothing is read if it is there already. A summary by day keeps the rows of the days that no
+        write has touched since. The others count customers across days, and are computed anew.
+        """
+        stored, summary, mark = self.summary(name), SUMMARIES[name], table.writes[-1].name
+        if stored.mark == mark:
+            return
+        if summary.keys != DAY_COLUMNS or stored.mark is None:
+            self._replace_summary(name, summary.compute(table.read()), mark)
+            return
+        earlier, later = set(), set()
+        for write in table.writes:
+            days = {tuple(map(int, re.findall(r"\d+", folder))) for folder in write.partitions}
+            (later if write.name > stored.mark else earlier).update(days)
+        untouched = ["-".join(map(str, day)) for day in earlier - later]
+        kept = stored.read().filter(F.concat_ws("-", *DAY_COLUMNS).isin(untouched))
+        self._replace_summary(name, kept.union(summary.compute(table.read(later))), mark)
+
+    def _replace_summary(self, name: str, rows: DataFrame, mark: str | None = None) -> None:
         # ``coalesce`` would also pull the aggregation into the one task that writes.
-        rows = summary.compute(orders).repartition(1).sortWithinPartitions(summary.sort_order())
-        self.summary(name).replace(rows)
+        in_order = rows.repartition(1).sortWithinPartitions(SUMMARIES[name].sort_order())
+        self.summary(name).replace(in_order, mark)
 
     def read_summary(self, name: str) -> DataFrame:
         """The rows of a summary; none before the first run that found records."""
@@ -137,7 +160,7 @@ class BatchJob:
         """Bring the summaries and the catalog in line with the processed table."""
         orders = select_processed(table.read())
         run_together(
-            self.spark, *[partial(self.output.write_summary, name, orders) for name in SUMMARIES]
+            self.spark, *[partial(self.output.update_summary, name, table) for name in SUMMARIES]
         )
         catalog.create_database(self.spark, self.database, f"{self.output.folder}/database")
         catalog.publish_table(table, self.database, PROCESSED_TABLE, orders.columns)
@@ -150,28 +173,31 @@ class BatchJob:
 
     def _load(self, lines: DataFrame, run: str, merge: bool) -> None:
         now = self.clock()
-        with cached(parse_records(lines)) as records:
-            counts = materialize(quality_counts(records))
-            if counts.isEmpty():
-                log.info("%s found no records in %s", self.job_name, self.raw_folder)
-                return
-            sound, corrupt = split_corrupt(records)
-            # The sequence number is stored too, so that a refresh can tell which version is later.
-            orders = process_orders(current_orders(sound), self.job_name, now, "sequence_number")
-            table = self.output.processed()
-            store = partial(_merge, table) if merge and table.exists else table.replace
-            run_together(
-                self.spark,
-                partial(store, orders),
-                partial(lake.write_quarantine, corrupt, self.output.quarantine_folder, run),
-            )
+        settled = materialize(settle_records(parse_records(lines)))
+        if settled.isEmpty():
+            log.info("%s found no records in %s", self.job_name, self.raw_folder)
+            return
+        valid = settled.filter(F.col("stage") == "processed")
+        # The sequence number is stored too, so that a refresh can tell which version is later.
+        orders = process_orders(valid, self.job_name, now, "sequence_number", *WHOLE_NUMBERS)
+        each_copy = settled.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
+        _, corrupt = split_corrupt(each_copy)
+        table = self.output.processed()
+        store = partial(_merge, table) if merge and table.exists else table.replace
+        run_together(
+            self.spark,
+            partial(store, orders),
+            partial(lake.write_quarantine, corrupt, self.output.quarantine_folder, run),
+        )
         self.publish(table)
-        self.output.append_run_metrics(counts, run, self.job_name, now, self.clock())
+        self.output.append_run_metrics(
+            count_outcomes(settled), run, self.job_name, now, self.clock()
+        )
 
 
 def _no_orders(spark: SparkSession) -> DataFrame:
     events = no_rows(spark, INPUT_TABLES["order_events"])
-    return process_orders(current_orders(events), job_name="", now=utc_now())
+    return process_orders(current_orders(events), "", utc_now(), *WHOLE_NUMBERS)
 
 
 def _merge(table: VersionedTable, orders: DataFrame) -> None:

@@ -10,6 +10,7 @@ from orderloom.functions.json_text import encode_payload
 from orderloom.schemas import INT, LONG, TEXT, struct_of
 from orderloom.session import use_utc
 from orderloom.sources.files import SharedPath, append_once, read_folder
+from orderloom.sources.streams import read_file_stream
 
 DATE_FOLDERS = ["year", "month", "day"]
 
@@ -29,10 +30,12 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """As ``read_lines``, but each file is delivered once, however old its modification time."""
-    use_utc(spark)
-    reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d")
-    return _as_lines(reader.text(folder))
+    """As ``read_lines``, but each file is delivered once, however old its modification time.
+
+    A backlog comes in micro-batches of bounded size.
+    """
+    options = {"recursiveFileLookup": True, "maxFileAge": "36500d"}
+    return _as_lines(read_file_stream(spark, folder, _LINE, "text", **options))
 
 
 def folder_day(file_path: Column) -> Column:
