@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderloom.operators.joins import fits_broadcast, lookup_join
-from orderloom.session import materialize
+from orderloom.session import materialize, task_count
 
 TILE_PRODUCTS = 1024
 SHARD_CUSTOMERS = 16_384
@@ -44,7 +44,8 @@ def product_affinity(
         .withColumn("slot", F.row_number().over(Window.partitionBy("tile").orderBy("product_name")))
     )
     placed = lookup_join(purchases, catalogue, ["product_name"], "inner", F.col("customer_id"))
-    pairs = _shared_buyers(placed, math.ceil(customers / shard_customers) or 1)
+    shards = max(math.ceil(customers / shard_customers), task_count(orders.sparkSession))
+    pairs = _shared_buyers(placed, shards)
     pairs = pairs.filter(F.col("shared_buyers") >= min_buyers)
 
     names = catalogue.select("tile", "slot", F.struct("product_name", "buyers"))

@@ -43,8 +43,8 @@ def customer_clusters(orders: DataFrame, clusters: int = 5, seed: int = 7) -> Da
     point = [_standardised(trait, *moment) for trait, moment in zip(traits, moments, strict=True)]
     points = customers.withColumn("features", array_to_vector(F.array(*point)))
     # The seeded start samples each partition, so their layout must follow from the data alone.
-    # This gives 2 partitions to ten thousand customers, and 2,000 to ten billion.
-    tasks = math.ceil(math.sqrt(count) / 50)
+    # This gives 2 partitions to ten thousand customers, and one to every 25,000 of many.
+    tasks = math.ceil(max(math.sqrt(count) / 50, count / 25_000))
     training = points.repartition(tasks, "customer_id").sortWithinPartitions("customer_id")
     k_means = KMeans(k=clusters, seed=seed, maxIter=60, tol=5e-3, predictionCol="cluster_id")
     return k_means.fit(training.select("features")).transform(points).drop("features")

@@ -8,61 +8,67 @@ standard errors, so findings of different kinds can be ranked together.
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from orderloom.functions.dates import month_start, week_start
 from orderloom.session import materialize
 
-DIMENSIONS = (
-    "category",
-    "product_name",
-    "customer_segment",
-    "customer_location",
-    "device_type",
-    "payment_method",
-    "shipping_method",
-    "referral_source",
-    "promo_code_used",
-    "day_part",
-)
+# Every text and flag of an order is a dimension, except those that identify something.
+_IDENTIFIERS = ("order_id", "customer_id", "order_date", "sequence_number")
+_NUMERIC_DIMENSIONS = ("discount_percentage", "quantity", "estimated_delivery_days")
 
 _SHOP = "shop"
 _SLICE = ["dimension", "dimension_value"]
 _PERIOD = ["grain", "period_start"]
+# What is added up over the orders of a cell: ones, amounts, their squares, and those of their logs.
+_SUMS = ["orders", "revenue", "squares", "logs", "log_squares"]
 
 # Scales a median absolute deviation to the standard deviation of normal data.
 _MAD_TO_DEVIATION = 1.4826
 _LEAST_WEEKS = 4
+# A longer run of days without orders is taken to lie between the shop and a misdated order.
+_LONGEST_OUTAGE = 28
 
 
 def auto_insights(
     orders: DataFrame,
-    dimensions: Sequence[str] = DIMENSIONS,
+    dimensions: Sequence[str] | None = None,
     min_score: float = 4.0,
     min_change: float = 0.1,
 ) -> DataFrame:
-    """Unusual days, shifts in share, trends and clear leaders among enriched orders, in words.
+    """Unusual days, shifts in share and order value, trends and leaders among enriched orders.
 
-    Thousands of comparisons are made, so ``min_score`` is strict. With enough orders any gap is
-    significant, so a finding must also be off by ``min_change`` of what was expected.
+    All categorical fields are searched unless ``dimensions`` names some. Thousands of comparisons
+    are made, so ``min_score`` is strict. With enough orders any gap is significant, so a finding
+    must also be off by ``min_change`` of what was expected.
     """
+    dimensions = dimensions or [
+        name
+        for name, kind in orders.dtypes
+        if name in _NUMERIC_DIMENSIONS or kind in ("string", "boolean") and name not in _IDENTIFIERS
+    ]
+    amount = F.col("total_amount")
     cells = materialize(
         orders.select(
             F.to_date("order_timestamp").alias("day"),
-            "total_amount",
+            amount,
+            F.log(amount).alias("log"),
             F.lit("all").alias(_SHOP),
             *[F.col(name).cast("string") for name in dimensions],
         )
-        .unpivot(["day", "total_amount"], [_SHOP, *dimensions], *_SLICE)
+        .unpivot(["day", "total_amount", "log"], [_SHOP, *dimensions], *_SLICE)
         .dropna(subset="dimension_value")
         .groupBy("day", *_SLICE)
-        .agg(F.count("*").alias("orders"), F.sum("total_amount").alias("revenue"))
+        .agg(F.count("*"), F.sum(amount), F.sum(amount**2), F.sum("log"), F.sum(F.col("log") ** 2))
+        .toDF("day", *_SLICE, *_SUMS)
     )
-    searches = (_unusual_days, _share_shifts, _trends, _leaders)
-    findings = reduce(DataFrame.union, [search(cells) for search in searches])
+    days, periods = materialize(_shop_days(cells)), materialize(_periods(cells))
+    searches = [_unusual_days(days), _unusual_revenue(days), _leaders(cells)]
+    searches += [_share_shifts(periods), _value_shifts(periods), _trends(periods)]
     gap = F.abs(F.col("observed") - F.col("expected"))
-    return findings.filter((F.col("score") >= min_score) & (gap >= min_change * F.col("expected")))
+    clear = reduce(DataFrame.union, searches).filter(F.col("score").between(min_score, 1e308))
+    return clear.filter(gap >= min_change * F.col("expected"))
 
 
 def _finding(
@@ -82,56 +88,110 @@ def _finding(
 
 def _subject() -> Column:
     dimension = F.replace(F.col("dimension"), F.lit("_"), F.lit(" "))
-    return F.format_string("%s (%s)", "dimension_value", dimension)
+    named = F.format_string("%s (%s)", "dimension_value", dimension)
+    return F.when(F.col("dimension") == _SHOP, "The shop").otherwise(named)
 
 
 def _totals() -> list[Column]:
-    return [F.sum("orders").alias("orders"), F.sum("revenue").alias("revenue")]
+    return [F.sum(name).alias(name) for name in _SUMS]
 
 
-def _unusual_days(cells: DataFrame) -> DataFrame:
-    """Days on which the shop took far more or fewer orders than it usually does on that weekday."""
-    orders, usual = F.col("orders"), F.col("usual")
-    weekday = Window.partitionBy(F.weekday("day"))
-    days = (
-        cells.filter(F.col("dimension") == _SHOP)
-        .withColumns({"usual": F.median(orders).over(weekday), "peers": F.count("*").over(weekday)})
-        .withColumn("scatter", F.median(F.abs(orders - usual)).over(weekday) * _MAD_TO_DEVIATION)
-        .withColumns({"grain": F.lit("day"), "period_start": F.col("day")})
+def _shop_days(cells: DataFrame) -> DataFrame:
+    """The shop's days, with empty ones for its outages, on weekdays that have enough of them."""
+    day = F.col("day")
+    trading = cells.filter(F.col("dimension") == _SHOP)
+    pause = F.datediff(F.lead(day).over(Window.partitionBy(*_SLICE).orderBy(day)), day) - 1
+    until = F.date_add(day, F.when(pause <= _LONGEST_OUTAGE, pause).otherwise(0))
+    return (
+        trading.withColumn("until", until)
+        .select(*_SLICE, F.explode(F.sequence(day, "until")).alias("day"))
+        .join(trading, [*_SLICE, "day"], "left")
+        .fillna(0)
+        .withColumn("peers", F.count_if(F.col("orders") > 0).over(_same_weekday()))
         .filter(F.col("peers") >= _LEAST_WEEKS)
+        .withColumns({"grain": F.lit("day"), "period_start": day})
     )
+
+
+def _same_weekday() -> WindowSpec:
+    return Window.partitionBy(F.weekday("day"))
+
+
+def _against_weekday(days: DataFrame, measure: str, variance: str) -> DataFrame:
+    """Add what is ``usual`` on each day's weekday, and the ``distance`` from it in deviations.
+
+    ``variance`` is how much the measure would vary if orders came by chance alone.
+    """
+    gap = F.col(measure) - F.col("usual")
+    scatter = F.median(F.abs(gap)).over(_same_weekday()) * _MAD_TO_DEVIATION
+    deviation = F.greatest(scatter, F.sqrt(F.median(variance).over(_same_weekday())))
+    compared = days.withColumn("usual", F.median(measure).over(_same_weekday()))
+    return compared.withColumn("distance", F.try_divide(gap, deviation))
+
+
+def _day_finding(days: DataFrame, kind: str, measure: str) -> DataFrame:
+    observed, usual = F.col(measure).cast("double"), F.col("usual")
     headline = F.format_string(
-        "Orders %s to %d on %s, against a usual %.0f for a %s.",
-        F.when(orders > usual, "jumped").otherwise("fell"),
-        orders,
+        f"{measure.capitalize()} %s to %.0f on %s, against a usual %.0f for a %s.",
+        F.when(observed > usual, "jumped").otherwise("fell"),
+        observed,
         F.col("day").cast("string"),
         usual,
         F.date_format("day", "EEEE"),
     )
-    score = (orders - usual) / F.greatest("scatter", F.sqrt(usual))
-    return _finding(days, "unusual_day", orders, usual, score, headline)
+    return _finding(days, kind, observed, usual, F.col("distance"), headline)
 
 
-def _share_shifts(cells: DataFrame) -> DataFrame:
-    """Periods in which a value's share of the orders differs from its share in all the others."""
+def _unusual_days(days: DataFrame) -> DataFrame:
+    """Days on which the shop took far more or fewer orders than it usually does on that weekday."""
+    return _day_finding(_against_weekday(days, "orders", "orders"), "unusual_day", "orders")
+
+
+def _unusual_revenue(days: DataFrame) -> DataFrame:
+    """Days whose revenue is far from the usual of their weekday, whatever their order count."""
+    return _day_finding(_against_weekday(days, "revenue", "squares"), "unusual_revenue", "revenue")
+
+
+def _periods(cells: DataFrame) -> DataFrame:
+    """Each value's sums in every day, week and month in which the ``shop`` sold, and ``overall``.
+
+    A value has a row of zeros for a period in which it should have had an order but had none.
+    """
     day = F.col("day")
     starts = {"day": day, "week": week_start(day), "month": month_start(day)}
-    in_all_periods = F.sum("orders").over(Window.partitionBy(*_SLICE, "grain"))
-    periods = (
+    sold = materialize(
         cells.withColumns(starts)
-        .unpivot([*_SLICE, "orders", "revenue"], list(starts), *_PERIOD)
+        .unpivot([*_SLICE, *_SUMS], list(starts), *_PERIOD)
         .groupBy(*_SLICE, *_PERIOD)
-        .agg(*_totals())
-        .withColumn("other_orders", in_all_periods - F.col("orders"))
+        .agg(*_totals(), F.count("*").alias("days"))
+    )
+    all_orders = F.sum("orders").over(Window.partitionBy("grain")).alias("all_orders")
+    shop = sold.filter(F.col("dimension") == _SHOP).select(
+        *_PERIOD, F.struct(*_SUMS, "days").alias(_SHOP), all_orders
     )
-    is_shop = F.col("dimension") == _SHOP
-    shop = periods.filter(is_shop & (F.col("other_orders") > 0)).select(
-        *_PERIOD, F.col("orders").alias("all"), F.col("other_orders").alias("other_all")
+    overall = sold.groupBy(*_SLICE, "grain").agg(F.struct(*_totals()).alias("overall"))
+    due = F.col("overall.orders") / F.col("all_orders") * F.col("shop.orders")
+    return (
+        overall.join(F.broadcast(shop), "grain")
+        .join(sold.drop("days"), [*_SLICE, *_PERIOD], "left")
+        .fillna(0, _SUMS)
+        .filter((F.col("orders") > 0) | (due >= 1))
     )
-    share, usual = F.col("orders") / F.col("all"), F.col("other_orders") / F.col("other_all")
-    # The arcsine transform gives small and large shares the same sampling error.
-    effect = 2 * (F.asin(F.sqrt(share)) - F.asin(F.sqrt(usual)))
-    score = effect / F.sqrt(1 / F.col("all") + 1 / F.col("other_all"))
+
+
+def _share_shifts(periods: DataFrame) -> DataFrame:
+    """Periods in which a value's share of the orders differs from its share in all the others."""
+    own, everyone, total = F.col("orders"), F.col("shop.orders"), F.col("all_orders")
+    own_else, everyone_else = F.col("overall.orders") - own, total - everyone
+    share, usual = own / everyone, F.try_divide(own_else, everyone_else)
+    # The root of the likelihood ratio statistic is near normal even where a count is zero.
+    mean = F.col("overall.orders") / total
+    table = [
+        cell
+        for part, whole in ((own, everyone), (own_else, everyone_else))
+        for cell in ((part, whole * mean), (whole - part, whole * (1 - mean)))
+    ]
+    statistic = sum(F.when(n > 0, 2 * n * F.log(n / due)).otherwise(0.0) for n, due in table)
     headline = F.format_string(
         "%s took %.1f%% of the orders in the %s of %s, against %.1f%% otherwise.",
         _subject(),
@@ -140,28 +200,43 @@ def _share_shifts(cells: DataFrame) -> DataFrame:
         F.col("period_start").cast("string"),
         usual * 100,
     )
-    compared = periods.filter(~is_shop).join(F.broadcast(shop), _PERIOD)
-    return _finding(compared, "share_shift", share, usual, score, headline)
+    compared = periods.filter((F.col("dimension") != _SHOP) & (everyone_else > 0))
+    return _finding(compared, "share_shift", share, usual, F.sqrt(F.abs(statistic)), headline)
 
 
-def _trends(cells: DataFrame) -> DataFrame:
-    """Values whose weekly orders rise or fall along a line, over the shop's complete weeks."""
-    weekly = cells.groupBy(*_SLICE, week_start(F.col("day")).alias("week")).agg(
-        *_totals(), F.count("*").alias("days")
+def _value_shifts(periods: DataFrame) -> DataFrame:
+    """Periods in which a value's typical order, the geometric mean, is dearer or cheaper."""
+    count, overall = F.col("orders"), F.col("overall")
+    others = overall.orders - count
+    typical, usual = F.try_divide("logs", count), F.try_divide(overall.logs - F.col("logs"), others)
+    variance = overall.log_squares / overall.orders - (overall.logs / overall.orders) ** 2
+    error = F.sqrt(F.greatest(variance, F.lit(1e-6)) * (count**-1 + others**-1))
+    headline = F.format_string(
+        "%s had a typical order of %.2f in the %s of %s, against %.2f otherwise.",
+        _subject(),
+        F.exp(typical),
+        "grain",
+        F.col("period_start").cast("string"),
+        F.exp(usual),
     )
-    complete = weekly.filter((F.col("dimension") == _SHOP) & (F.col("days") == 7)).select("week")
-    orders, time = F.col("orders"), F.unix_date("week")
+    compared, score = periods.filter((count > 1) & (others > 1)), (typical - usual) / error
+    return _finding(compared, "value_shift", F.exp(typical), F.exp(usual), score, headline)
+
+
+def _trends(periods: DataFrame) -> DataFrame:
+    """Values whose weekly orders rise or fall along a line, over the shop's complete weeks."""
+    orders, time = F.col("orders"), F.unix_date("period_start")
 
     def fitted(at: Column) -> Column:
         line = F.regr_intercept(orders, time) + F.regr_slope(orders, time) * at
         return F.greatest(line, F.lit(0))
 
     lines = (
-        weekly.join(F.broadcast(complete), "week")
+        periods.filter((F.col("grain") == "week") & (F.col("shop.days") == 7))
         .groupBy(_SLICE)
         .agg(
             F.lit("week").alias("grain"),
-            F.min("week").alias("period_start"),
+            F.min("period_start").alias("period_start"),
             F.count("*").alias("weeks"),
             F.sum("revenue").alias("revenue"),
             fitted(F.min(time)).alias("from"),
@@ -177,7 +252,7 @@ def _trends(cells: DataFrame) -> DataFrame:
     variance = F.greatest(F.try_divide(F.col("variation") - explained, F.col("weeks") - 2), "mean")
     headline = F.format_string(
         "%s %s from about %.0f to %.0f orders a week over %d weeks.",
-        F.when(F.col("dimension") == _SHOP, "The shop").otherwise(_subject()),
+        _subject(),
         F.when(F.col("to") > F.col("from"), "grew").otherwise("shrank"),
         "from",
         "to",

@@ -1,24 +1,16 @@
 """Ranking products by where customers' successive purchases lead.
 
-The rank is a weighted PageRank, found by block Jacobi iteration. Products are cut into tiles. In
-each pass, a join carries the scores along the links between tiles, and one task per tile solves
-the links within it exactly. That takes fewer passes over the links than power iteration, and a
-task's memory is fixed by the tile size.
+The rank is a weighted PageRank, found by power iteration. The links are partitioned by their source
+once. Each step joins the scores to them and adds up what reaches each target.
 """
 
 import math
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.operators.joins import broadcast_if_small
 from orderloom.operators.ordered import last_before, scan_by_key
-from orderloom.session import materialize
-
-TILE_PRODUCTS = 2048
+from orderloom.session import cached, materialize, task_count
 
 
 def purchase_links(orders: DataFrame) -> DataFrame:
@@ -43,33 +35,40 @@ def product_journey_rank(
     orders: DataFrame,
     damping: float = 0.85,
     tolerance: float = 1e-10,
-    tile_products: int = TILE_PRODUCTS,
+    steps_per_pass: int = 6,
 ) -> DataFrame:
     """Each product's link weights and its PageRank over the ``purchase_links``.
 
-    The passes stop once the scores together move by less than ``tolerance``.
+    The scores are stored and scaled to 1 after each pass, until together they move by less than
+    ``tolerance``. Not to get there in twice the steps that ``damping`` calls for is an error.
     """
     steps = materialize(purchase_links(orders))
-    ranks = materialize(_link_weights(steps))
-    score, is_dead_end = F.col("score"), F.col("out_weight") == 0
-    count, stranded = ranks.agg(F.count("*"), F.avg(is_dead_end.cast("int"))).first()
-    ranks = ranks.withColumn("score", F.lit(1 / max(count, 1)))
-
-    tiles = math.ceil(count / tile_products)
-    moved = math.inf if tiles else 0.0
-    while moved >= tolerance:
-        # The score of a product that leads nowhere is shared by all, like any other jump.
-        jump = (1 - damping + damping * stranded) / count
-        solved = materialize(_solve_tiles(ranks, steps.dropna(), tiles, damping, jump))
-        total, stranded, moved = solved.agg(
-            F.sum(score),
-            F.sum(score * is_dead_end.cast("int")) / F.sum(score),
-            F.sum(F.abs(score - F.col("before"))),
-        ).first()
-        ranks = solved.withColumn("score", score / total).select(ranks.columns)
-        if tiles == 1:
-            break
-    return ranks
+    products = materialize(_link_weights(steps))
+    score, is_dead_end = F.col("score"), (F.col("out_weight") == 0).cast("int")
+    count, stranded = products.agg(F.count("*"), F.avg(is_dead_end)).first()
+    ranks = products.withColumn("score", F.lit(1 / max(count, 1)))
+    if not count:
+        return ranks
+
+    with cached(_chances(steps, products, damping)) as links:
+        for _ in range(2 * math.ceil(math.log(tolerance / 2, damping) / steps_per_pass)):
+            # The score of a product that leads nowhere is shared by all, like any other jump.
+            jump = (1 - damping + damping * stranded) / count
+            scores = ranks.select(F.col("product_name").alias("source"), score)
+            for _ in range(steps_per_pass):
+                arriving = links.join(scores, "source").groupBy(F.col("target").alias("source"))
+                scores = arriving.agg((jump + F.sum(score * F.col("chance"))).alias("score"))
+            before = ranks.withColumnRenamed("score", "before")
+            passed = materialize(before.join(scores.toDF("product_name", "score"), "product_name"))
+            total, stranded, moved = passed.agg(
+                F.sum(score),
+                F.sum(score * is_dead_end) / F.sum(score),
+                F.sum(F.abs(score - F.col("before"))),
+            ).first()
+            ranks = passed.withColumn("score", score / total).drop("before")
+            if moved < tolerance:
+                return ranks
+    raise RuntimeError(f"The journey ranks still move by {moved:.1e} in a pass.")
 
 
 def _link_weights(steps: DataFrame) -> DataFrame:
@@ -84,38 +83,10 @@ def _link_weights(steps: DataFrame) -> DataFrame:
     )
 
 
-def _solve_tiles(
-    ranks: DataFrame, links: DataFrame, tiles: int, damping: float, jump: float
-) -> DataFrame:
-    """One pass: each product's new ``score``, with the old one as ``before``."""
-
-    def tile_of(product: str) -> Column:
-        return F.pmod(F.hash(product), F.lit(tiles)).alias("tile")
-
-    def solve(products: pa.Table, within: pa.Table) -> pa.Table:
-        names = products["product_name"].combine_chunks()
-        system = np.eye(len(names))
-        rows, columns = (pc.index_in(within[end], names).to_numpy() for end in ("target", "source"))
-        system[rows, columns] = -within["chance"].to_numpy()
-        scores = np.linalg.solve(system, products["inflow"].to_numpy() + jump)
-        return products.append_column("score", [scores])
-
-    sources = ranks.select("product_name", "out_weight", "score").toDF("source", "out", "score")
-    moves = links.join(broadcast_if_small(sources), "source").select(
-        "source", "target", "score", (damping * F.col("weight") / F.col("out")).alias("chance")
-    )
-    stays = tile_of("source") == tile_of("target")
-    inflows = (
-        moves.filter(~stays)
-        .groupBy(F.col("target").alias("product_name"))
-        .agg(F.sum(F.col("score") * F.col("chance")).alias("inflow"))
-    )
-    products = (
-        ranks.withColumnRenamed("score", "before")
-        .join(inflows, "product_name", "left")
-        .fillna({"inflow": 0.0})
-        .select("*", tile_of("product_name"))
-    )
-    within = moves.filter(stays).select("source", "target", "chance", tile_of("target"))
-    schema = products.withColumn("score", F.col("inflow")).schema
-    return products.groupBy("tile").cogroup(within.groupBy("tile")).applyInArrow(solve, schema)
+def _chances(steps: DataFrame, products: DataFrame, damping: float) -> DataFrame:
+    """Each link's chance of being followed. A link to itself, never taken, keeps every product in."""
+    sources = products.withColumnRenamed("product_name", "source")
+    chance = (damping * F.col("weight") / F.col("out_weight")).alias("chance")
+    links = steps.join(sources, "source").select("source", "target", chance)
+    idle = sources.select("source", "source", F.lit(0.0))
+    return links.union(idle).repartition(task_count(steps.sparkSession), "source")

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderloom.functions.dates import instant_of
-from orderloom.operators.joins import broadcast_if_small
+from orderloom.operators.joins import lookup_join
 from orderloom.session import materialize
 
 # The shop's taste weighs as much as this many of the customer's own orders.
@@ -46,8 +46,9 @@ def recommend_products(orders: DataFrame, as_of: date, slots: int = 5) -> DataFr
 
 def best_products(history: DataFrame, slots: int) -> DataFrame:
     """The top ``slots`` per customer, from the ``orders`` per customer, product and category."""
-    charts = broadcast_if_small(materialize(_popularity_charts(history)))
-    bought = history.join(charts.select("product_name", "chart", "place"), "product_name")
+    charts, buyer = materialize(_popularity_charts(history)), F.col("customer_id")
+    places = charts.select("product_name", "chart", "place")
+    bought = lookup_join(history, places, ["product_name"], "inner", buyer)
     # Of a chart's first ``slots + bought`` places, at least ``slots`` are still unbought.
     leading = F.sequence(F.lit(1), F.size("places") + slots)
     unbought = F.slice(F.array_except(leading, "places"), 1, slots)
@@ -57,7 +58,7 @@ def best_products(history: DataFrame, slots: int) -> DataFrame:
         .agg(F.sum("orders").alias("orders"), F.collect_set("place").alias("places"))
         .withColumn("all_orders", F.max("orders").over(customer))
         .select("customer_id", "chart", "orders", "all_orders", F.explode(unbought).alias("place"))
-        .join(charts, ["chart", "place"])
+        .transform(lookup_join, charts, ["chart", "place"], "inner", buyer)
     )
     own_orders = F.when(F.col("chart") != _WHOLE_SHOP, F.col("orders")).otherwise(0)
     expected = own_orders * F.col("category_share") + PRIOR_ORDERS * F.col("shop_share")

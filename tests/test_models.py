@@ -55,12 +55,12 @@ def test_journey_rank_with_dead_ends_and_unlinked_products(spark, journeys_made)
     purchases = [(journey, product) for journey in journeys_made for product in journey]
     events = [event(n, customer_id=c, product_name=p) for n, (c, p) in enumerate(purchases)]
     orders = current_orders(frame(spark, "order_events", events))
-    ranks = journeys.product_journey_rank(orders, tile_products=2)
+    ranks = journeys.product_journey_rank(orders)
     assert_page_rank(ranks, plain.latest_valid(events))
 
 
-def test_journey_rank_does_not_depend_on_the_tile_size(spark, awkward_dir):
-    ranks = journeys.product_journey_rank(read_orders(spark, awkward_dir), tile_products=5)
+def test_journey_rank_does_not_depend_on_the_length_of_a_pass(spark, awkward_dir):
+    ranks = journeys.product_journey_rank(read_orders(spark, awkward_dir), steps_per_pass=9)
     assert_page_rank(ranks, named_orders(awkward_dir))
 
 
@@ -228,7 +228,25 @@ def test_insights_find_what_was_planted_and_nothing_in_what_is_flat(spark):
     assert leaders == {10: "Toys", 12: "Garden"}
 
 
+def test_insights_name_an_outage_a_vanished_category_dear_orders_and_new_members(spark):
+    day, number = (F.col("id") / 240).cast("int"), F.col("id") % 240
+    orders = spark.range(70 * 240).filter((day != 10) & ~(day.between(21, 27) & (number % 3 == 0)))
+    orders = orders.select(
+        F.date_add(F.lit(date(2024, 9, 30)), day).cast("timestamp").alias("order_timestamp"),
+        F.when(number % 3 == 0, "Toys").otherwise("Bath").alias("category"),
+        ((number < 60) | day.between(56, 62)).alias("is_prime_member"),
+        ((10.0 + number % 5) * F.when(day == 40, 10).otherwise(1)).alias("total_amount"),
+    )
+    headlines = "\n".join(row.headline for row in insights.auto_insights(orders).collect())
+    assert "Orders fell to 0 on 2024-10-10" in headlines
+    assert "Toys (category) took 0.0% of the orders in the week of 2024-10-21" in headlines
+    assert "Revenue jumped to 28800 on 2024-11-09" in headlines
+    assert "The shop had a typical order of 119.16 in the day of 2024-11-09" in headlines
+    assert "true (is prime member) took 100.0% of the orders in the week of 2024-11-25" in headlines
+
+
 def test_every_insight_is_worded_and_significant(spark, data_dir):
     rows = sales.dashboard_auto_insights(spark, data_dir).collect()
+    assert rows or not is_large(plain.feed_orders(data_dir))
     assert len({row[:5] for row in rows}) == len(rows)
     assert all(row.headline.endswith(".") and 4 <= row.score < np.inf for row in rows)
