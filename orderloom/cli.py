@@ -26,7 +26,7 @@ from orderloom.sources.synthetic import synthesize_orders
 from orderloom.sources.versioned import VersionedTable
 from orderloom.streaming.live_metrics import LiveAlarms, LiveRollup
 from orderloom.streaming.live_sales import CustomerTotals, HourlySales
-from orderloom.streaming.order_job import start_order_job
+from orderloom.streaming.order_job import read_orders, start_order_job
 from orderloom.streaming.subscription import from_latest, start_subscription
 
 # Each kind of live figures, with the input table whose rows it follows.
@@ -41,6 +41,13 @@ def _read(spark: SparkSession, table: str, path: str) -> DataFrame:
     return spark.read.schema(INPUT_TABLES[table]).parquet(path)
 
 
+def _deliver(result: DataFrame, folder: str | None) -> None:
+    if folder:
+        result.write.parquet(folder)
+    else:
+        result.show()
+
+
 def generate(spark: SparkSession, args: argparse.Namespace) -> None:
     """Append made-up orders to a feed folder."""
     orders = synthesize_orders(spark, args.count, args.seed, args.as_of or utc_now(), args.first)
@@ -56,6 +63,8 @@ def publish(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Process the order stream into the keyed table, the lake, dead letters and reports."""
+    if args.latest and (args.format != "parquet" or args.option):
+        raise SystemExit("--latest reads a Parquet folder, and takes neither --format nor --option.")
     if args.latest:
         deliveries = from_latest(spark, args.source, args.checkpoint)
     else:
@@ -65,6 +74,13 @@ def stream(spark: SparkSession, args: argparse.Namespace) -> None:
     start(deliveries, args.output, args.checkpoint, args.interval).awaitTermination()
 
 
+def read(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Read orders, by id or by customer, from the keyed table of the stream job."""
+    keys = [("order", key) for key in args.order] + [("customer_orders", c) for c in args.customer]
+    requests = spark.createDataFrame(keys, "request_kind string, lookup_key string")
+    _deliver(read_orders(args.stream_output, requests), args.output)
+
+
 def batch(spark: SparkSession, args: argparse.Namespace) -> None:
     """Turn raw JSON files into the processed table, its summaries and run metrics."""
     clock = (lambda: args.now) if args.now else utc_now
@@ -96,8 +112,8 @@ def alarms(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def crawl(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Discover the fields of a JSON zone and register it in the catalog."""
-    crawl_zone(spark, args.zone, args.database, args.table).orderBy("field_name").show(100)
+    """Discover the fields of a JSON or Parquet zone and register it in the catalog."""
+    crawl_zone(spark, args.zone, args.database, args.table, args.format).orderBy(1).show(100)
 
 
 def compact(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -108,6 +124,8 @@ def compact(spark: SparkSession, args: argparse.Namespace) -> None:
 def sql(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run SQL over the catalog and over stored tables, and save the result as CSV."""
     publish_views({name: VersionedTable(spark, path).read() for name, path in args.table})
+    for name, zone in args.zone:
+        crawl_zone(spark, zone, spark.catalog.currentDatabase(), name)
     if args.customers:
         publish_views({"customers": CustomerTable(spark, args.customers).profiles()})
     print(export_sql(spark, args.statement, args.results).folder)
@@ -115,11 +133,7 @@ def sql(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run one of the ready-made queries over a folder of input tables."""
-    result = all_queries()[args.name](spark, args.tables)
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        result.show()
+    _deliver(all_queries()[args.name](spark, args.tables), args.output)
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -153,6 +167,11 @@ def build_parser() -> argparse.ArgumentParser:
     connector(add, "kafka, messages (as written by publish) or the file format of deliveries")
     add("--latest", action="store_true", help="skip the deliveries already in a Parquet folder")
 
+    add = command(read, "stream_output")
+    add("--order", action="append", default=[], metavar="ID")
+    add("--customer", action="append", default=[], metavar="ID")
+    add("--output", help="a new folder for the orders, which are otherwise shown")
+
     add = command(batch, "raw", "output")
     add("--job-name", default="orders_etl")
     add("--database", default="shop")
@@ -162,11 +181,12 @@ def build_parser() -> argparse.ArgumentParser:
     command(dashboard, "feed", "output")
     command(live, "source", "output", "checkpoint")("figures", choices=LIVE_FIGURES)
     command(alarms, "source", "output", "checkpoint")("--rules", help="a table of alarm rules")
-    command(crawl, "zone", "database", "table")
+    command(crawl, "zone", "database", "table")("--format", default="json", help="json or parquet")
     command(compact, "zone", "output")
 
     add = command(sql, "statement", "results")
     add("--table", metavar="NAME=FOLDER", help="the processed table or a summary", **pairs)
+    add("--zone", metavar="NAME=FOLDER", help="a JSON zone, which is crawled first", **pairs)
     add("--customers", metavar="FOLDER", help="the keyed customer table")
 
     add = command(query, "tables")

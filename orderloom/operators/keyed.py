@@ -13,6 +13,7 @@ from orderloom.functions.money import money_as_decimal
 from orderloom.operators.joins import lookup_join, salted_join
 from orderloom.operators.latest import latest_per_key
 from orderloom.schemas import INPUT_TABLES, MONEY_FIELDS, PROFILE_FIELDS
+from orderloom.session import materialize
 
 # The tiers of the loyalty programme, from lowest to highest.
 LOYALTY_TIERS = ("Bronze", "Silver", "Gold", "Platinum")
@@ -100,6 +101,43 @@ def orders_for_customers(orders: DataFrame, customers: DataFrame) -> DataFrame:
     return found.select(orders.columns)
 
 
+def answer_reads(requests: DataFrame, orders: DataFrame) -> DataFrame:
+    """For each distinct request by order or by customer: how often it came, and each whole order.
+
+    A request without a match has one row of nulls.
+    """
+    read = ["request_kind", "lookup_key"]
+    keys = {"order": "order_id", "customer_orders": "customer_id"}
+    relevant = requests.filter(F.col("request_kind").isin(*keys))
+    asked = materialize(relevant.groupBy(read).agg(F.count("*").alias("request_count")))
+    entries = F.map_from_arrays(F.lit(list(keys)), F.array(*keys.values()))
+    index = orders.select(F.explode(entries).alias(*read), "*")
+    found = lookup_join(index, asked, read, "inner", F.col("order_id"))
+    missed = asked.join(index.select(read).distinct(), read, "left_anti")
+    return missed.unionByName(found, allowMissingColumns=True)
+
+
+def changes_on_restore(
+    current: DataFrame, restored: DataFrame, key: str, version: str
+) -> DataFrame:
+    """The items of ``current`` that ``restored`` lacks, or holds with other values."""
+    fields = sorted(set(current.columns) - {key, version})
+    now, then = (
+        table.select(F.col(key).alias("item_key"), F.struct(version, *fields).alias(name))
+        for name, table in (("now", current), ("then", restored))
+    )
+    is_kept = F.col("then").isNotNull()
+    differing = [F.when(~F.col("now")[f].eqNullSafe(F.col("then")[f]), f) for f in fields]
+    changes = now.join(then, "item_key", "left").select(
+        "item_key",
+        F.when(is_kept, "reverted").otherwise("removed").alias("change_kind"),
+        F.when(is_kept, F.concat_ws(",", *differing)).alias("changed_fields"),
+        F.col("now")[version].alias("current_version"),
+        F.col("then")[version].alias("restored_version"),
+    )
+    return changes.filter(~F.col("changed_fields").eqNullSafe(""))
+
+
 def table_count(table: DataFrame) -> DataFrame:
     """The number of items, as one row."""
     return table.agg(F.count("*").alias("item_count"))

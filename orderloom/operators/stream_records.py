@@ -26,6 +26,9 @@ STREAM_FIELDS = """
 # The field by which a landed record names the delivery it came in.
 LINEAGE_FIELD = "_batch_id"
 
+# Where a landed record keeps those of its payload's fields whose names the stream path uses too.
+DISPLACED_FIELD = "_displaced"
+
 RECORDS_PER_ARRAY = 100
 
 # Variants tell an absent field from a null one, and a string from a number.
@@ -189,17 +192,25 @@ def keyed_orders(enriched: DataFrame) -> DataFrame:
     )
 
 
-def landing_lines(enriched: DataFrame) -> DataFrame:
-    """Each record's payload and stream fields as a line of JSON, with its ``folder_day``."""
-    added = {name: F.col(name) for name in STREAM_FIELDS} | {
-        "processed_timestamp": iso_text(F.col("processed_timestamp")),
-        LINEAGE_FIELD: F.col("batch_id"),
-    }
+@cache
+def _landing_line(lineage: bool) -> Column:
+    added = {name: F.col(name) for name in STREAM_FIELDS}
+    added["processed_timestamp"] = iso_text(F.col("processed_timestamp"))
+    if lineage:
+        added[LINEAGE_FIELD] = F.col("batch_id")
+    return json_text.with_fields(F.col("payload"), added, keep_in=DISPLACED_FIELD)
+
+
+def landing_lines(enriched: DataFrame, lineage: bool = True) -> DataFrame:
+    """Each record's payload and stream fields as a line of JSON, with its ``folder_day``.
+
+    No value of the payload is lost. With ``lineage``, the line also has the ``LINEAGE_FIELD``.
+    """
     return enriched.select(
         F.make_date("order_year", "order_month", "order_day").alias("folder_day"),
         "batch_id",
         "record_no",
-        json_text.with_fields(F.col("payload"), added).alias("line_text"),
+        _landing_line(lineage).alias("line_text"),
     )
 
 

@@ -1,7 +1,11 @@
 """The stored order and customer tables, and the merges that keep them current."""
 
+from datetime import date, datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from orderloom.functions.dates import instant_of
 from orderloom.operators.keyed import customer_changes, initial_customers, order_changes
 from orderloom.sources.keyed import KeyedTable
 
@@ -21,6 +25,12 @@ class OrderTable(KeyedTable):
         """Apply rows of the order feed, in any order and any number of times."""
         self.upsert(order_changes(events))
 
+    def restore(self, snapshot: DataFrame, events: DataFrame, moment: date | datetime) -> None:
+        """Fill this new table with a snapshot and the feed rows that arrived before ``moment``."""
+        _refuse_existing(self)
+        self.start_from(snapshot)
+        self.merge(events.filter(F.col("arrived_at") < instant_of(moment)))
+
 
 class CustomerTable(KeyedTable):
     """Profiles by ``customer_id``; the one with the highest write id is current."""
@@ -37,6 +47,17 @@ class CustomerTable(KeyedTable):
         """Apply profile writes, in any order and any number of times."""
         self.upsert(customer_changes(writes))
 
+    def restore(self, snapshot: DataFrame, writes: DataFrame, moment: date | datetime) -> None:
+        """Fill this new table with a snapshot and the profile writes made before ``moment``."""
+        _refuse_existing(self)
+        self.start_from(snapshot)
+        self.merge(writes.filter(F.col("written_at") < instant_of(moment)))
+
     def profiles(self) -> DataFrame:
         """The current profiles."""
         return self.read().drop("write_id")
+
+
+def _refuse_existing(table: KeyedTable) -> None:
+    if table.exists:
+        raise FileExistsError("A table is restored into a new folder, never over another table.")

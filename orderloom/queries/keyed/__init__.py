@@ -1,11 +1,13 @@
 """Upserts into the keyed order and customer tables, reads from them and checks on them."""
 
+from datetime import date, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.operators import audits, keyed
 from orderloom.plans.keyed_tables import CustomerTable, OrderTable
-from orderloom.session import scratch_folder
+from orderloom.session import materialize, scratch_folder
 from orderloom.sources.tables import read_table
 
 
@@ -68,9 +70,32 @@ def orders_for_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def keyed_table_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size of both keyed tables, and one item of each."""
-    orders = keyed.table_check(_order_table(spark, data_dir), "orders", "order_id")
-    customers = keyed.table_check(_customer_table(spark, data_dir), "customers", "customer_id")
-    return orders.union(customers)
+    orders, customers = (materialize(t(spark, data_dir)) for t in (_order_table, _customer_table))
+    checked = keyed.table_check(orders, "orders", "order_id")
+    return checked.union(keyed.table_check(customers, "customers", "customer_id"))
+
+
+def keyed_tables_restore(
+    spark: SparkSession,
+    data_dir: str,
+    moment: date | datetime = date(2024, 12, 1),
+    target: str | None = None,
+) -> DataFrame:
+    """What going back to ``moment`` removes or changes. Both tables are restored in ``target``."""
+    target = target or scratch_folder(spark, "restored")
+    changes = []
+    for name, kind, version, inputs in (
+        ("orders", OrderTable, "sequence_number", ("order_store", "order_events")),
+        ("customers", CustomerTable, "write_id", ("customer_store", "profile_writes")),
+    ):
+        snapshot, writes = (read_table(spark, data_dir, table) for table in inputs)
+        current, restored = kind(spark, scratch_folder(spark, name)), kind(spark, f"{target}/{name}")
+        current.start_from(snapshot)
+        current.merge(writes)
+        restored.restore(snapshot, writes, moment)
+        changed = keyed.changes_on_restore(current.read(), restored.read(), *current.keys, version)
+        changes.append(changed.select(F.lit(name).alias("table_name"), "*"))
+    return DataFrame.union(*changes)
 
 
 def store_feed_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,8 @@
 """The processed orders, their summaries, the dashboard and sales over time."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from datetime import date, datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,12 +13,20 @@ from orderloom.operators import charts, sketches, trends
 from orderloom.operators.enrich import process_orders
 from orderloom.operators.quality import current_orders
 from orderloom.plans.batch_etl import BatchOutput
-from orderloom.plans.dashboard import Dashboard
+from orderloom.plans.dashboard import ChartOrders, Dashboard
 from orderloom.plans.sql_export import export_sql, publish_views
 from orderloom.queries.inputs import JOB_NAME, RUN_TIME, read_enriched_orders, read_orders
 from orderloom.session import scratch_folder
 from orderloom.sources.tables import read_table
 
+_DECEMBER = {"start": date(2024, 12, 1), "end": date(2025, 1, 1)}
+_YOUNG = {"segments": ["Gen Z", "Millennial"]}
+DASHBOARD_VIEWS = {
+    "december": _DECEMBER,
+    "young": _YOUNG,
+    "combined": {**_DECEMBER, **_YOUNG, "categories": ["Kitchen", "Garden"]},
+}
+
 # Orders are summed per customer and product first, so that a busy customer does not skew the join.
 PRODUCT_SALES_BY_TIER = """
     SELECT product_name, loyalty_tier,
@@ -123,6 +132,19 @@ def dashboard_refresh_job(
     return dashboard.charts()
 
 
+def dashboard_filter_job(
+    spark: SparkSession, data_dir: str, views: Mapping[str, Mapping] = DASHBOARD_VIEWS
+) -> DataFrame:
+    """The six charts under each view's filters, all served from one stored set of orders."""
+    stored = ChartOrders(spark, scratch_folder(spark, "chart-orders"))
+    stored.store(read_table(spark, data_dir, "order_events"))
+    served = [
+        stored.charts(**filters).select(F.lit(name).alias("view_name"), "*")
+        for name, filters in views.items()
+    ]
+    return reduce(DataFrame.union, served)
+
+
 def dashboard_auto_insights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unusual days, shifts, trends and leaders across all dimensions, each with a headline."""
     return insights.auto_insights(read_enriched_orders(spark, data_dir))

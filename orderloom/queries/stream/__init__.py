@@ -2,33 +2,50 @@
 
 import uuid
 from collections.abc import Collection
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderloom.functions.dates import instant_of
 from orderloom.operators import metrics, stream_records
 from orderloom.plans.batch_etl import BatchJob
+from orderloom.plans.crawl import crawl_zone
+from orderloom.plans.sql_export import export_zone_sql
 from orderloom.queries.inputs import JOB_NAME
 from orderloom.session import scratch_folder
 from orderloom.sources.files import read_folder
-from orderloom.sources.tables import stream_table
+from orderloom.sources.tables import read_table, stream_table
 from orderloom.streaming.audit import landing_counts
 from orderloom.streaming.live_sales import CustomerTotals, HourlySales, LiveFigures
-from orderloom.streaming.order_job import SINKS, OrderSinks, start_order_job
+from orderloom.streaming.order_job import SINKS, OrderSinks, read_orders, start_order_job
 from orderloom.streaming.replays import start_dropping_replays
 from orderloom.streaming.runner import start_appending
 
 _RECORD = ["sequence_number", "partition_key", "processed_timestamp"]
 _FEATURES = "customer_segment order_size is_high_value order_year order_month order_day".split()
 
+RECORDS_BY_DAY_AND_SEGMENT = """
+    SELECT folder_day, customer_segment,
+           count(*) AS record_count,
+           count(DISTINCT order_id) AS distinct_orders,
+           sum(coalesce(CAST(total_amount AS DOUBLE), 0)) AS amount_sum,
+           count(quantity) AS with_quantity,
+           count(gift_wrap) AS with_gift_wrap
+    FROM {table}
+    GROUP BY folder_day, customer_segment
+"""
+_SQL_FIELDS = ["customer_segment", "order_id", "total_amount", "quantity", "gift_wrap"]
+
 
 def _run_order_job(
     spark: SparkSession, data_dir: str, sinks: Collection[str] = SINKS
 ) -> OrderSinks:
     folder = scratch_folder(spark, "stream")
     deliveries = stream_table(spark, data_dir, "stream_batches")
-    start_order_job(deliveries, folder, f"{folder}/checkpoint", sinks=sinks).awaitTermination()
-    return OrderSinks(spark, folder)
+    job = start_order_job(deliveries, folder, f"{folder}/checkpoint", sinks=sinks, lineage=False)
+    job.awaitTermination()
+    return OrderSinks(spark, folder, lineage=False)
 
 
 def stream_order_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,6 +111,37 @@ def stream_to_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def stream_to_sql_job(
+    spark: SparkSession, data_dir: str, first_crawl: date = date(2024, 12, 1)
+) -> DataFrame:
+    """Landed records per day and segment, by SQL over a zone that is crawled as it fills."""
+    folder, database = scratch_folder(spark, "stream"), f"lake_{uuid.uuid4().hex}"
+    deliveries = stream_table(spark, data_dir, "stream_batches")
+    zone, table = OrderSinks(spark, folder).line_zone, "landed_orders"
+
+    def land(rows: DataFrame, checkpoint: str) -> None:
+        start_order_job(rows, folder, checkpoint, sinks=["lines"], lineage=False).awaitTermination()
+
+    is_early = F.col("delivered_at") < instant_of(first_crawl)
+    land(deliveries.filter(is_early), f"{folder}/early")
+    crawl_zone(spark, zone, database, table)
+    land(deliveries.filter(~is_early), f"{folder}/late")
+    sql, results = RECORDS_BY_DAY_AND_SEGMENT.format(table=f"{database}.{table}"), f"{folder}/sql"
+    return export_zone_sql(spark, sql, zone, results, database, table, _SQL_FIELDS).rows
+
+
+def live_order_reads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reads by order and by customer, answered from the table that the stream job keeps."""
+    folder = scratch_folder(spark, "stream")
+    OrderSinks(spark, folder).start_from(read_table(spark, data_dir, "order_store"))
+    deliveries = stream_table(spark, data_dir, "stream_batches")
+    start_order_job(deliveries, folder, f"{folder}/checkpoint", sinks=["orders"]).awaitTermination()
+    return read_orders(folder, read_table(spark, data_dir, "lookup_requests")).select(
+        *["request_kind", "lookup_key", "request_count", "order_id", "sequence_number"],
+        *["customer_id", "product_name", "order_date", "total_amount", "processed_timestamp"],
+    )
+
+
 def stream_drop_replays(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order feed with every record in it once."""
     folder = scratch_folder(spark, "stream")

@@ -14,15 +14,40 @@ from orderloom.session import use_utc
 
 # The values that each listed field is drawn from.
 CHOICES = {
-    "product_name": (
-        "Laptop, Smartphone, Tablet, Headphones, Smartwatch, Camera, Keyboard, Mouse, Monitor, "
-        "Speaker, USB Drive, External HDD, Webcam, Microphone, Router, Printer, Scanner, "
-        "Desk Lamp, Power Bank, Cable Set"
-    ).split(", "),
-    "category": (
-        "Electronics, Computers, Accessories, Audio, Networking, Storage, Mobile, Gaming, Office, "
-        "Smart Home"
-    ).split(", "),
+    "product_name": [
+        "Laptop",
+        "Smartphone",
+        "Tablet",
+        "Headphones",
+        "Smartwatch",
+        "Camera",
+        "Keyboard",
+        "Mouse",
+        "Monitor",
+        "Speaker",
+        "USB Drive",
+        "External HDD",
+        "Webcam",
+        "Microphone",
+        "Router",
+        "Printer",
+        "Scanner",
+        "Desk Lamp",
+        "Power Bank",
+        "Cable Set",
+    ],
+    "category": [
+        "Electronics",
+        "Computers",
+        "Accessories",
+        "Audio",
+        "Networking",
+        "Storage",
+        "Mobile",
+        "Gaming",
+        "Office",
+        "Smart Home",
+    ],
     "discount_percentage": [0, 5, 10, 15, 20, 25],
     "customer_location": ["NY", "CA", "TX", "FL", "IL", "PA", "OH", "GA", "NC", "MI"],
     "payment_method": [

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.dates import date_key
-from orderloom.operators.stream_records import LINEAGE_FIELD, STREAM_FIELDS
+from orderloom.operators.stream_records import DISPLACED_FIELD, LINEAGE_FIELD, STREAM_FIELDS
 from orderloom.schemas import DOUBLE, LONG, TEXT, struct_of
 from orderloom.sources import lake
 from orderloom.streaming.order_job import OrderSinks
@@ -20,7 +20,8 @@ def landing_counts(sinks: OrderSinks) -> DataFrame:
         .groupBy(folder)
         .agg(F.sum(F.json_array_length("line_text")).alias("array_records"))
     )
-    added_fields = len([*STREAM_FIELDS, LINEAGE_FIELD])
+    displaced = F.json_object_keys(F.get_json_object("line_text", f"$.{DISPLACED_FIELD}"))
+    added_fields = len(STREAM_FIELDS) + sinks.lineage - F.zeroifnull(F.array_size(displaced) - 1)
     lines = (
         lake.read_lines(sinks.spark, sinks.line_zone)
         .select(

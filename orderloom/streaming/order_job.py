@@ -1,5 +1,6 @@
 """The stream job: deliveries in; keyed orders, lake files, dead letters and reports out."""
 
+import logging
 from collections.abc import Callable, Collection
 from functools import partial
 
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from orderloom.operators import stream_records as records
+from orderloom.operators.keyed import answer_reads, table_check
 from orderloom.operators.latest import numeric_order
 from orderloom.schemas import BATCH_REPORT, DEAD_LETTER
 from orderloom.session import cached, run_together, spread
@@ -16,6 +18,8 @@ from orderloom.sources.files import append_parquet, read_folder
 from orderloom.sources.keyed import KeyedTable
 from orderloom.streaming.runner import start_batches
 
+log = logging.getLogger(__name__)
+
 SINKS = ("orders", "arrays", "lines", "dead_letters", "reports")
 
 
@@ -24,27 +28,44 @@ class OrderSinks:
 
     "arrays" is the raw zone that the batch run reads, and "lines" holds the same records as JSON
     lines for SQL. "orders" has each order's latest record: by sequence number, then by delivery,
-    then by position. Only the ``enabled`` sinks are written.
+    then by position. Only the ``enabled`` sinks are written. With ``lineage``, a landed record
+    also names the delivery that it came in.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, enabled: Collection[str] = SINKS):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        enabled: Collection[str] = SINKS,
+        lineage: bool = True,
+    ):
         if not enabled or not set(enabled) <= set(SINKS):
             raise ValueError(f"Choose one or more sinks from {SINKS}, not {enabled}.")
         self.spark = spark
         self.enabled = enabled
+        self.lineage = lineage
         self.array_zone = f"{folder}/arrays"
         self.line_zone = f"{folder}/lines"
         self._dead_letters = f"{folder}/dead_letters"
         self._reports = f"{folder}/reports"
-        version = [numeric_order(F.col("sequence_number")), "batch_id", "record_no"]
+        number = F.col("sequence_number")
+        version = [~number.startswith("-"), numeric_order(number), "batch_id", "record_no"]
         self.orders = KeyedTable(spark, f"{folder}/orders", ["order_id"], version)
 
+    def start_from(self, snapshot: DataFrame) -> None:
+        """Begin the keyed table, unless it exists, with orders that precede every delivery."""
+        unknown = {"processed_timestamp": "timestamp", "batch_id": "long", "record_no": "int"}
+        undelivered = {name: F.lit(None).cast(kind) for name, kind in unknown.items()}
+        number = F.col("sequence_number").cast("string")
+        if not self.orders.exists:
+            self.orders.upsert(snapshot.withColumns({"sequence_number": number, **undelivered}))
+
     def write(self, deliveries: DataFrame, name: str) -> None:
         """Decode a micro-batch once and write it to the sinks, side by side.
 
         If a write fails, so does the micro-batch. Its replay skips the sinks that have it already.
         """
-        with cached(records.decode_records(spread(deliveries))) as decoded:
+        with cached(records.decode_records(deliveries)) as decoded:
             writes = self._writes(decoded, name)
             run_together(self.spark, *[writes[sink] for sink in self.enabled])
 
@@ -58,7 +79,7 @@ class OrderSinks:
 
     def _writes(self, decoded: DataFrame, name: str) -> dict[str, Callable[[], None]]:
         good, failed = records.enrich_records(decoded), records.dead_letters(decoded)
-        lines = records.landing_lines(good)
+        lines = records.landing_lines(good, self.lineage)
         land, log = partial(lake.append_lines, name=name), partial(append_parquet, name=name)
         return {
             "orders": lambda: self.orders.upsert(records.keyed_orders(good), name),
@@ -75,7 +96,23 @@ def start_order_job(
     checkpoint: str,
     interval: str | None = None,
     sinks: Collection[str] = SINKS,
+    lineage: bool = True,
 ) -> StreamingQuery:
     """Process a stream of deliveries into the ``OrderSinks`` under ``output_folder``."""
-    output = OrderSinks(deliveries.sparkSession, output_folder, sinks)
-    return start_batches(deliveries, output.write, checkpoint, interval)
+    output = OrderSinks(deliveries.sparkSession, output_folder, sinks, lineage)
+
+    def process(rows: DataFrame, name: str) -> None:
+        output.write(spread(rows), name)
+
+    return start_batches(deliveries, process, checkpoint, interval)
+
+
+def read_orders(output_folder: str, requests: DataFrame) -> DataFrame:
+    """Answer (request_kind, lookup_key) rows with whole items of the job's stored keyed table.
+
+    The table's size and one of its items are logged.
+    """
+    orders = OrderSinks(requests.sparkSession, output_folder).orders.read()
+    check = table_check(orders, "orders", "order_id").first()
+    log.info("%s holds %d orders, such as %s", output_folder, check.item_count, check.sample_item)
+    return answer_reads(requests, orders)

@@ -1,11 +1,10 @@
 """Joining a running order stream at its latest position."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from orderloom.functions.dates import period_start
-from orderloom.operators.ordered import scan_by_key, sum_before
 from orderloom.schemas import DELIVERY
 from orderloom.sources.files import SharedPath, read_folder
 from orderloom.sources.streams import read_order_stream
@@ -18,6 +17,9 @@ MAX_SECONDS = 5
 # Each micro-batch numbers its batches within a range of this many ids.
 _IDS_PER_MICRO_BATCH = 10**10
 
+# Deliveries of one instant are counted in slices of this many consecutive ids.
+_SLICE_IDS = 2**16
+
 
 def from_latest(spark: SparkSession, source: str, checkpoint: str) -> DataFrame:
     """The deliveries that reach a Parquet folder after this ``checkpoint`` first subscribed.
@@ -48,10 +50,8 @@ def rebatch(
     """
     deliveries = deliveries.dropDuplicates(["batch_id"])
     window = period_start(F.col("delivered_at"), max_seconds).alias("window")
-    arrival = ["delivered_at", "batch_id"]
-    sizes = deliveries.select(*arrival, window, F.array_size("records").alias("n"))
-    in_window = scan_by_key(sizes, ["window"], arrival, in_window=sum_before(F.col("n")))
-    offsets = scan_by_key(in_window, [], arrival, overall=sum_before(F.col("n")))
+    sizes = deliveries.select("delivered_at", "batch_id", window, F.array_size("records").alias("n"))
+    offsets = _records_before(sizes)
 
     position = F.col("overall") + F.col("position")
     in_order = F.sort_array(F.collect_list(F.struct(position, "record")))
@@ -68,6 +68,30 @@ def rebatch(
     )
 
 
+def _records_before(sizes: DataFrame) -> DataFrame:
+    """Add how many records precede each delivery ``in_window`` and ``overall``.
+
+    Deliveries are summed within slices, slices within their window, and then the windows, of which
+    a day has a fixed number. Nothing is sampled, so nothing has to be stored in between.
+    """
+
+    def before(rows: WindowSpec) -> Column:
+        return F.zeroifnull(F.sum("n").over(rows.rowsBetween(Window.unboundedPreceding, -1)))
+
+    part = ["delivered_at", "slice"]
+    sliced = sizes.withColumn("slice", F.floor(F.col("batch_id") / _SLICE_IDS))
+    slices = sliced.groupBy("window", *part).agg(F.sum("n").alias("n"))
+    windows = slices.groupBy("window").agg(F.sum("n").alias("n"))
+    starts = slices.withColumn("slice_start", before(Window.partitionBy("window").orderBy(part)))
+    starts = starts.join(windows.withColumn("start", before(Window.orderBy("window"))), "window")
+    in_slice = before(Window.partitionBy(part).orderBy("batch_id"))
+    return (
+        sliced.join(starts.select(*part, "slice_start", "start"), part)
+        .withColumn("in_window", F.col("slice_start") + in_slice)
+        .withColumn("overall", F.col("start") + F.col("in_window"))
+    )
+
+
 def start_subscription(
     deliveries: DataFrame,
     output_folder: str,

@@ -1,6 +1,7 @@
 """The stream job's queries, against a record-by-record loop."""
 
 from collections import Counter
+from datetime import date
 
 from orderloom.queries import stream
 from tests.support import plain
@@ -33,7 +34,14 @@ def test_retry_list_names_each_failed_record_once(spark, data_dir):
         (item, len(tries), min(t["failed_at"] for t in tries), max(t["failed_at"] for t in tries))
         for item, tries in plain.grouped(failures(data_dir), lambda r: r["item_identifier"]).items()
     ]
-    assert_rows(stream.stream_retry_list(spark, data_dir).drop("last_error"), expected)
+    retries = stream.stream_retry_list(spark, data_dir)
+    assert_rows(retries.drop("last_error"), expected)
+    in_order = sorted(failures(data_dir), key=lambda r: (r["batch_id"], r["record_no"]))
+    latest = {record["item_identifier"]: record for record in in_order}
+    for row in retries.collect():
+        record = latest[row.item_identifier]
+        absent = [f for f in ("data", "sequence_number", "partition_key") if record[f] is None]
+        assert (f"record has no {absent[0]}" if absent else " is not ") in row.last_error
 
 
 def test_every_delivery_is_reported(spark, data_dir):
@@ -81,9 +89,7 @@ def test_every_good_record_lands_in_both_zones(spark, data_dir):
             "line_records": len(records),
             "distinct_orders": len({r["order_id"] for r in records} - {None}),
             "amount_sum": sum(r["total_amount"] or 0 for r in records),
-            "payload_fields": sum(
-                len(r["payload"].keys() - {"order_size", "sequence_number"}) for r in records
-            ),
+            "payload_fields": sum(len(r["payload"]) for r in records),
         }
         for key, records in plain.grouped(plain.good_records(data_dir), folder).items()
     ]
@@ -107,3 +113,50 @@ def test_batch_run_summarises_what_the_stream_landed(spark, data_dir):
         for day, orders in plain.grouped(plain.latest_valid(landed), plain.day_of).items()
     ]
     assert_rows(stream.stream_to_summary_job(spark, data_dir), expected)
+
+
+def test_sql_over_the_crawled_zone_sees_every_landed_record(spark, data_dir):
+    def group(r):
+        return date(r["order_year"], r["order_month"], r["order_day"]), r["customer_segment"]
+
+    expected = [
+        (
+            *key,
+            len(records),
+            len({r["order_id"] for r in records} - {None}),
+            sum(r["total_amount"] or 0 for r in records),
+            sum(r["payload"].get("quantity") is not None for r in records),
+            sum(r["payload"].get("gift_wrap") is not None for r in records),
+        )
+        for key, records in plain.grouped(plain.good_records(data_dir), group).items()
+    ]
+    assert_rows(stream.stream_to_sql_job(spark, data_dir), expected)
+
+
+def test_reads_see_the_snapshot_and_what_was_streamed_over_it(spark, data_dir):
+    texts = ["customer_id", "product_name", "order_date"]
+    orders = {order["order_id"]: order for order in read_rows(data_dir, "order_store")}
+    for new in plain.current_records(data_dir):
+        old = orders.get(new["order_id"])
+        if not old or int(new["sequence_number"]) >= old["sequence_number"]:
+            fields = {name: plain.as_text(new["payload"].get(name)) for name in texts}
+            fields["total_amount"] = plain.cents(new["total_amount"])
+            orders[new["order_id"]] = new | fields
+    items = [item | {"sequence_number": str(item["sequence_number"])} for item in orders.values()]
+    indexes = {
+        "order": plain.grouped(items, lambda item: item["order_id"]),
+        "customer_orders": plain.grouped(items, lambda item: item["customer_id"]),
+    }
+    requests = read_rows(data_dir, "lookup_requests")
+    asked = Counter((request["request_kind"], request["lookup_key"]) for request in requests)
+
+    result = stream.live_order_reads(spark, data_dir)
+    expected = [
+        dict.fromkeys(result.columns)
+        | {"request_kind": kind, "lookup_key": key, "request_count": count}
+        | item
+        for (kind, key), count in asked.items()
+        if kind in indexes
+        for item in (key is not None and indexes[kind].get(key)) or [{}]
+    ]
+    assert_rows(result, expected)
