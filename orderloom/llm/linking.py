@@ -132,4 +132,4 @@ def label_rows(rows: DataFrame, links: DataFrame) -> DataFrame:
         )
     )
     alone = {"n_links": F.zeroifnull("n_links"), "component_id": F.coalesce("component_id", "id")}
-    return rows.join(labels, "digest", "left").withColumns(alone).drop("digest")
+    return rows.join(store(labels), "digest", "left").withColumns(alone).drop("digest")
