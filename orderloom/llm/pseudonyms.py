@@ -11,7 +11,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.llm.feistel import Feistel, let, weave
+from orderloom.functions.evaluation import let
+from orderloom.llm.feistel import Feistel, weave
 
 # The countries whose bank account numbers are recognised, by the length of their IBAN.
 IBAN_COUNTRIES = {
