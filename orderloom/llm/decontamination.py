@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.llm.steps import map_batches, store
+from orderloom.llm.steps import map_batches, store, store_slim
 from orderloom.llm.suffix_arrays import maximal_matches, word_suffix_array
 from orderloom.llm.words import ASCII_PUNCTUATION, split_words
 from orderloom.operators.joins import drop_keys
@@ -148,4 +148,4 @@ def drop_contaminated(
     found = find_contamination(docs, benchmark, window, id_column, text_column)
     affected = found.where(F.size("matches") > 0).select(F.col(id_column).alias("id"))
     rows = docs.select(F.col(id_column).alias("id"), F.struct("*").alias("row"))
-    return drop_keys(rows, store(affected)).select("row.*")
+    return drop_keys(rows, store_slim(affected)).select("row.*")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from orderloom.llm.arrays import ranges, smallest_reachable
 from orderloom.llm.binary_codes import SKETCH_BITS, Quantiser, fit_quantiser, unit_rows
 from orderloom.llm.linking import BLOCK_ITEMS, distinct_items, label_rows, link_groups
-from orderloom.llm.steps import draw, map_batches, store
+from orderloom.llm.steps import draw, map_batches, store, store_slim
 from orderloom.llm.words import text_bytes
 
 
@@ -101,7 +101,7 @@ def _memberships(items: DataFrame, quantiser: Quantiser, block_items: int) -> Da
     coded = store(map_batches(items, encode, "id long, size long, sketch binary, keys array<long>"))
     postings = coded.select("id", "size", "sketch", F.explode("keys").alias("key"))
     buckets = postings.groupBy("key").agg(F.min("id").alias("leader"), F.count("*").alias("rows"))
-    full = store(buckets.where(F.col("rows") > block_items))
+    full = store_slim(buckets.where(F.col("rows") > block_items))
     sifted = (
         postings.join(full, "key", "left_anti")
         .groupBy("key")

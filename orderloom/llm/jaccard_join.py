@@ -26,7 +26,7 @@ from xxhash import xxh3_128_digest
 
 from orderloom.llm.linking import BLOCK_ITEMS, distinct_items, label_rows, link_groups
 from orderloom.llm.overlaps import overlaps
-from orderloom.llm.steps import map_batches, store
+from orderloom.llm.steps import map_batches, store, store_slim
 from orderloom.llm.words import shingle_sets
 from orderloom.operators.joins import broadcast_if_small, drop_keys
 
@@ -77,7 +77,7 @@ def jaccard_join(
     summarise = partial(_summarise, width=width, last_screened=int(screened * 2**64) - 2**63 - 1)
     rows = store(map_batches(texts, summarise, _SUMMARY))
 
-    linkable = texts.join(broadcast_if_small(store(_linkable(rows, similarity))), "id")
+    linkable = texts.join(broadcast_if_small(store_slim(_linkable(rows, similarity))), "id")
     sets = store(map_batches(linkable, partial(_expand, width=width), _SET))
     prefixes = store(_prefixes(sets, similarity))
     if boundary is None:
@@ -107,7 +107,7 @@ def drop_near_duplicates(
         .count()
         .withColumn("stays", F.col("id") == F.col("component_id"))
     )
-    surplus = store(ranked.where(~F.col("stays") | (F.col("count") > 1)))
+    surplus = store_slim(ranked.where(~F.col("stays") | (F.col("count") > 1)))
     rows = docs.select(F.col(id_column).alias("id"), F.struct("*").alias("row"))
     kept = drop_keys(rows, surplus.select("id"))
     repeated = surplus.where("stays").select("id")
@@ -168,7 +168,7 @@ def _prefixes(sets: DataFrame, similarity: Fraction) -> DataFrame:
     postings = sets.select("id", "size", F.explode("values").alias("shingle"))
     lists = postings.groupBy("shingle").agg(F.count("*").alias("holders")).where("holders > 1")
     ordered = (
-        postings.join(store(lists), "shingle")
+        postings.join(store_slim(lists), "shingle")
         .groupBy("id", "size")
         .agg(F.sort_array(F.collect_list(F.struct("holders", "shingle"))).alias("shared"))
         .withColumn("length", (F.size("shared") - _least_overlap(similarity) + 1).cast("int"))
@@ -227,7 +227,7 @@ def _memberships(prefixes: DataFrame, boundary: int, similarity: Fraction) -> Da
     )
     postings = prefixes.select("id", "size", F.explode(keys).alias("key"))
     leaders = postings.groupBy("key").agg(F.min("id").alias("leader"), F.count("*").alias("sets"))
-    return postings.join(store(leaders.where("sets > 1").drop("sets")), "key")
+    return postings.join(store_slim(leaders.where("sets > 1").drop("sets")), "key")
 
 
 def _are_alike(similarity: Fraction, left: pa.ListArray, right: pa.ListArray) -> np.ndarray:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from orderloom.llm.arrays import smallest_reachable
 from orderloom.llm.overlaps import overlaps
-from orderloom.llm.steps import store
+from orderloom.llm.steps import store, store_slim
 
 BLOCK_ITEMS = 1024
 _BLOCK_VALUES = 256 * 1024
@@ -41,13 +41,13 @@ def link_groups(
     rows (id, root, links): an item is connected with each of its roots, and its links add up to the
     copies of all its partners. A pair counts only under the first leader that it has in common.
     """
-    members = store(memberships.groupBy("id", "size").agg(F.collect_set("leader").alias("leaders")))
-    seats = members.withColumn("leader", F.explode("leaders"))
+    members = memberships.groupBy("id", "size").agg(F.collect_set("leader").alias("leaders"))
+    seats = store_slim(members).withColumn("leader", F.explode("leaders"))
     needed = F.ceil(F.greatest(F.count("*") / block_items, F.sum("size") / _BLOCK_VALUES))
     large = seats.groupBy("leader").agg(F.least(needed, F.count("*")).alias("blocks"))
 
     blocks = F.coalesce("blocks", F.lit(1))
-    tiled = seats.join(store(large.where("blocks > 1")), "leader", "left").select(
+    tiled = seats.join(store_slim(large.where("blocks > 1")), "leader", "left").select(
         "id",
         "leader",
         F.filter("leaders", lambda other: other < F.col("leader")).alias("earlier"),
@@ -94,7 +94,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     edges = _downwards(edges.toDF("a", "b").withColumn("moved", F.lit(True)))
     while not edges.where("moved").isEmpty():
-        parents = store(edges.groupBy("node").agg(F.min("neighbour").alias("parent")))
+        parents = store_slim(edges.groupBy("node").agg(F.min("neighbour").alias("parent")))
         joined = edges.join(parents, "node").join(
             parents.toDF("neighbour", "above"), "neighbour", "left"
         )
@@ -112,7 +112,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def _downwards(edges: DataFrame) -> DataFrame:
     """Store each edge (a, b, moved) once, from its larger end to its smaller one."""
     ends = F.greatest("a", "b").alias("node"), F.least("a", "b").alias("neighbour")
-    return store(edges.where("a != b").groupBy(*ends).agg(F.bool_or("moved").alias("moved")))
+    return store_slim(edges.where("a != b").groupBy(*ends).agg(F.bool_or("moved").alias("moved")))
 
 
 def label_rows(rows: DataFrame, links: DataFrame) -> DataFrame:
@@ -132,4 +132,4 @@ def label_rows(rows: DataFrame, links: DataFrame) -> DataFrame:
         )
     )
     alone = {"n_links": F.zeroifnull("n_links"), "component_id": F.coalesce("component_id", "id")}
-    return rows.join(store(labels), "digest", "left").withColumns(alone).drop("digest")
+    return rows.join(store_slim(labels), "digest", "left").withColumns(alone).drop("digest")

@@ -40,6 +40,15 @@ def store(rows: DataFrame) -> DataFrame:
         return materialize(rows)
 
 
+def store_slim(rows: DataFrame) -> DataFrame:
+    """``store`` for a table of a few numbers per row, in two files per core.
+
+    Shuffles are sized for the texts, and a tiny file for each of their partitions costs more to
+    create and reopen than its rows do to compute.
+    """
+    return store(rows.coalesce(2 * rows.sparkSession.sparkContext.defaultParallelism))
+
+
 def draw(key: Column, seed: int) -> Column:
     """A uniform number in [0, 1) that depends only on ``key`` and ``seed``."""
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed), key), 11) / float(2**53)
