@@ -27,7 +27,7 @@ from orderloom.llm.arrays import (
     window_hashes,
     window_minima,
 )
-from orderloom.llm.steps import map_batches, store
+from orderloom.llm.steps import map_batches, store, store_slim
 from orderloom.llm.suffix_arrays import common_prefixes, two_stage_suffix_array
 from orderloom.llm.words import text_bytes
 
@@ -61,7 +61,8 @@ def remove_repeats(
         F.coalesce(text_column, F.lit("")).cast("binary").alias("bytes"),
     )
     spans = _repeated_spans(texts.withColumn("copies", F.lit(1)), length, length * 3 // 4, crowd)
-    marked = texts.join(store(_merge_spans(spans)), "id", "left")
+    # The lists of spans grow with the corpus, and their files' size says little about their own.
+    marked = texts.join(store_slim(_merge_spans(spans)).hint("merge"), "id", "left")
     marked = marked.withColumn("removed", F.coalesce("removed", F.array().cast(_SPANS)))
     schema = f"id {dict(texts.dtypes)['id']}, n_bytes bigint, removed {_SPANS}, kept binary"
     return map_batches(marked, _strike_out, schema).withColumnRenamed("id", id_column)
@@ -108,7 +109,7 @@ def _shared_places(texts: DataFrame, length: int, slack: int, crowd: int) -> Dat
         )
         .where("recurs")
     )
-    return store(places.drop("periodic").join(store(anchors.drop("recurs")), "anchor"))
+    return store(places.drop("periodic").join(store_slim(anchors.drop("recurs")), "anchor"))
 
 
 def _find_pieces(batch: pa.RecordBatch, length: int, slack: int) -> Iterator[dict]:
