@@ -14,6 +14,23 @@ from orderloom.functions.money import highest_first
 from orderloom.operators.enrich import DAY_COLUMNS
 
 
+class Figures(NamedTuple):
+    """The aggregates that differ between single orders and rows that already sum several."""
+
+    orders: Callable[[], Column]
+    customers: Callable[[], Column]
+    items: Callable[[], Column]
+    mean: Callable[[str], Column]
+
+
+OF_ORDERS = Figures(
+    orders=lambda: F.count("*"),
+    customers=lambda: F.count_distinct("customer_id"),
+    items=lambda: F.try_sum("whole_quantity"),
+    mean=F.avg,
+)
+
+
 def daily_summary(orders: DataFrame) -> DataFrame:
     """Orders, customers, revenue and discounts per day. ``conversion_rate`` is orders per buyer."""
     return (
@@ -35,17 +52,17 @@ def daily_summary(orders: DataFrame) -> DataFrame:
     )
 
 
-def product_performance(orders: DataFrame) -> DataFrame:
+def product_performance(orders: DataFrame, figures: Figures = OF_ORDERS) -> DataFrame:
     """Sales, buyers and overall revenue rank of each product in each category."""
     return with_revenue_rank(
         orders.groupBy("product_name", "category").agg(
-            F.count("*").alias("order_count"),
-            F.try_sum("whole_quantity").alias("total_quantity"),
+            figures.orders().alias("order_count"),
+            figures.items().alias("total_quantity"),
             F.sum("total_amount").alias("total_revenue"),
-            F.avg("total_amount").alias("avg_order_value"),
-            F.avg("discount_percentage").alias("avg_discount"),
-            F.count_distinct("customer_id").alias("unique_buyers"),
-            F.avg("revenue_per_item").alias("avg_item_price"),
+            figures.mean("total_amount").alias("avg_order_value"),
+            figures.mean("discount_percentage").alias("avg_discount"),
+            figures.customers().alias("unique_buyers"),
+            figures.mean("revenue_per_item").alias("avg_item_price"),
         )
     )
 
@@ -60,48 +77,48 @@ def with_revenue_rank(summary: DataFrame) -> DataFrame:
     return summary.withColumn("revenue_rank", F.dense_rank().over(by_revenue))
 
 
-def customer_segments(orders: DataFrame) -> DataFrame:
+def customer_segments(orders: DataFrame, figures: Figures = OF_ORDERS) -> DataFrame:
     """Spending and browsing by generation, location and membership."""
     return (
         orders.groupBy("customer_segment", "customer_location", "is_prime_member")
         .agg(
-            F.count_distinct("customer_id").alias("unique_customers"),
-            F.count("*").alias("total_orders"),
+            figures.customers().alias("unique_customers"),
+            figures.orders().alias("total_orders"),
             F.sum("total_amount").alias("total_revenue"),
-            F.avg("total_amount").alias("avg_order_value"),
-            F.avg("whole_age").alias("avg_age"),
-            F.try_sum("whole_quantity").alias("total_items"),
-            F.avg("items_viewed").alias("avg_items_viewed"),
-            F.avg("session_duration_seconds").alias("avg_session_duration"),
+            figures.mean("total_amount").alias("avg_order_value"),
+            figures.mean("whole_age").alias("avg_age"),
+            figures.items().alias("total_items"),
+            figures.mean("items_viewed").alias("avg_items_viewed"),
+            figures.mean("session_duration_seconds").alias("avg_session_duration"),
         )
         .withColumn("orders_per_customer", F.col("total_orders") / F.col("unique_customers"))
     )
 
 
-def payment_device_analysis(orders: DataFrame) -> DataFrame:
+def payment_device_analysis(orders: DataFrame, figures: Figures = OF_ORDERS) -> DataFrame:
     """Transactions, revenue and users by payment method and device."""
     return orders.groupBy("payment_method", "device_type").agg(
-        F.count("*").alias("transaction_count"),
+        figures.orders().alias("transaction_count"),
         F.sum("total_amount").alias("total_revenue"),
-        F.avg("total_amount").alias("avg_transaction_value"),
-        F.count_distinct("customer_id").alias("unique_users"),
+        figures.mean("total_amount").alias("avg_transaction_value"),
+        figures.customers().alias("unique_users"),
     )
 
 
-def hourly_patterns(orders: DataFrame) -> DataFrame:
+def hourly_patterns(orders: DataFrame, figures: Figures = OF_ORDERS) -> DataFrame:
     """Orders, revenue and customers by hour of the day."""
     return orders.groupBy("order_hour", "day_part").agg(
-        F.count("*").alias("order_count"),
+        figures.orders().alias("order_count"),
         F.sum("total_amount").alias("total_revenue"),
-        F.avg("total_amount").alias("avg_order_value"),
-        F.count_distinct("customer_id").alias("unique_customers"),
+        figures.mean("total_amount").alias("avg_order_value"),
+        figures.customers().alias("unique_customers"),
     )
 
 
 class Summary(NamedTuple):
     """How a summary is computed and sorted: by ``largest`` downwards, then by its ``keys``."""
 
-    compute: Callable[[DataFrame], DataFrame]
+    compute: Callable[..., DataFrame]
     keys: list[str]
     largest: str | None = None
 
@@ -122,5 +139,5 @@ SUMMARIES = {
     "payment_device_analysis": Summary(
         payment_device_analysis, ["payment_method", "device_type"], "transaction_count"
     ),
-    "hourly_patterns": Summary(hourly_patterns, ["order_hour"]),
+    "hourly_patterns": Summary(hourly_patterns, ["order_hour", "day_part"]),
 }

@@ -5,11 +5,13 @@ import re
 import uuid
 from datetime import datetime
 from functools import partial
+from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.functions.dates import instant_of
+from orderloom.operators import tallies
 from orderloom.operators.enrich import DAY_COLUMNS, WHOLE_NUMBERS, process_orders, select_processed
 from orderloom.operators.joins import drop_keys, keep_keys
 from orderloom.operators.latest import numeric_order
@@ -27,6 +29,9 @@ log = logging.getLogger(__name__)
 
 PROCESSED_TABLE = "processed_orders"
 
+# Year, month and day. An offset can move an order into a year that Python's dates cannot hold.
+Day = tuple[int, ...]
+
 RUN_METRICS = struct_of(
     job_name=TEXT,
     start_time=INSTANT,
@@ -64,25 +69,51 @@ class BatchOutput:
         """Replace a summary with one sorted Parquet file."""
         self._replace_summary(name, SUMMARIES[name].compute(orders))
 
-    def update_summary(self, name: str, table: VersionedTable) -> None:
-        """Bring a summary up to the processed table's version, which becomes its mark.
+    def update_summaries(self, table: VersionedTable) -> None:
+        """Bring the summaries up to the processed table's version, which becomes their mark.
 
-        Nothing is read if it is there already. A summary by day keeps the rows of the days that no
-        write has touched since. The others count customers across days, and are computed anew.
+        Nothing is read for one that is there already. Unless the whole table is new, the summary by
+        day keeps the rows of untouched days, and the others are added up from stored tallies.
         """
-        stored, summary, mark = self.summary(name), SUMMARIES[name], table.writes[-1].name
-        if stored.mark == mark:
-            return
-        if summary.keys != DAY_COLUMNS or stored.mark is None:
-            self._replace_summary(name, summary.compute(table.read()), mark)
+        mark, is_all_new = table.writes[-1].name, len(table.writes) == 1
+        stale = [name for name in SUMMARIES if self.summary(name).mark != mark]
+        if not stale:
             return
-        earlier, later = set(), set()
-        for write in table.writes:
-            days = {tuple(map(int, re.findall(r"\d+", folder))) for folder in write.partitions}
-            (later if write.name > stored.mark else earlier).update(days)
-        untouched = ["-".join(map(str, day)) for day in earlier - later]
-        kept = stored.read().filter(F.concat_ws("-", *DAY_COLUMNS).isin(untouched))
-        self._replace_summary(name, kept.union(summary.compute(table.read(later))), mark)
+        tallied = None if is_all_new else self._updated_tallies(table, mark)
+
+        def update(name: str) -> None:
+            if is_all_new:
+                rows = SUMMARIES[name].compute(table.read())
+            elif name in tallies.GROUPS:
+                rows = tallies.summary_of(tallied, name)
+            else:
+                rows = self._updated_days(name, table)
+            self._replace_summary(name, rows, mark)
+
+        run_together(self.spark, *[partial(update, name) for name in stale])
+
+    def _updated_days(self, name: str, table: VersionedTable) -> DataFrame:
+        stored = self.summary(name)
+        untouched, touched = _days_by_change(table, stored.mark)
+        rows = SUMMARIES[name].compute(table.read(touched))
+        if untouched:
+            rows = rows.union(_on_days(stored.read(), untouched))
+        return rows
+
+    def _updated_tallies(self, table: VersionedTable, mark: str) -> DataFrame:
+        """Tally again from the first day that has changed, or has lost all its orders."""
+        stored = VersionedTable(self.spark, f"{self.folder}/tallies")
+        if stored.mark != mark:
+            untouched, touched = _days_by_change(table, stored.mark)
+            listed = stored.read().select(DAY_COLUMNS).distinct().collect() if stored.exists else []
+            days = sorted(untouched | touched | set(map(tuple, listed)))
+            earlier = set(takewhile(lambda day: day in untouched, days))
+            recent = (untouched | touched) - earlier
+            rows = tallies.tally_days(table.read(recent), table.read(earlier))
+            if earlier:
+                rows = rows.unionByName(_on_days(stored.read(), earlier))
+            stored.replace(rows.hint("rebalance"), mark)
+        return stored.read()
 
     def _replace_summary(self, name: str, rows: DataFrame, mark: str | None = None) -> None:
         # ``coalesce`` would also pull the aggregation into the one task that writes.
@@ -159,9 +190,7 @@ class BatchJob:
     def publish(self, table: VersionedTable) -> None:
         """Bring the summaries and the catalog in line with the processed table."""
         orders = select_processed(table.read())
-        run_together(
-            self.spark, *[partial(self.output.update_summary, name, table) for name in SUMMARIES]
-        )
+        self.output.update_summaries(table)
         catalog.create_database(self.spark, self.database, f"{self.output.folder}/database")
         catalog.publish_table(table, self.database, PROCESSED_TABLE, orders.columns)
 
@@ -195,6 +224,20 @@ class BatchJob:
         )
 
 
+def _days_by_change(table: VersionedTable, mark: str | None) -> tuple[set[Day], set[Day]]:
+    """The table's days that no write after ``mark`` holds, and the others."""
+    untouched, touched = set(), set()
+    for write in table.writes:
+        days = {tuple(map(int, re.findall(r"-?\d+", folder))) for folder in write.partitions}
+        (touched if write.name > (mark or "") else untouched).update(days)
+    return untouched - touched, touched
+
+
+def _on_days(rows: DataFrame, days: set[Day]) -> DataFrame:
+    names = ["-".join(map(str, day)) for day in days]
+    return rows.filter(F.concat_ws("-", *DAY_COLUMNS).isin(names))
+
+
 def _no_orders(spark: SparkSession) -> DataFrame:
     events = no_rows(spark, INPUT_TABLES["order_events"])
     return process_orders(current_orders(events), "", utc_now(), *WHOLE_NUMBERS)
