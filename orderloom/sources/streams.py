@@ -14,6 +14,7 @@ from orderloom.sources.files import append_once
 _BYTES_PER_CORE = 256 * 1024**2
 
 _MAX_TOPIC_PARTITIONS = 100_000
+_SEQUENCE_HEADER = "sequence_number"
 
 
 def read_file_stream(
@@ -37,7 +38,8 @@ def read_order_stream(
     """
     if source_format == "kafka":
         use_utc(spark)
-        options = {"subscribe": source, "startingOffsets": "latest", **options}
+        defaults = {"subscribe": source, "startingOffsets": "latest", "includeHeaders": True}
+        options = defaults | options
         return as_deliveries(from_topic(spark.readStream.load(format="kafka", **options)))
     if source_format == "messages":
         return as_deliveries(read_file_stream(spark, source, MESSAGE, **options))
@@ -45,9 +47,18 @@ def read_order_stream(
 
 
 def from_topic(rows: DataFrame) -> DataFrame:
-    """Rows of a Kafka topic as messages, numbered uniquely and in each customer's order."""
+    """Rows of a Kafka topic as messages, with the sequence numbers that ``to_topic`` sent along.
+
+    These rank an order's versions even if a change of customer moves it to another partition. A
+    message without one is numbered by its offset, which is in order only within its partition, so a
+    topic should not mix the two kinds.
+    """
+    number = F.col("offset") * _MAX_TOPIC_PARTITIONS + F.col("partition")
+    if "headers" in rows.columns:
+        sent = F.get(F.filter("headers", lambda header: header.key == _SEQUENCE_HEADER), 0)
+        number = F.coalesce(sent.value.cast("string").try_cast("long"), number)
     return rows.select(
-        (F.col("offset") * _MAX_TOPIC_PARTITIONS + F.col("partition")).alias("sequence_number"),
+        number.alias("sequence_number"),
         F.col("key").cast("string").alias("partition_key"),
         F.col("value").alias("payload"),
         F.col("timestamp").alias("published_at"),
@@ -65,14 +76,16 @@ def as_messages(events: DataFrame) -> DataFrame:
 
 
 def to_topic(events: DataFrame) -> DataFrame:
-    """Distinct feed rows as Kafka rows.
+    """Distinct feed rows as Kafka rows, each with its sequence number in a header.
 
     A topic keeps a key's order only if one producer sends the key, so only the serialising and the
     dropping of replays are shared among the tasks.
     """
     messages = as_messages(events).dropDuplicates(["sequence_number"])
     in_order = messages.repartition("partition_key").sortWithinPartitions("sequence_number")
-    return in_order.select("partition_key", "payload").toDF("key", "value")
+    number = F.col("sequence_number").cast("string").cast("binary")
+    headers = F.array(F.struct(F.lit(_SEQUENCE_HEADER).alias("key"), number.alias("value")))
+    return in_order.select("partition_key", "payload", headers).toDF("key", "value", "headers")
 
 
 def as_deliveries(messages: DataFrame) -> DataFrame:

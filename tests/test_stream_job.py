@@ -141,6 +141,19 @@ def test_topic_rows_become_deliveries(spark):
     )
 
 
+def test_a_resent_order_stays_the_later_version_in_another_partition(spark):
+    events = [event(5, order_id="a"), event(8, order_id="a", customer_id="cust_2")]
+    is_resent = F.col("key") == "cust_2"
+    placed = {
+        "partition": is_resent.cast("int"),
+        "offset": F.when(is_resent, 0).otherwise(900),
+        "timestamp": F.lit(NOON),
+    }
+    topic = streams.to_topic(frame(spark, "order_events", events)).withColumns(placed)
+    messages = streams.from_topic(topic).select("partition_key", "sequence_number")
+    assert_rows(messages, [("cust_1", 5), ("cust_2", 8)])
+
+
 def test_orders_go_to_a_topic_keyed_by_customer_and_in_order(spark):
     sent = streams.to_topic(frame(spark, "order_events", [event(2), event(1)])).collect()
     assert [(row.key, json.loads(row.value)) for row in sent] == [
