@@ -9,7 +9,15 @@ from pyspark.sql import functions as F
 from orderloom.functions.evaluation import let
 
 _PASSES = 10
-_SYMBOL = "[0-9A-Za-z]"
+# Unbroken runs of digits and of Latin, Greek, Cyrillic, Hebrew, Arabic, Devanagari, Thai, Japanese,
+# Chinese and Korean letters.
+ALPHABETS = [
+    *("0-9", "A-Z", "a-z", "À-Ö", "Ø-Þ", "ß-ö", "ø-ÿ", "Ā-ɏ"),
+    *("Α-Ρ", "Σ-Ϋ", "ά-ώ", "Ѐ-Я", "а-џ"),
+    *("\u05d0-\u05ea", "\u0621-\u063a", "\u0641-\u064a", "\u0904-\u0939", "\u0e01-\u0e30"),
+    *("ぁ-ゖ", "ァ-ヺ", "一-龥", "가-힣"),
+]
+SYMBOL = f"[{''.join(ALPHABETS)}]"
 
 
 def weave(gaps: Column, fills: Column) -> Column:
@@ -52,18 +60,27 @@ class Feistel:
         return F.aggregate(passes, digits.cast("array<bigint>"), one_pass)
 
     def permute_text(self, text: Column, tweak: Column) -> Column:
-        """Permute the ASCII digits and letters of ``text``, each within its class and case."""
+        """Permute the digits and letters of ``text``, each within its one of the ``ALPHABETS``."""
 
-        def permute_codes(codes: Column) -> Column:
-            digits = F.transform(codes, lambda code: code - _class_start(code))
-            radices = F.transform(codes, lambda code: F.when(code >= ord("A"), 26).otherwise(10))
-            moved = let(radices, lambda bound: self.permute(digits, bound, tweak))
-            return F.zip_with(codes, moved, lambda code, digit: F.char(_class_start(code) + digit))
+        def permute_symbols(symbols: Column) -> Column:
+            moved = let(symbols.radix, lambda bound: self.permute(symbols.digit, bound, tweak))
+            return F.zip_with(symbols.first, moved, lambda first, digit: _character(first + digit))
 
-        symbols = F.regexp_extract_all(text, F.lit(_SYMBOL), 0)
-        codes = F.transform(symbols, lambda symbol: F.ascii(symbol))
-        return weave(F.split(text, _SYMBOL), let(codes, permute_codes))
+        found = F.regexp_extract_all(text, F.lit(SYMBOL), 0)
+        return weave(F.split(text, SYMBOL), let(F.transform(found, _placed), permute_symbols))
 
 
-def _class_start(code: Column) -> Column:
-    return F.when(code >= ord("a"), ord("a")).when(code >= ord("A"), ord("A")).otherwise(ord("0"))
+def _placed(symbol: Column) -> Column:
+    """The ``first`` code point and the ``radix`` of a symbol's alphabet, and its ``digit`` in it."""
+    spans = F.split(F.lit(" ".join(ALPHABETS)), " ")
+
+    def within(span: Column) -> Column:
+        first, last = F.ascii(span), F.ascii(F.substring(span, 3, 1))
+        fields = {"first": first, "radix": last - first + 1, "digit": F.ascii(symbol) - first}
+        return F.struct([field.alias(name) for name, field in fields.items()])
+
+    return let(F.array_max(F.filter(spans, lambda span: span.substr(1, 1) <= symbol)), within)
+
+
+def _character(code: Column) -> Column:
+    return F.decode(F.unhex(F.lpad(F.hex(code), 4, "0")), "UTF-16BE")

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.evaluation import let
-from orderloom.llm.feistel import Feistel, weave
+from orderloom.llm.feistel import SYMBOL, Feistel, weave
 
 # The countries whose bank account numbers are recognised, by the length of their IBAN.
 IBAN_COUNTRIES = {
@@ -37,23 +37,39 @@ DATE_FORMATS = [
     "dd/MM/yyyy",
     "d.M.yyyy",
     "M/d/yyyy",
+    "d/M/yyyy",
+    "MM-dd-yyyy",
+    "dd-MM-yyyy",
     "MMMM d, yyyy",
+    "MMMM dd, yyyy",
+    "MMM d, yyyy",
+    "MMM dd, yyyy",
     "d MMMM yyyy",
+    "dd MMMM yyyy",
+    "d MMM yyyy",
+    "dd MMM yyyy",
 ]
 # Dates are permuted among the 17 x 4,297 days from 1900 to 2099.
 _FIRST_DAY, _DAY_RADICES = "1900-01-01", (17, 4297)
 
-_MONTH = "(?:January|February|March|April|May|June|July|August|September|October|November|December)"
+_MONTH = (
+    "(?:Jan(?:uary)?|Feb(?:ruary)?|Mar(?:ch)?|Apr(?:il)?|May|June?|July?|Aug(?:ust)?"
+    "|Sep(?:tember)?|Oct(?:ober)?|Nov(?:ember)?|Dec(?:ember)?)"
+)
 _OCTET = r"(?:0|[1-9]\d{0,2})"
 _MAILBOX = r"[\p{L}0-9._%+-]"
+# Four or more groups of four digits, short of one that opens a date, another card or an address.
+_OPENS_OTHER = rf"[-/]\d\d[-/]|[ -]\d{{6}}[ -]\d|{_MAILBOX}{{0,60}}@"
+_GROUPS = rf"\d{{4}}(?:[ -]\d{{4}}){{3}}(?:[ -]\d{{4}}(?!{_OPENS_OTHER})){{0,60}}"
 # A number must not be part of a word or of a longer dotted number.
 _BEFORE, _AFTER = r"(?<![0-9A-Za-z]|\d\.)", r"(?![0-9A-Za-z]|\.\d)"
 
 
 def _email(value: Column, cipher: Feistel) -> Column:
-    """The domain stays."""
+    """The domain stays, and so do letters of scripts that the cipher has no alphabet for."""
     mailbox, domain = F.substring_index(value, "@", 1), F.substring_index(value, "@", -1)
-    return F.concat_ws("@", cipher.permute_text(mailbox, F.lower(domain)), domain)
+    pseudonym = F.concat_ws("@", cipher.permute_text(mailbox, F.lower(domain)), domain)
+    return F.when(mailbox.rlike(SYMBOL), pseudonym)
 
 
 def _digits(value: Column) -> Column:
@@ -77,6 +93,28 @@ def _card(value: Column, cipher: Feistel) -> Column:
     return F.when(_with_luhn_digit(F.concat(first, middle)) == value, let(body, _with_luhn_digit))
 
 
+def _cards(value: Column, cipher: Feistel) -> Column:
+    """One card, or those in a longer run of groups, where a year or a PIN may come first."""
+    is_run = F.length(value) > 19
+    width = F.least(F.length(value), F.lit(19))
+
+    def progress(text: Column, free: Column) -> Column:
+        return F.struct(text.alias("text"), free.alias("free"))
+
+    def try_at(so_far: Column, start: Column) -> Column:
+        def put(new: Column) -> Column:
+            replaced = progress(F.overlay(so_far.text, new, start), start + width)
+            return F.when(new.isNull(), so_far).otherwise(replaced)
+
+        is_year = is_run & F.substring(value, start, 2).isin("19", "20")
+        card = let(F.substring(value, start, width), lambda number: _card(number, cipher))
+        return let(F.when((start >= so_far.free) & ~is_year, card), put)
+
+    starts = F.sequence(F.lit(1), F.length(value) - width + 1, F.lit(5))
+    untouched = progress(value, F.lit(1))
+    return F.aggregate(starts, untouched, try_at, lambda done: F.when(done.free > 1, done.text))
+
+
 def _iban(value: Column, cipher: Feistel) -> Column:
     """The country stays, and the two check digits are worked out anew."""
     country, account = F.left(value, F.lit(2)), F.substr(value, F.lit(5))
@@ -174,7 +212,7 @@ KINDS = {
         ),
         _iban,
     ),
-    "card": Kind(r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}", _card),
+    "card": Kind(_GROUPS + r"|\d{13,19}|\d{4}[ -]\d{6}[ -]\d{4,5}", _cards),
     "ssn": Kind(r"\d{3}-\d\d-\d{4}", _social_security_number),
     "ip": Kind(rf"{_OCTET}(?:\.{_OCTET}){{3}}", _ip_address),
     "phone": Kind(
@@ -182,7 +220,7 @@ KINDS = {
         _phone,
     ),
     "date": Kind(
-        r"\d{4}[-/]\d\d[-/]\d\d|\d\d?[./]\d\d?[./]\d{4}"
+        r"\d{4}[-/]\d\d[-/]\d\d|\d\d?[./]\d\d?[./]\d{4}|\d\d-\d\d-\d{4}"
         rf"|{_MONTH} \d\d?, \d{{4}}|\d\d? {_MONTH} \d{{4}}",
         _date,
         after=rf"(?:(?=T\d)|{_AFTER})",
@@ -236,6 +274,7 @@ def reveal(docs: DataFrame, key: str, text_column: str = "text") -> DataFrame:
     """Undo ``pseudonymise`` with the same key.
 
     The exceptions are dates whose pseudonym also fits an earlier one of ``DATE_FORMATS``: one
-    written without leading zeros may gain them, and dd/MM/yyyy may be misread as MM/dd/yyyy.
+    written without leading zeros may gain them, and dd/MM/yyyy may be misread as MM/dd/yyyy. And
+    where another group of four digits precedes a card, it may pass the check with the pseudonym.
     """
     return _rewrite(docs, Feistel(key, backwards=True), text_column)

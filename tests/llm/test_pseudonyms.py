@@ -6,7 +6,7 @@ from datetime import datetime
 from pyspark.sql import functions as F
 
 from orderloom.llm import queries
-from orderloom.llm.feistel import Feistel
+from orderloom.llm.feistel import ALPHABETS, Feistel
 from orderloom.llm.pseudonyms import pseudonymise, reveal
 from tests.llm.corpus import frame, prose, read_rows
 
@@ -83,6 +83,43 @@ def test_formats_links_odd_rows_and_the_way_back(spark):
     assert [row.text for row in sorted(restored.collect())] == texts
 
 
+def rewritten(spark, texts, rewrite=pseudonymise):
+    docs = frame(spark, "documents", list(enumerate(texts)))
+    return [row.text for row in sorted(rewrite(docs, "test key").collect())]
+
+
+def test_neighbouring_numbers_do_not_hide_a_card(spark):
+    card, day = "4111 1111 1111 1111", "2024-01-05"
+    forms = ["{0}", "{1}", "2024 {0}", "7000 {0} 0925", "{0} {0}", "{0} {1}", "{0} 12345"]
+    forms.append(" ".join(map(str, range(1900, 2100))))
+    new = rewritten(spark, [form.format(card, day) for form in forms])
+    assert new[0] != card and new[1] != day
+    assert new == [form.format(*new[:2]) for form in forms]
+
+
+def test_mailboxes_in_other_scripts_change_within_their_script(spark):
+    scripts = {"иванов": "[а-џ]{6}", "山田太郎": "[一-龥]{4}", "núñez": "[a-z][ø-ÿ][ß-ö][a-z]{2}"}
+    addresses = [f"{mailbox}@example.com" for mailbox in scripts]
+    new = rewritten(spark, addresses)
+    assert not set(new) & set(addresses)
+    assert all(re.fullmatch(f"{form}@example.com", one) for form, one in zip(scripts.values(), new))
+    assert rewritten(spark, new, reveal) == addresses
+    assert all(chr(c).isalnum() for span in ALPHABETS for c in range(ord(span[0]), ord(span[2]) + 1))
+
+
+def test_a_day_has_one_pseudonym_however_it_is_written(spark):
+    forms = {
+        "2024-03-05": "%Y-%m-%d",
+        "03-05-2024": "%m-%d-%Y",
+        "March 05, 2024": "%B %d, %Y",
+        "Mar 5, 2024": "%b %d, %Y",
+        "05 March 2024": "%d %B %Y",
+        "5 Mar 2024": "%d %b %Y",
+    }
+    [day] = set(map(datetime.strptime, rewritten(spark, forms), forms.values()))
+    assert day != datetime(2024, 3, 5)
+
+
 def test_query_changes_the_personal_data_of_the_sample_and_nothing_else(spark, sample_dir):
     personal = re.compile(r"[\w.]+@[\w.]+\.\w+|\b\d{16}\b|\+1 \(\d+\) \d+-\d+|\d+(?:\.\d+){3}")
     before = {doc["doc_id"]: doc["text"] for doc in read_rows(sample_dir, "documents")}
