@@ -78,7 +78,7 @@ def jaccard_join(
     rows = store(map_batches(texts, summarise, _SUMMARY))
 
     linkable = texts.join(broadcast_if_small(store_slim(_linkable(rows, similarity))), "id")
-    sets = store(map_batches(linkable, partial(_expand, width=width), _SET))
+    sets = _once_per_id(store(map_batches(linkable, partial(_expand, width=width), _SET)))
     prefixes = store(_prefixes(sets, similarity))
     if boundary is None:
         boundary = cheapest_boundary(_size_classes(prefixes), similarity)
@@ -138,6 +138,14 @@ def _expand(batch: pa.RecordBatch, width: int) -> Iterator[dict]:
     yield {"id": batch["id"], "copies": batch["copies"], "size": sizes, "values": sets}
 
 
+def _once_per_id(sets: DataFrame) -> DataFrame:
+    """Drop the sets that repeated rows yield again. Only sets with copies are shuffled for it."""
+    copied = sets.where("copies > 1")
+    if copied.groupBy("id").count().where("count > 1").isEmpty():
+        return sets
+    return sets.where("copies = 1").union(store(copied.dropDuplicates(["id"])))
+
+
 def _least_overlap(similarity: Fraction) -> Column:
     """How many shingles a set of ``size`` shares with any set that it links with."""
     rounded_up = F.col("size") * similarity.numerator + similarity.denominator - 1
