@@ -3,8 +3,13 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from orderloom.models import journeys
 from orderloom.queries import feed, keyed, lake, monitoring, products, sales
+from orderloom.session import cached, materialize
+from orderloom.sources.tables import read_table
+from orderloom.streaming.subscription import rebatch
 
 
 @pytest.fixture
@@ -51,3 +56,29 @@ def test_newest_errors_need_no_full_sort(plan_of):
 )
 def test_no_cross_joins_and_no_python_per_row(plan_of, query):
     assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan_of(query))
+
+
+def test_rebatching_samples_nothing_and_stores_nothing(spark, sample_dir, plan_of):
+    deliveries = read_table(spark, sample_dir, "stream_batches")
+    batches = rebatch(deliveries)
+    assert batches.inputFiles() == deliveries.inputFiles()
+    plan = plan_of(lambda *_: batches)
+    assert not re.search("rangepartitioning|ExistingRDD|InMemoryRelation", plan)
+
+
+def test_journey_ranks_iterate_over_several_tasks_without_python(plan_of, monkeypatch):
+    tasks, plans = [], []
+
+    def counted(links):
+        tasks.append(links.select(F.spark_partition_id()).distinct().count())
+        return cached(links)
+
+    def explained(rows):
+        plans.append(plan_of(lambda *_: rows))
+        return materialize(rows)
+
+    monkeypatch.setattr(journeys, "cached", counted)
+    monkeypatch.setattr(journeys, "materialize", explained)
+    plans.append(plan_of(products.product_journey_rank))
+    assert len(tasks) == 1 and tasks[0] > 1
+    assert not re.search("InPandas|InArrow|EvalPython", "".join(plans))
