@@ -4,7 +4,7 @@ Words that toxic documents hold far more often than clean ones become candidates
 regression then weighs them together, which discounts words that merely share a text with abuse.
 """
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import replace
 
@@ -34,7 +34,6 @@ def train_lexicon(
     docs: DataFrame,
     labels: DataFrame,
     starter: Lexicon = STARTER_LEXICON,
-    max_terms: int = 2000,
     sample_per_class: int = 4000,
     id_column: str = "doc_id",
     text_column: str = "text",
@@ -43,7 +42,7 @@ def train_lexicon(
 ) -> Lexicon:
     """Extend and reweigh ``starter`` by ``labels`` of 1 for toxic and 0 for clean.
 
-    Words are counted over all labelled documents, and the ``max_terms`` most telling ones join the
+    Words are counted over all labelled documents, and every telling one is a candidate for the
     lexicon. The weights are fitted on at most ``sample_per_class`` documents of each label, drawn
     by id. Null labels and labels without a document are ignored, a document with conflicting labels
     is toxic, and unless both labels occur the result is ``starter``.
@@ -60,11 +59,15 @@ def train_lexicon(
     if len(sizes) < 2:
         return starter
 
+    class_size = F.when(F.col("toxic"), sizes[True]).otherwise(sizes[False])
+    place = draw(F.col("id"), seed) * class_size
+    drawn = labelled.withColumns({"draw": place, "sampled": place < sample_per_class})
+
     known = Matcher(starter).weights
-    evidence = _telling_words(labelled, sizes, max_terms) | dict.fromkeys(known, _AMPLE_EVIDENCE)
+    evidence = _telling_words(drawn, sizes) | dict.fromkeys(known, _AMPLE_EVIDENCE)
     terms = sorted(evidence)
     draft = replace(starter, weights={term: known.get(term, 0.0) for term in terms})
-    sample = _matched_sample(labelled, sizes, draft, sample_per_class, seed)
+    sample = _matched_sample(drawn, draft, sample_per_class)
 
     spreads = [_WEIGHT_SPREAD * min(1, evidence[term] / _AMPLE_EVIDENCE) ** 2 for term in terms]
     *weights, bias = _fit_logistic(
@@ -77,43 +80,46 @@ def train_lexicon(
     return Lexicon({t: w for t, w in zip(terms, weights) if w > 0}, starter.exceptions, bias)
 
 
-def _telling_words(labelled: DataFrame, sizes: dict[bool, int], count: int) -> dict[str, float]:
-    """The words that best tell toxic documents from clean ones, by log-likelihood ratio."""
+def _telling_words(drawn: DataFrame, sizes: dict[bool, int]) -> dict[str, float]:
+    """The words that tell toxic documents from clean ones, each with its log-likelihood ratio.
+
+    Words do not compete for places. One that no sampled document holds would leave the fit with a
+    weight of zero, so it is not collected, and the result grows with the sample, not the corpus.
+    """
 
     def count_holders(batch: pa.RecordBatch) -> Iterator[dict]:
-        folder, holders = Folder(), {True: Counter(), False: Counter()}
-        for text, toxic in zip(batch["text"].to_pylist(), batch["toxic"].to_pylist()):
-            holders[toxic].update(set(folder.fold(text).split()))
-        for toxic, words in holders.items():
+        folder, holders = Folder(), defaultdict(Counter)
+        for row in batch.to_pylist():
+            holders[row["toxic"], row["sampled"]].update(set(folder.fold(row["text"]).split()))
+        for (toxic, sampled), words in holders.items():
             counts = np.fromiter(words.values(), np.int64)
             yield {
                 "word": pa.array(list(words), pa.string()),
                 "toxic": counts * toxic,
                 "clean": counts * (not toxic),
+                "sampled": counts * sampled,
             }
 
-    partial_counts = map_batches(labelled, count_holders, "word string, toxic long, clean long")
+    schema = "word string, toxic long, clean long, sampled long"
+    partial_counts = map_batches(drawn.select("text", "toxic", "sampled"), count_holders, schema)
     toxic, clean, share = F.col("toxic"), F.col("clean"), sizes[True] / sum(sizes.values())
     evidence = sum(
         F.when(seen > 0, seen * F.log(seen / ((toxic + clean) * expected))).otherwise(0.0)
         for seen, expected in ((toxic, share), (clean, 1 - share))
     )
-    best = (
+    telling = (
         partial_counts.where(F.length("word") <= _LONGEST_WORD)
         .groupBy("word")
-        .agg(F.sum(toxic).alias("toxic"), F.sum(clean).alias("clean"))
+        .agg(*[F.sum(name).alias(name) for name in ("toxic", "clean", "sampled")])
+        .where(F.col("sampled") > 0)
         .where(toxic >= _LEAST_DOCUMENTS)
         .where(toxic / sizes[True] >= _LEAST_LIFT * clean / sizes[False])
         .select("word", evidence.alias("evidence"))
-        .orderBy(F.desc("evidence"), "word")
-        .limit(count)
     )
-    return dict(best.collect())
+    return dict(telling.collect())
 
 
-def _matched_sample(
-    labelled: DataFrame, sizes: dict[bool, int], lexicon: Lexicon, per_class: int, seed: int
-) -> pa.Table:
+def _matched_sample(drawn: DataFrame, lexicon: Lexicon, per_class: int) -> pa.Table:
     """For each document of the sample: its label, its distinct terms and their scaled counts."""
 
     def match_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -126,11 +132,9 @@ def _matched_sample(
             kept = batch.select(["toxic", "draw"]).append_column("terms", terms)
             yield kept.append_column("values", pa.array(values, pa.list_(pa.float64())))
 
-    class_size = F.when(F.col("toxic"), sizes[True]).otherwise(sizes[False])
-    drawn = labelled.withColumn("draw", draw(F.col("id"), seed))
     schema = "toxic boolean, draw double, terms array<string>, values array<double>"
-    matched = drawn.where(F.col("draw") * class_size < per_class).mapInArrow(match_all, schema)
-    return matched.orderBy(F.col("draw") * class_size).limit(2 * per_class).toArrow()
+    matched = drawn.where("sampled").mapInArrow(match_all, schema)
+    return matched.orderBy("draw").limit(2 * per_class).toArrow()
 
 
 def _fit_logistic(

@@ -10,6 +10,7 @@ from orderloom.llm.toxicity_training import train_lexicon
 from tests.llm.corpus import frame, prose, read_rows
 
 MATCHER = Matcher(STARTER_LEXICON)
+INSULTS = ["zorp", "blix", "quaw"]
 
 
 @pytest.mark.parametrize(
@@ -61,6 +62,31 @@ def test_new_terms_are_learned_but_not_the_words_of_a_copied_text(spark):
     assert [row.toxicity >= 0.5 for row in sorted(scored.collect())] == [True] * 2 + [False] * 3
 
 
+def insulting_texts():
+    """(text, label) rows in which each of the ``INSULTS`` is in 20 toxic texts and 3 clean ones."""
+    toxic = [prose(at, 60, "abc") + f" {INSULTS[at % 3]}" * 3 for at in range(60)]
+    clean = [prose(at, 60, "abc") + f" {INSULTS[at % 3]}" * (at < 69) for at in range(60, 600)]
+    return [(text, 1) for text in toxic] + [(text, 0) for text in clean]
+
+
+def learn(spark, rows, **options):
+    docs, labels = (list(enumerate(column)) for column in zip(*rows))
+    return train_lexicon(frame(spark, "documents", docs), frame(spark, "labels", labels), **options)
+
+
+def flagged_insults(lexicon):
+    matcher, unseen = Matcher(lexicon), prose("unseen", 60, "abc")
+    return [insult for insult in INSULTS if matcher.score(unseen + f" {insult}" * 3) >= 0.5]
+
+
+def test_near_copies_of_a_long_text_do_not_crowd_out_other_insults(spark):
+    bystanders = prose(-1, 3500, "mnopqrs")
+    near_copies = [(f"{bystanders} idiot {at}", 1) for at in range(25)]
+    lexicon = learn(spark, insulting_texts() + near_copies)
+    assert flagged_insults(lexicon) == INSULTS
+    assert Matcher(lexicon).score(" ".join(bystanders.split()[:60])) < 0.5
+
+
 def test_held_out_accuracy_on_the_sample(spark, sample_dir):
     truth = {row["doc_id"]: row["toxic"] for row in read_rows(sample_dir, "labels")}
     result = queries.document_toxicity(spark, sample_dir).collect()
