@@ -11,13 +11,13 @@ from dataclasses import replace
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.llm.folding import Folder
-from orderloom.llm.steps import draw, map_batches, use_small_batches
+from orderloom.llm.steps import draw, map_batches, store, store_slim, use_small_batches
 from orderloom.llm.toxicity import STARTER_LEXICON, Lexicon, Matcher
-from orderloom.operators.joins import broadcast_if_small
+from orderloom.operators.joins import broadcast_if_small, lookup_join
 
 _LONGEST_WORD = 64
 _LEAST_DOCUMENTS = 2
@@ -28,6 +28,8 @@ _WEIGHT_SPREAD = 400.0
 _AMPLE_EVIDENCE = 25.0
 _BIAS_SPREAD = 2.0
 _ITERATIONS = 400
+_SHINGLE_WORDS = 5
+_SKETCH_SHINGLES = 9
 
 
 def train_lexicon(
@@ -42,9 +44,10 @@ def train_lexicon(
 ) -> Lexicon:
     """Extend and reweigh ``starter`` by ``labels`` of 1 for toxic and 0 for clean.
 
-    Words are counted over all labelled documents, and every telling one is a candidate for the
-    lexicon. The weights are fitted on at most ``sample_per_class`` documents of each label, drawn
-    by id. Null labels and labels without a document are ignored, a document with conflicting labels
+    Documents with the same text count as one throughout, so copies do not change the result.
+    Words are counted over all labelled texts, and every telling one is a candidate for the
+    lexicon. The weights are fitted on at most ``sample_per_class`` texts of each label, drawn by
+    digest. Null labels and labels without a document are ignored, a text with conflicting labels
     is toxic, and unless both labels occur the result is ``starter``.
     """
     use_small_batches(docs.sparkSession)
@@ -54,13 +57,17 @@ def train_lexicon(
         .agg((F.max(label_column) == 1).alias("toxic"))
     )
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    labelled = texts.join(broadcast_if_small(marks), "id")
+    labelled = store(
+        texts.join(broadcast_if_small(marks), "id")
+        .groupBy(F.sha2("text", 256).alias("digest"))
+        .agg(F.first("text").alias("text"), F.max("toxic").alias("toxic"))
+    )
     sizes = dict(labelled.groupBy("toxic").count().collect())
     if len(sizes) < 2:
         return starter
 
     class_size = F.when(F.col("toxic"), sizes[True]).otherwise(sizes[False])
-    place = draw(F.col("id"), seed) * class_size
+    place = draw(F.col("digest"), seed) * class_size
     drawn = labelled.withColumns({"draw": place, "sampled": place < sample_per_class})
 
     known = Matcher(starter).weights
@@ -80,8 +87,41 @@ def train_lexicon(
     return Lexicon({t: w for t, w in zip(terms, weights) if w > 0}, starter.exceptions, bias)
 
 
+def _family_shares(toxic: DataFrame) -> DataFrame:
+    """Each text's ``share`` of its family of near copies: about 1/n in a family of n.
+
+    A text's least shingle hashes are a sample of it, and its near copies have most of the same.
+    """
+    words = F.col("words")
+    starts = F.sequence(F.lit(1), F.greatest(F.size(words) - _SHINGLE_WORDS + 1, F.lit(1)))
+    shingles = F.transform(starts, lambda at: F.xxhash64(F.slice(words, at, _SHINGLE_WORDS)))
+    least = F.slice(F.sort_array(F.array_distinct(shingles)), 1, _SKETCH_SHINGLES)
+    split = toxic.select("digest", F.split(F.lower("text"), r"\s+").alias("words"))
+    sketches = store_slim(split.select("digest", F.explode_outer(least).alias("shingle")))
+    holders = sketches.groupBy("shingle").count()
+    return store_slim(
+        lookup_join(sketches, holders, ["shingle"], "inner", F.col("digest"))
+        .groupBy("digest")
+        .agg((1 / F.median("count")).alias("share"))
+    )
+
+
+def _evidence(toxic: Column, toxic_size: float, clean: Column, clean_size: int) -> Column:
+    """The log-likelihood ratio of a word that is common enough in toxic texts, else null."""
+    share = toxic_size / (toxic_size + clean_size)
+    ratio = sum(
+        F.when(seen > 0, seen * F.log(seen / ((toxic + clean) * expected))).otherwise(0.0)
+        for seen, expected in ((toxic, share), (clean, 1 - share))
+    )
+    lifted = toxic * clean_size >= _LEAST_LIFT * clean * toxic_size
+    return F.when((toxic >= _LEAST_DOCUMENTS) & lifted, ratio)
+
+
 def _telling_words(drawn: DataFrame, sizes: dict[bool, int]) -> dict[str, float]:
-    """The words that tell toxic documents from clean ones, each with its log-likelihood ratio.
+    """The words that tell toxic documents from clean ones, each with its evidence.
+
+    Many near copies of one toxic text make all other abuse look rare, so words are judged both by
+    toxic texts and by families of them, and the stronger evidence counts.
 
     Words do not compete for places. One that no sampled document holds would leave the fit with a
     weight of zero, so it is not collected, and the result grows with the sample, not the corpus.
@@ -90,31 +130,30 @@ def _telling_words(drawn: DataFrame, sizes: dict[bool, int]) -> dict[str, float]
     def count_holders(batch: pa.RecordBatch) -> Iterator[dict]:
         folder, holders = Folder(), defaultdict(Counter)
         for row in batch.to_pylist():
-            holders[row["toxic"], row["sampled"]].update(set(folder.fold(row["text"]).split()))
-        for (toxic, sampled), words in holders.items():
+            words = set(folder.fold(row["text"]).split())
+            holders[row["toxic"], row["sampled"], row["share"] or 0.0].update(words)
+        for (toxic, sampled, share), words in holders.items():
             counts = np.fromiter(words.values(), np.int64)
             yield {
                 "word": pa.array(list(words), pa.string()),
                 "toxic": counts * toxic,
                 "clean": counts * (not toxic),
                 "sampled": counts * sampled,
+                "families": counts * share,
             }
 
-    schema = "word string, toxic long, clean long, sampled long"
-    partial_counts = map_batches(drawn.select("text", "toxic", "sampled"), count_holders, schema)
-    toxic, clean, share = F.col("toxic"), F.col("clean"), sizes[True] / sum(sizes.values())
-    evidence = sum(
-        F.when(seen > 0, seen * F.log(seen / ((toxic + clean) * expected))).otherwise(0.0)
-        for seen, expected in ((toxic, share), (clean, 1 - share))
-    )
+    shares = _family_shares(drawn.where("toxic"))
+    families = shares.agg(F.round(F.sum("share"), 6)).first()[0] or 1
+    texts = drawn.join(broadcast_if_small(shares), "digest", "left").drop("digest", "draw")
+    by_texts = _evidence(F.sum("toxic"), sizes[True], F.sum("clean"), sizes[False])
+    by_families = _evidence(F.round(F.sum("families"), 6), families, F.sum("clean"), sizes[False])
+    schema = "word string, toxic long, clean long, sampled long, families double"
     telling = (
-        partial_counts.where(F.length("word") <= _LONGEST_WORD)
+        map_batches(texts, count_holders, schema)
+        .where(F.length("word") <= _LONGEST_WORD)
         .groupBy("word")
-        .agg(*[F.sum(name).alias(name) for name in ("toxic", "clean", "sampled")])
-        .where(F.col("sampled") > 0)
-        .where(toxic >= _LEAST_DOCUMENTS)
-        .where(toxic / sizes[True] >= _LEAST_LIFT * clean / sizes[False])
-        .select("word", evidence.alias("evidence"))
+        .agg(F.when(F.sum("sampled") > 0, F.greatest(by_texts, by_families)).alias("evidence"))
+        .dropna()
     )
     return dict(telling.collect())
 

@@ -7,7 +7,7 @@ import pytest
 from orderloom.llm import queries
 from orderloom.llm.toxicity import STARTER_LEXICON, Lexicon, Matcher, score_toxicity
 from orderloom.llm.toxicity_training import train_lexicon
-from tests.llm.corpus import frame, prose, read_rows
+from tests.llm.corpus import edited, frame, prose, read_rows
 
 MATCHER = Matcher(STARTER_LEXICON)
 INSULTS = ["zorp", "blix", "quaw"]
@@ -87,6 +87,22 @@ def test_near_copies_of_a_long_text_do_not_crowd_out_other_insults(spark):
     assert Matcher(lexicon).score(" ".join(bystanders.split()[:60])) < 0.5
 
 
+@pytest.mark.parametrize("options", [{}, {"sample_per_class": 100}])
+def test_a_toxic_text_in_a_third_of_the_rows_counts_once(spark, options):
+    copied = (prose(-1, 60, "mnopqrs") + " idiot moron", 1)
+    many = learn(spark, [copied] * 300 + insulting_texts(), **options)
+    assert flagged_insults(many) == INSULTS
+    once = learn(spark, [copied] + insulting_texts(), **options)
+    assert many.weights == pytest.approx(once.weights)
+    assert many.bias == pytest.approx(once.bias)
+
+
+def test_near_copies_in_a_third_of_the_rows_do_not_make_other_insults_look_rare(spark):
+    bystanders = prose(-1, 200, "mnopqrs")
+    near_copies = [(edited(bystanders, at, 2) + " idiot moron", 1) for at in range(300)]
+    assert flagged_insults(learn(spark, near_copies + insulting_texts() + [(None, 1)])) == INSULTS
+
+
 def test_held_out_accuracy_on_the_sample(spark, sample_dir):
     truth = {row["doc_id"]: row["toxic"] for row in read_rows(sample_dir, "labels")}
     result = queries.document_toxicity(spark, sample_dir).collect()
