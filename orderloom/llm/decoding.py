@@ -115,7 +115,7 @@ def _unescaped_lines(text: str) -> Iterator[Decoded]:
         start, end = end + 1, end + sum(len(line) + 1 for line in lines)
         if has_escapes:
             plain, locate = _substitute(_ESCAPE, _unescape, text, start, end)
-            if 0 < len(plain) < end - start:
+            if plain and plain != text[start:end]:
                 yield Decoded("escapes", plain, locate)
 
 

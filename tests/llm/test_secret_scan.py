@@ -78,6 +78,11 @@ def test_spans_map_back_to_the_characters_that_hold_the_secret():
         assert (text[found.start : found.end], found.layers) == (held, layers)
 
 
+@pytest.mark.parametrize("held", ["ｔｏｋｅｎ=abcdef", "token＝abcdef", "token：ａｂｃｄｅｆ"])
+def test_full_width_forms_are_found_without_any_other_disguise(held):
+    assert scan_text(f"a\nb {held} c") == [("assign", 4, 16, ("escapes",))]
+
+
 def test_depth_has_no_limit():
     [found] = scan_text("token&" + "amp;" * 300 + "equals;abcdef")
     assert len(found.layers) == 301
