@@ -50,18 +50,23 @@ _COMPRESSED = re.compile(COMPRESSED)
 _DAMAGE = (zlib.error, lzma.LZMAError, zstandard.ZstdError, OSError)
 # Input is fed in steps this small so that no step can expand beyond some tens of megabytes.
 _FEED_BYTES = 32
+_CHUNK_CHARS = 1024**2
 
 
 class Decoded(NamedTuple):
-    """The decoded form of part of a text. ``locate`` maps a span of it back into that text."""
+    """The decoded form of part of a text. ``locate`` maps a span of it back into that text.
+
+    A compressed stream also has a ``rest``: the chunks, if any, that follow ``text``.
+    """
 
     encoding: str
     text: str
     locate: Callable[[int, int], Span]
+    rest: Iterator[str] | None = None
 
 
 def unwrap(text: str, limit: int) -> Iterator[Decoded]:
-    """Every part of ``text`` that can be decoded. Decompression stops once it is past ``limit``."""
+    """Every part of ``text`` that can be decoded. Decompression pauses once past ``limit``."""
     yield from _unescaped_lines(text)
     yield from _base64_runs(text)
     yield from _compressed_streams(text, limit)
@@ -135,18 +140,35 @@ def _base64_runs(text: str) -> Iterator[Decoded]:
             yield Decoded("base64", data.decode("latin-1"), locate)
 
 
-def _compressed_streams(text: str, limit: int) -> Iterator[Decoded]:
-    """Each stream as far as it is sound. Any span in it maps to the whole stream."""
-    for opening in _COMPRESSED.finditer(text):
-        decoder, data = _FORMATS[opening.lastgroup][1](), bytearray()
-        end = opening.start()
-        while end < len(text) and len(data) <= limit and not decoder.eof:
-            step = text[end : end + _FEED_BYTES].encode("latin-1", "replace")
+class _Stream:
+    """A compressed stream within a text, decompressed only as far as it has been read."""
+
+    def __init__(self, text: str, opening: re.Match):
+        self._text, self._decoder = text, _FORMATS[opening.lastgroup][1]()
+        self._start = self._end = opening.start()
+        self._is_finished = False
+
+    def read(self, limit: int = _CHUNK_CHARS) -> str:
+        """The next part, which ends once it is past ``limit``; empty when no sound part is left."""
+        data = bytearray()
+        while not self._is_finished and len(data) <= limit:
+            step = self._text[self._end : self._end + _FEED_BYTES].encode("latin-1", "replace")
             try:
-                data += decoder.decompress(step)
+                data += self._decoder.decompress(step)
             except _DAMAGE:
-                break
-            end += len(step) - len(decoder.unused_data)
-        if data:
-            whole = opening.start(), end
-            yield Decoded(opening.lastgroup, data.decode("latin-1"), lambda *_, span=whole: span)
+                self._is_finished = True
+            else:
+                self._end += len(step) - len(self._decoder.unused_data)
+                self._is_finished = self._decoder.eof or self._end == len(self._text)
+        return data.decode("latin-1")
+
+    def locate(self, *_: int) -> Span:
+        return self._start, self._end
+
+
+def _compressed_streams(text: str, limit: int) -> Iterator[Decoded]:
+    """Each stream as far as it is sound. Any span in it maps to all of it that has been read."""
+    for opening in _COMPRESSED.finditer(text):
+        stream = _Stream(text, opening)
+        if head := stream.read(limit):
+            yield Decoded(opening.lastgroup, head, stream.locate, iter(stream.read, ""))

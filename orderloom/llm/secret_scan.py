@@ -6,7 +6,8 @@ batch first picks the texts that hold a keyword, a key shape or anything that co
 
 import re
 from collections import deque
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from itertools import chain
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -42,6 +43,9 @@ _OF_INTEREST = "|".join(
     ]
 )
 _EXPANSION = 16
+_SPACES = re.compile("  +")
+# Longer than any match that does not count yet, once each run of spaces is a single one.
+_OVERLAP = 64
 _FINDING = pa.struct(
     {"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "layers": pa.list_(pa.string())}
 )
@@ -67,6 +71,24 @@ class _Layer(NamedTuple):
         return span
 
 
+def _kinds_in(chunks: Iterable[str]) -> list[str]:
+    """The kinds that the rules find in the joined ``chunks``, which are all read, one at a time."""
+    tails = dict.fromkeys(RULES, "")
+    for chunk in chunks:
+        for kind, tail in list(tails.items()):
+            pattern, least = RULES[kind]
+            text, settled = _SPACES.sub(" ", tail + chunk), 0
+            for match in pattern.finditer(text):
+                if len(match[1]) >= least:
+                    del tails[kind]
+                    break
+                # A match that reaches the end may go on in the next chunk.
+                settled = match.end() if match.end() < len(text) else match.start()
+            else:
+                tails[kind] = text[max(settled, len(text) - _OVERLAP) :]
+    return [kind for kind in RULES if kind not in tails]
+
+
 def scan_text(text: str, decoded_chars: int = DECODED_CHARS) -> list[Finding]:
     """The findings in one text, by start, kind and end.
 
@@ -79,20 +101,27 @@ def scan_text(text: str, decoded_chars: int = DECODED_CHARS) -> list[Finding]:
         place = layer.in_document(span)
         found.setdefault((kind, place), Finding(kind, *place, layer.encodings))
 
-    worklist, seen = deque([_Layer(text)]), set()
-    allowance = decoded_chars + _EXPANSION * len(text)
-    while worklist:
-        layer = worklist.popleft()
+    def search(layer: _Layer) -> None:
         for kind, (pattern, least) in RULES.items():
             for match in pattern.finditer(layer.text):
                 if len(match[1]) >= least:
                     report(kind, layer, match.span())
 
-        for encoding, decoded, locate in unwrap(layer.text, allowance):
+    worklist, seen = deque([_Layer(text)]), set()
+    allowance = decoded_chars + _EXPANSION * len(text)
+    while worklist:
+        layer = worklist.popleft()
+        search(layer)
+        for encoding, decoded, locate, rest in unwrap(layer.text, allowance):
             inner = _Layer(decoded, (*layer.encodings, encoding), (*layer.ways_back, locate))
             content = xxh3_128_digest(decoded.encode(errors="surrogatepass"))
             identity = inner.in_document((0, len(decoded))), content
             if len(decoded) > allowance:
+                if rest is None:
+                    search(inner)
+                else:
+                    for kind in _kinds_in(chain([decoded], rest)):
+                        report(kind, inner, (0, len(decoded)))
                 report(OVERSIZED, inner, (0, len(decoded)))
             elif identity not in seen:
                 seen.add(identity)
@@ -110,8 +139,9 @@ def find_secrets(
     empty, and in all that can be decoded from it. Spans always refer to the text as it is stored.
     Null and empty texts have no findings, and repeated rows have the same ones.
 
-    A text may decode to 16 times its length and ``decoded_chars`` more. A part that would go beyond
-    that, such as a decompression bomb, is not passed as clean but reported as ``oversized``.
+    A text's layers are kept for further decoding up to 16 times its length and ``decoded_chars``
+    more. A part beyond that is still searched to its end, a compressed one in chunks. Encodings
+    nested in it are not taken off, so it is also reported as ``oversized``.
     """
     use_small_batches(docs.sparkSession)
 

@@ -103,6 +103,36 @@ def test_a_bomb_is_reported_and_a_cut_stream_is_read_as_far_as_it_goes():
     assert [one.layers for one in scan_text(cut)] == [("base64", "gzip")]
 
 
+@pytest.mark.parametrize("name", ["gzip", "zlib", "bzip2", "xz", "zstd"])
+def test_an_oversized_stream_is_searched_to_its_end(name):
+    filler = prose(1, 200) + " ." * 700_000
+    hidden = ENCODERS[name](f"{SECRET} {filler} AKIA{'A' * 16} {filler} {'0a' * 12}")
+    found = [one for one in scan_text(hidden, decoded_chars=0) if one.layers == ("base64", name)]
+    assert [one.kind for one in found] == ["assign", "access", "hex", "oversized"]
+    assert {(one.start, one.end) for one in found} == {(0, len(hidden.rstrip("=")))}
+
+
+@pytest.mark.parametrize(
+    "text",
+    [SECRET, f"token{' ' * 200}={' ' * 200}abcdef", "token=token: abcdef", "0a" * 12, "a" * 23],
+)
+def test_chunk_boundaries_neither_hide_nor_make_a_secret(monkeypatch, text):
+    def in_chunks(_, limit):
+        chunks = (text[at : at + size] for at in range(0, len(text), size))
+        yield Decoded("gzip", "!" * (limit + 1), lambda start, end: (0, 1), chunks)
+
+    monkeypatch.setattr(secret_scan, "unwrap", in_chunks)
+    expected = [span.partition(":")[0] for span in plain_spans(text)]
+    for size in range(1, 30):
+        assert [one.kind for one in scan_text("x", decoded_chars=0)] == [*expected, "oversized"]
+
+
+def test_an_escaped_line_beyond_the_allowance_is_searched():
+    text = "token&" + "amp;" * 16 + "equals;abcdef" + " ." * 5000
+    found = scan_text(text, decoded_chars=0)
+    assert [one[:3] for one in found] == [("assign", 0, 83), ("oversized", 0, len(text))]
+
+
 def test_query_on_the_sample_and_odd_rows(spark, sample_dir, tmp_path):
     texts = [None, "", "token=short", "token=token: abcdef", "ſecret=abcdef", "AKIA" + "A" * 15]
     texts += ["😀 API_KEY : '" + "0a" * 12, "AKIA" + "1" * 24, f"{prose(1, 90_000)} {SECRET}"]
