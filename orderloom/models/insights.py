@@ -27,8 +27,10 @@ _SUMS = ["orders", "revenue", "squares", "logs", "log_squares"]
 # Scales a median absolute deviation to the standard deviation of normal data.
 _MAD_TO_DEVIATION = 1.4826
 _LEAST_WEEKS = 4
-# A longer run of days without orders is taken to lie between the shop and a misdated order.
-_LONGEST_OUTAGE = 28
+# Up to this many days without orders are judged one by one, and a longer run of them as a whole.
+_SHORT_PAUSE = 28
+# So many days of ordinary trade close together are the shop at work, and not misdated orders.
+_REGULAR_DAYS = 3
 
 
 def auto_insights(
@@ -64,7 +66,7 @@ def auto_insights(
         .toDF("day", *_SLICE, *_SUMS)
     )
     days, periods = materialize(_shop_days(cells)), materialize(_periods(cells))
-    searches = [_unusual_days(days), _unusual_revenue(days), _leaders(cells)]
+    searches = [_unusual_days(days), _unusual_revenue(days), _outages(cells, days), _leaders(cells)]
     searches += [_share_shifts(periods), _value_shifts(periods), _trends(periods)]
     gap = F.abs(F.col("observed") - F.col("expected"))
     clear = reduce(DataFrame.union, searches).filter(F.col("score").between(min_score, 1e308))
@@ -96,12 +98,20 @@ def _totals() -> list[Column]:
     return [F.sum(name).alias(name) for name in _SUMS]
 
 
+def _by_date() -> WindowSpec:
+    return Window.partitionBy(*_SLICE).orderBy(F.unix_date("day"))
+
+
+def _pause() -> Column:
+    """How many days without orders lie between each day and the next that has some."""
+    return F.datediff(F.lead("day").over(_by_date()), "day") - 1
+
+
 def _shop_days(cells: DataFrame) -> DataFrame:
-    """The shop's days, with empty ones for its outages, on weekdays that have enough of them."""
+    """The shop's days, with empty ones for short pauses, on weekdays that have enough of them."""
     day = F.col("day")
     trading = cells.filter(F.col("dimension") == _SHOP)
-    pause = F.datediff(F.lead(day).over(Window.partitionBy(*_SLICE).orderBy(day)), day) - 1
-    until = F.date_add(day, F.when(pause <= _LONGEST_OUTAGE, pause).otherwise(0))
+    until = F.date_add(day, F.when(_pause() <= _SHORT_PAUSE, _pause()).otherwise(0))
     return (
         trading.withColumn("until", until)
         .select(*_SLICE, F.explode(F.sequence(day, "until")).alias("day"))
@@ -118,7 +128,7 @@ def _same_weekday() -> WindowSpec:
 
 
 def _against_weekday(days: DataFrame, measure: str, variance: str) -> DataFrame:
-    """Add what is ``usual`` on each day's weekday, and the ``distance`` from it in deviations.
+    """Add what is ``usual`` on a day's weekday, its ``deviation``, and the ``distance`` in those.
 
     ``variance`` is how much the measure would vary if orders came by chance alone.
     """
@@ -126,7 +136,7 @@ def _against_weekday(days: DataFrame, measure: str, variance: str) -> DataFrame:
     scatter = F.median(F.abs(gap)).over(_same_weekday()) * _MAD_TO_DEVIATION
     deviation = F.greatest(scatter, F.sqrt(F.median(variance).over(_same_weekday())))
     compared = days.withColumn("usual", F.median(measure).over(_same_weekday()))
-    return compared.withColumn("distance", F.try_divide(gap, deviation))
+    return compared.withColumns({"deviation": deviation, "distance": F.try_divide(gap, deviation)})
 
 
 def _day_finding(days: DataFrame, kind: str, measure: str) -> DataFrame:
@@ -152,6 +162,44 @@ def _unusual_revenue(days: DataFrame) -> DataFrame:
     return _day_finding(_against_weekday(days, "revenue", "squares"), "unusual_revenue", "revenue")
 
 
+def _outages(cells: DataFrame, days: DataFrame) -> DataFrame:
+    """Long pauses with regular trade before and after them, against the usual of all their days."""
+    day, weekday = F.col("day"), F.weekday("day")
+    weekdays = F.broadcast(
+        _against_weekday(days, "orders", "orders")
+        .select(weekday.alias("weekday"), "usual", "deviation")
+        .distinct()
+    )
+    ordinary = F.col("orders") >= F.col("usual") / 2
+    nearby = F.count_if(ordinary).over(_by_date().rangeBetween(-_SHORT_PAUSE, _SHORT_PAUSE))
+    history = Window.partitionBy(*_SLICE)
+    outages = (
+        cells.filter(F.col("dimension") == _SHOP)
+        .join(weekdays, weekday == F.col("weekday"), "left")
+        .withColumn("pause", _pause())
+        .withColumn("regular", F.when(ordinary & (nearby >= _REGULAR_DAYS), day))
+        .withColumn("opened", F.min("regular").over(history))
+        .withColumn("closed", F.max("regular").over(history))
+        .filter((F.col("pause") > _SHORT_PAUSE) & (day >= F.col("opened")))
+        .filter(day < F.col("closed"))
+        .select(*_SLICE, F.date_add(day, 1).alias("first"), F.date_add(day, "pause").alias("last"))
+        .withColumn("day", F.explode(F.sequence("first", "last")))
+        .join(weekdays, weekday == F.col("weekday"), "left")
+        .groupBy(*_SLICE, "first")
+        .agg(F.count("*"), F.sum("usual"), F.sqrt(F.sum(F.col("deviation") ** 2)))
+        .toDF(*_SLICE, "period_start", "days", "usual", "error")
+        .withColumns({"grain": F.lit("day"), "revenue": F.lit(0)})
+    )
+    headline = F.format_string(
+        "The shop took no orders for %d days from %s, against a usual %.0f.",
+        "days",
+        F.col("period_start").cast("string"),
+        "usual",
+    )
+    score = F.try_divide("usual", "error")
+    return _finding(outages, "outage", F.lit(0), F.col("usual"), score, headline)
+
+
 def _periods(cells: DataFrame) -> DataFrame:
     """Each value's sums in every day, week and month in which the ``shop`` sold, and ``overall``.
 

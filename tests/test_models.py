@@ -245,6 +245,24 @@ def test_insights_name_an_outage_a_vanished_category_dear_orders_and_new_members
     assert "true (is prime member) took 100.0% of the orders in the week of 2024-11-25" in headlines
 
 
+@pytest.mark.parametrize("pause", [28, 29, 200])
+def test_insights_name_an_outage_of_any_length_but_not_the_way_to_a_misdated_order(spark, pause):
+    monday = datetime(2024, 9, 30)
+    daily = dict.fromkeys([*range(42), *range(42 + pause, 84 + pause)], 100)
+    misdated = {-20_000: 100, -400: 1, -399: 1, -398: 1, 900: 1}
+    cells = [(monday + timedelta(day), "Toys", 10.0, n) for day, n in (daily | misdated).items()]
+    orders = spark.createDataFrame(cells, ["order_timestamp", "category", "total_amount", "n"])
+    orders = orders.withColumn("n", F.explode(F.sequence(F.lit(1), "n")))
+    empty = [row for row in insights.auto_insights(orders).collect() if row.observed == 0]
+
+    outages = [row for row in empty if row.kind == "outage"]
+    if pause == 28:
+        assert not outages and sum(row.kind == "unusual_day" for row in empty) == 28
+    else:
+        assert [(r.period_start, r.expected) for r in empty] == [(date(2024, 11, 11), 100 * pause)]
+        assert f"no orders for {pause} days from 2024-11-11" in outages[0].headline
+
+
 def test_every_insight_is_worded_and_significant(spark, data_dir):
     rows = sales.dashboard_auto_insights(spark, data_dir).collect()
     assert rows or not is_large(plain.feed_orders(data_dir))
