@@ -8,6 +8,8 @@ often it occurs, and the shard's suffix array and common prefixes show which win
 
 Boilerplate gives one anchor to countless different pieces. These are cut again with longer anchors,
 which tell their contexts apart, until an anchor is the window itself. So every shard stays small.
+A piece that its batch has held before is a repeat outright and enters no join, and the spans of the
+finer pieces are merged before they are handed back, so a common passage costs few rows per text.
 """
 
 from collections.abc import Iterator
@@ -61,8 +63,10 @@ def remove_repeats(
         F.coalesce(text_column, F.lit("")).cast("binary").alias("bytes"),
     )
     spans = _repeated_spans(texts.withColumn("copies", F.lit(1)), length, length * 3 // 4, crowd)
+    in_order = F.sort_array(F.collect_list(F.struct("start", "end")))
+    lists = _merge_spans(spans).groupBy("id").agg(in_order.alias("removed"))
     # The lists of spans grow with the corpus, and their files' size says little about their own.
-    marked = texts.join(store_slim(_merge_spans(spans)).hint("merge"), "id", "left")
+    marked = texts.join(store_slim(lists).hint("merge"), "id", "left")
     marked = marked.withColumn("removed", F.coalesce("removed", F.array().cast(_SPANS)))
     schema = f"id {dict(texts.dtypes)['id']}, n_bytes bigint, removed {_SPANS}, kept binary"
     return map_batches(marked, _strike_out, schema).withColumnRenamed("id", id_column)
@@ -73,7 +77,8 @@ def _repeated_spans(texts: DataFrame, length: int, slack: int, crowd: int) -> Da
 
     Anchors are ``slack`` bytes shorter than windows.
     """
-    places = _shared_places(texts, length, slack, crowd)
+    found = _places(texts, length, slack)
+    places = _shared_places(found.where("copies > 0"), slack, crowd)
     pieces = _distinct_pieces(texts, places)
     volume = dict(pieces.groupBy("crowded").sum("size").collect())
 
@@ -88,19 +93,29 @@ def _repeated_spans(texts: DataFrame, length: int, slack: int, crowd: int) -> Da
     )
     if True in volume:
         crowded = pieces.where("crowded").select(F.col("piece").alias("id"), "bytes", "copies")
-        spans = spans.union(_repeated_spans(crowded, length, slack // _TIGHTENING, crowd))
+        finer = _repeated_spans(crowded, length, slack // _TIGHTENING, crowd)
+        spans = spans.union(_merge_spans(finer))
 
     shifted = [(F.col("offset") + F.col(edge)).alias(edge) for edge in ("start", "end")]
-    return places.join(spans.withColumnRenamed("id", "piece"), "piece").select("id", *shifted)
+    placed = places.join(spans.withColumnRenamed("id", "piece"), "piece").select("id", *shifted)
+    outright = found.where("copies = 0").select("id", "offset", F.col("offset") + F.col("size"))
+    return placed.union(outright)
 
 
-def _shared_places(texts: DataFrame, length: int, slack: int, crowd: int) -> DataFrame:
-    """Where the pieces with a recurring anchor lie. They are named by digest and hold no text."""
+def _places(texts: DataFrame, length: int, slack: int) -> DataFrame:
+    """Where all pieces lie. They are named by digest and hold no text.
+
+    The first place of a piece in a batch counts the ``copies`` of the later ones, which have 0.
+    """
     schema = (
         f"id {dict(texts.dtypes)['id']}, offset bigint, size bigint, anchor bigint, "
         "piece binary, copies bigint, periodic boolean"
     )
-    places = store(map_batches(texts, partial(_find_pieces, length=length, slack=slack), schema))
+    return store(map_batches(texts, partial(_find_pieces, length=length, slack=slack), schema))
+
+
+def _shared_places(places: DataFrame, slack: int, crowd: int) -> DataFrame:
+    """The places whose anchor recurs, and whether that anchor is ``crowded``."""
     anchors = (
         places.groupBy("anchor")
         .agg(
@@ -123,13 +138,18 @@ def _find_pieces(batch: pa.RecordBatch, length: int, slack: int) -> Iterator[dic
     starts, ends, anchors, periodic = map(np.concatenate, zip(*slabs))
     rows, view = np.searchsorted(bounds, starts, "right") - 1, memoryview(data)
     digests = [xxh3_128_digest(view[a:b]) for a, b in zip(starts.tolist(), ends.tolist())]
+    pieces = pa.array(digests, pa.binary())
+    kinds = pieces.dictionary_encode().indices.to_numpy()
+    firsts = np.unique(kinds, return_index=True)[1]
+    copies = np.zeros(len(pieces), np.int64)
+    np.add.at(copies, firsts[kinds], batch["copies"].to_numpy()[rows])
     yield {
         "id": batch["id"].take(rows),
         "offset": starts - bounds[rows],
         "size": ends - starts,
         "anchor": anchors.view(np.int64),
-        "piece": pa.array(digests, pa.binary()),
-        "copies": batch["copies"].cast(pa.int64()).take(rows),
+        "piece": pieces,
+        "copies": copies,
         "periodic": periodic,
     }
 
@@ -186,7 +206,7 @@ def _distinct_pieces(texts: DataFrame, places: DataFrame) -> DataFrame:
 
 
 def _repeats_in_shard(shard: pa.Table, length: int) -> pa.Table:
-    """The runs of repeated windows within each piece of a shard."""
+    """The maximal runs of bytes that repeated windows cover within each piece of a shard."""
     bounds, text = text_bytes(shard["bytes"].combine_chunks())
     suffixes = two_stage_suffix_array(text)
     same_window = np.cumsum(common_prefixes(text, suffixes) < length)
@@ -199,7 +219,7 @@ def _repeats_in_shard(shard: pa.Table, length: int) -> pa.Table:
     repeated = np.sort(suffixes[(occurrences > 0) & (totals[same_window] > 1)])
 
     rows = np.searchsorted(bounds, repeated, "right") - 1
-    opens = changes(repeated - np.arange(len(repeated))) | changes(rows)
+    opens = (np.diff(repeated, prepend=0) > length) | changes(rows)
     closes, rows = np.roll(opens, -1), rows[opens]
     return pa.table(
         {
@@ -211,16 +231,15 @@ def _repeats_in_shard(shard: pa.Table, length: int) -> pa.Table:
 
 
 def _merge_spans(spans: DataFrame) -> DataFrame:
-    """Per id, the ordered list of maximal runs that overlapping or touching spans make up."""
+    """The maximal runs (id, start, end) that overlapping or touching spans make up."""
     in_order = Window.partitionBy("id").orderBy("start", "end")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
         spans.withColumn("opens", F.col("start") > reached)
         .withColumn("run", F.count_if("opens").over(in_order))
         .groupBy("id", "run")
-        .agg(F.struct(F.min("start").alias("start"), F.max("end").alias("end")).alias("span"))
-        .groupBy("id")
-        .agg(F.sort_array(F.collect_list("span")).alias("removed"))
+        .agg(F.min("start").alias("start"), F.max("end").alias("end"))
+        .drop("run")
     )
 
 

@@ -58,6 +58,23 @@ def test_odd_rows_and_a_crowded_passage(spark):
     assert sorted(found) == [(doc_id, *want) for (doc_id, _), want in zip(rows, expected)]
 
 
+def test_a_common_passage_costs_few_joined_rows_per_text(spark, monkeypatch):
+    passage = prose(1, 100)
+    texts = [f"{prose(seed, 20)} {passage} {prose(seed + 0.5, 20)}" for seed in range(2, 202)]
+    docs = frame(spark, "documents", list(enumerate(texts)))
+    join, joined = type(docs).join, []
+
+    def recorded(*arguments):
+        joined.append(join(*arguments))
+        return joined[-1]
+
+    monkeypatch.setattr(type(docs), "join", recorded)
+    result = sorted(remove_repeats(docs, length=400, crowd=16).collect())
+    found = [(r.n_bytes, list(map(tuple, r.removed)), bytes(r.kept)) for r in result]
+    assert found == list(by_counting_windows(texts, 400))
+    assert max(rows.count() for rows in joined) < 10 * len(texts)
+
+
 def test_query_on_the_sample(spark, sample_dir):
     docs = read_rows(sample_dir, "documents")
     expected = by_counting_windows([doc["text"] for doc in docs], 400)
