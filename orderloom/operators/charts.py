@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 from orderloom.functions.dates import instant_of
 from orderloom.functions.money import actual_discount_amount, discount_rate, highest_first
 from orderloom.operators.enrich import DAY_COLUMNS
+from orderloom.session import materialize
+
+SUBTOTAL_ROWS_PER_TASK = 500_000
 
 MEASURES: dict[str, Callable[[], Column]] = {
     "order_count": lambda: F.count("*"),
@@ -36,14 +39,20 @@ def breakdown_with_subtotals(orders: DataFrame, dimensions: Sequence[str]) -> Da
     ``cube`` would shuffle each customer once for every subset. Here orders are summed per customer
     and combination, which leaves even the busiest customer with few rows, and all subsets of a
     customer are then counted in place.
+
+    Spark would size those tasks by the sums they read, but they hold each sum once per subset. So
+    the sums are stored in the shared folder and counted, and the number of tasks grows with them.
     """
     cells = breakdown(orders, ["customer_id", *dimensions], ["order_count", "total_revenue"])
-    subset = F.explode(F.sequence(F.lit(0), F.lit(2 ** len(dimensions) - 1)))
+    cells, subsets = materialize(cells), 2 ** len(dimensions)
+    cores = orders.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, cells.count() * subsets // SUBTOTAL_ROWS_PER_TASK + 1)
+    subset = F.explode(F.sequence(F.lit(0), F.lit(subsets - 1)))
     is_in = {name: F.bit_get("subset", F.lit(at)) == 1 for at, name in enumerate(dimensions)}
     sums = [F.sum(name).alias(name) for name in ("order_count", "total_revenue")]
     names = F.concat_ws(",", *[F.when(is_in[name], name) for name in dimensions])
     return (
-        cells.repartition("customer_id")
+        cells.repartition(tasks, "customer_id")
         .withColumn("subset", subset)
         .withColumns({name: F.when(is_in[name], F.col(name)) for name in dimensions})
         .groupBy("customer_id", "subset", *dimensions)

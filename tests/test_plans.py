@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderloom.models import journeys
+from orderloom.operators.charts import breakdown_with_subtotals
 from orderloom.queries import feed, keyed, lake, monitoring, products, sales
 from orderloom.session import cached, materialize
 from orderloom.sources.tables import read_table
@@ -58,6 +59,20 @@ def test_no_cross_joins_and_no_python_per_row(plan_of, query):
     assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan_of(query))
 
 
+def test_subtotal_tasks_grow_with_customers_and_dimensions(spark, plan_of):
+    def tasks(customers, width):
+        dimensions = {f"dimension_{at}": F.col("customer_id") % 3 for at in range(width)}
+        orders = spark.range(customers).toDF("customer_id")
+        orders = orders.withColumns(dimensions | {"total_amount": F.lit(1.0)})
+        plan = plan_of(lambda *_: breakdown_with_subtotals(orders, list(dimensions)))
+        return int(re.search(r"hashpartitioning\(customer_id#\w+, (\d+)\)", plan)[1])
+
+    customers = 10_000 * spark.sparkContext.defaultParallelism
+    least = tasks(customers, 8)
+    assert tasks(4 * customers, 8) > 3 * least
+    assert tasks(customers, 10) > 3 * least
+
+
 def test_rebatching_samples_nothing_and_stores_nothing(spark, sample_dir, plan_of):
     deliveries = read_table(spark, sample_dir, "stream_batches")
     batches = rebatch(deliveries)
