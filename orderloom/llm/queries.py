@@ -53,13 +53,19 @@ def weighted_mix(sized: DataFrame) -> mixing.Mix:
 
 
 def repeated_text(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """What remains of each document once every repeated string of 400 bytes is removed."""
-    return remove_repeats(_documents(spark, sf_dir), length=400).select(
+    """What remains of each document once every repeated string of 400 bytes is removed.
+
+    Repeated passages of over 50 words are counted too, also those that are too short to be removed.
+    """
+    covered = F.aggregate("passages", F.lit(0).cast("long"), lambda n, one: n + one.end - one.start)
+    return remove_repeats(_documents(spark, sf_dir), length=400, words=51).select(
         "doc_id",
         "n_bytes",
         (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        covered.alias("n_passage_bytes"),
+        F.size("passages").cast("long").alias("n_passages"),
     )
 
 

@@ -10,13 +10,17 @@ Boilerplate gives one anchor to countless different pieces. These are cut again
 which tell their contexts apart, until an anchor is the window itself. So every shard stays small.
 A piece that its batch has held before is a repeat outright and enters no join, and the spans of the
 finer pieces are merged before they are handed back, so a common passage costs few rows per text.
+
+Windows of words take the same way, in the same jobs: a piece's *unit* says whether its symbols are
+bytes or words. Offsets, sizes and spans count bytes for both.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
@@ -30,8 +34,8 @@ from orderloom.llm.arrays import (
     window_minima,
 )
 from orderloom.llm.steps import map_batches, store, store_slim
-from orderloom.llm.suffix_arrays import common_prefixes, two_stage_suffix_array
-from orderloom.llm.words import text_bytes
+from orderloom.llm.suffix_arrays import common_prefixes, two_stage_suffix_array, word_suffix_array
+from orderloom.llm.words import WHITE_SPACE, split_words, text_bytes, word_hashes
 
 _SHARD_BYTES = 256 * 1024
 _SLAB_WINDOWS = 32 * 1024
@@ -39,6 +43,8 @@ _PIECE_WINDOWS = 1024
 # Each time pieces are cut again, anchors fall short of the window by this factor less.
 _TIGHTENING = 20
 _SPANS = "array<struct<start: bigint, end: bigint>>"
+_BYTES, _WORDS = range(2)
+_IN_WORD = bytes(code not in WHITE_SPACE for code in range(256))
 
 
 def remove_repeats(
@@ -47,6 +53,7 @@ def remove_repeats(
     id_column: str = "doc_id",
     text_column: str = "text",
     crowd: int = 1024,
+    words: int | None = None,
 ) -> DataFrame:
     """Strike out each byte covered by a string of ``length`` UTF-8 bytes that occurs twice.
 
@@ -57,87 +64,130 @@ def remove_repeats(
     A null text is empty, and one shorter than ``length`` is kept. Repeated rows are copies of each
     other. An id must name one text; rows with a null id count as occurrences but stay whole.
     ``crowd``, the number of pieces above which an anchor is split, never changes the result.
+
+    With ``words``, a further column ``passages`` has the maximal byte spans covered by runs of that
+    many words that occur twice, whatever the white space between them and the case of A to Z. Words
+    are compared by 64-bit hashes. Passages are only reported: they do not change what is kept.
     """
+    if words is not None and words < 2:
+        raise ValueError("A passage has at least two words.")
     texts = docs.select(
         F.col(id_column).alias("id"),
         F.coalesce(text_column, F.lit("")).cast("binary").alias("bytes"),
     )
-    spans = _repeated_spans(texts.withColumn("copies", F.lit(1)), length, length * 3 // 4, crowd)
-    in_order = F.sort_array(F.collect_list(F.struct("start", "end")))
-    lists = _merge_spans(spans).groupBy("id").agg(in_order.alias("removed"))
+    lengths = [length] if words is None else [length, words]
+    names = ["removed", "passages"][: len(lengths)]
+    whole = texts.withColumns({"copies": F.lit(1), "unit": F.lit(None).cast("int")})
+    spans = _repeated_spans(whole, lengths, [one * 3 // 4 for one in lengths], crowd)
+    span = F.struct("start", "end")
+    in_order = [
+        F.sort_array(F.collect_list(F.when(F.col("unit") == unit, span))).alias(name)
+        for unit, name in enumerate(names)
+    ]
+    lists = _merge_spans(spans).groupBy("id").agg(*in_order)
     # The lists of spans grow with the corpus, and their files' size says little about their own.
     marked = texts.join(store_slim(lists).hint("merge"), "id", "left")
-    marked = marked.withColumn("removed", F.coalesce("removed", F.array().cast(_SPANS)))
+    marked = marked.withColumns({name: F.coalesce(name, F.array().cast(_SPANS)) for name in names})
     schema = f"id {dict(texts.dtypes)['id']}, n_bytes bigint, removed {_SPANS}, kept binary"
+    if words is not None:
+        schema += f", passages {_SPANS}"
     return map_batches(marked, _strike_out, schema).withColumnRenamed("id", id_column)
 
 
-def _repeated_spans(texts: DataFrame, length: int, slack: int, crowd: int) -> DataFrame:
-    """Spans (id, start, end) that cover just the repeated windows of texts (id, bytes, copies).
+def _repeated_spans(
+    texts: DataFrame, lengths: list[int], slacks: list[int], crowd: int
+) -> DataFrame:
+    """Spans (id, unit, start, end) over just the repeated windows of (id, bytes, copies, unit).
 
-    Anchors are ``slack`` bytes shorter than windows.
+    Each unit has its window length, and anchors that are shorter by its slack. A text whose unit
+    is null is searched in all of them.
     """
-    found = _places(texts, length, slack)
-    places = _shared_places(found.where("copies > 0"), slack, crowd)
+    found = _places(texts, lengths, slacks)
+    places = _shared_places(found.where("copies > 0"), slacks, crowd)
     pieces = _distinct_pieces(texts, places)
-    volume = dict(pieces.groupBy("crowded").sum("size").collect())
+    by_unit = pieces.groupBy("crowded", "unit").agg(F.sum("size").alias("size")).collect()
 
-    shards = volume.get(False, 0) // _SHARD_BYTES + 1
+    volume = max((row.size for row in by_unit if not row.crowded), default=0)
+    shard = F.pmod("anchor", F.lit(volume // _SHARD_BYTES + 1))
     spans = (
         pieces.where(~F.col("crowded"))
-        .select(F.pmod("anchor", F.lit(shards)).alias("shard"), "piece", "bytes", "copies")
-        .groupBy("shard")
+        .select("unit", shard.alias("shard"), "piece", "bytes", "copies")
+        .groupBy("unit", "shard")
         .applyInArrow(
-            lambda shard: _repeats_in_shard(shard, length), "id binary, start bigint, end bigint"
+            lambda shard: _repeats_in_shard(shard, lengths), "id binary, start bigint, end bigint"
         )
     )
-    if True in volume:
-        crowded = pieces.where("crowded").select(F.col("piece").alias("id"), "bytes", "copies")
-        finer = _repeated_spans(crowded, length, slack // _TIGHTENING, crowd)
-        spans = spans.union(_merge_spans(finer))
+    if any(row.crowded for row in by_unit):
+        crowded = pieces.where("crowded").selectExpr("piece as id", "bytes", "copies", "unit")
+        finer = _repeated_spans(crowded, lengths, [one // _TIGHTENING for one in slacks], crowd)
+        spans = spans.union(_merge_spans(finer).drop("unit"))
 
     shifted = [(F.col("offset") + F.col(edge)).alias(edge) for edge in ("start", "end")]
-    placed = places.join(spans.withColumnRenamed("id", "piece"), "piece").select("id", *shifted)
-    outright = found.where("copies = 0").select("id", "offset", F.col("offset") + F.col("size"))
-    return placed.union(outright)
+    placed = places.join(spans.withColumnRenamed("id", "piece"), "piece")
+    outright = found.where("copies = 0").selectExpr("id", "unit", "offset", "offset + size")
+    return placed.select("id", "unit", *shifted).union(outright)
 
 
-def _places(texts: DataFrame, length: int, slack: int) -> DataFrame:
-    """Where all pieces lie. They are named by digest and hold no text.
+def _places(texts: DataFrame, lengths: list[int], slacks: list[int]) -> DataFrame:
+    """Where all pieces lie. They hold no text, and are named by a digest seeded with their unit.
 
     The first place of a piece in a batch counts the ``copies`` of the later ones, which have 0.
     """
     schema = (
-        f"id {dict(texts.dtypes)['id']}, offset bigint, size bigint, anchor bigint, "
+        f"id {dict(texts.dtypes)['id']}, unit int, offset bigint, size bigint, anchor bigint, "
         "piece binary, copies bigint, periodic boolean"
     )
-    return store(map_batches(texts, partial(_find_pieces, length=length, slack=slack), schema))
+    return store(map_batches(texts, partial(_find_pieces, lengths=lengths, slacks=slacks), schema))
 
 
-def _shared_places(places: DataFrame, slack: int, crowd: int) -> DataFrame:
+def _shared_places(places: DataFrame, slacks: list[int], crowd: int) -> DataFrame:
     """The places whose anchor recurs, and whether that anchor is ``crowded``."""
     anchors = (
-        places.groupBy("anchor")
+        places.groupBy("anchor", "unit")
         .agg(
             ((F.sum("copies") > 1) | F.bool_or("periodic")).alias("recurs"),
-            ((F.count("*") > crowd) & F.lit(slack > 0)).alias("crowded"),
+            ((F.count("*") > crowd) & (F.get(F.lit(slacks), "unit") > 0)).alias("crowded"),
         )
         .where("recurs")
+        .drop("recurs")
     )
-    return store(places.drop("periodic").join(store_slim(anchors.drop("recurs")), "anchor"))
+    return store(places.drop("periodic").join(store_slim(anchors), ["anchor", "unit"]))
 
 
-def _find_pieces(batch: pa.RecordBatch, length: int, slack: int) -> Iterator[dict]:
-    bounds, data = text_bytes(batch["bytes"])
+def _symbols(texts: pa.Array, unit: int) -> tuple[np.ndarray, np.ndarray, Callable]:
+    """The texts' bounds, their bytes or word hashes, and a map from runs of those to byte spans."""
+    bounds, data = text_bytes(texts)
+    if unit == _BYTES:
+        return bounds, data, lambda starts, ends: (starts, ends)
+    words = split_words(texts, WHITE_SPACE)
+
+    def in_bytes(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        edges = text_bytes(words.values)[0]
+        positions = np.flatnonzero(np.frombuffer(data.tobytes().translate(_IN_WORD), bool))
+        return positions[edges[starts]], positions[edges[ends] - 1] + 1
+
+    return words.offsets.to_numpy(), word_hashes(words.values), in_bytes
+
+
+def _find_pieces(batch: pa.RecordBatch, lengths: list[int], slacks: list[int]) -> Iterator[dict]:
+    for unit, (length, slack) in enumerate(zip(lengths, slacks)):
+        searched = batch.filter(pc.equal(batch["unit"], unit).fill_null(True))
+        yield from _pieces_of_unit(searched, unit, length, slack)
+
+
+def _pieces_of_unit(batch: pa.RecordBatch, unit: int, length: int, slack: int) -> Iterator[dict]:
+    edges, symbols, in_bytes = _symbols(batch["bytes"], unit)
     slabs = [
-        _cut_slab(data, bounds, first, length, slack)
-        for first in range(0, len(data) - length + 1, _SLAB_WINDOWS)
+        _cut_slab(symbols, edges, first, length, slack)
+        for first in range(0, len(symbols) - length + 1, _SLAB_WINDOWS)
     ]
     if not slabs:
         return
     starts, ends, anchors, periodic = map(np.concatenate, zip(*slabs))
+    starts, ends = in_bytes(starts, ends)
+    bounds, data = text_bytes(batch["bytes"])
     rows, view = np.searchsorted(bounds, starts, "right") - 1, memoryview(data)
-    digests = [xxh3_128_digest(view[a:b]) for a, b in zip(starts.tolist(), ends.tolist())]
+    digests = [xxh3_128_digest(view[a:b], unit) for a, b in zip(starts.tolist(), ends.tolist())]
     pieces = pa.array(digests, pa.binary())
     kinds = pieces.dictionary_encode().indices.to_numpy()
     firsts = np.unique(kinds, return_index=True)[1]
@@ -145,6 +195,7 @@ def _find_pieces(batch: pa.RecordBatch, length: int, slack: int) -> Iterator[dic
     np.add.at(copies, firsts[kinds], batch["copies"].to_numpy()[rows])
     yield {
         "id": batch["id"].take(rows),
+        "unit": np.full(len(rows), unit, np.int32),
         "offset": starts - bounds[rows],
         "size": ends - starts,
         "anchor": anchors.view(np.int64),
@@ -159,8 +210,9 @@ def _cut_slab(
 ) -> tuple[np.ndarray, ...]:
     """The pieces among a cache-sized run of windows: starts, ends, anchors and periodic flags."""
     slab = data[first : first + _SLAB_WINDOWS + length - 1]
-    loaded = min(length - slack, 8)
-    blocks = eight_bytes(slab)[: len(slab) - loaded + 1] & np.uint64(256**loaded - 1)
+    loaded = min(length - slack, 8 // slab.itemsize)
+    blocks = eight_bytes(slab.view(np.uint8))[:: slab.itemsize][: len(slab) - loaded + 1]
+    blocks = blocks & np.uint64(256 ** (loaded * slab.itemsize) - 1)
     hashes = window_hashes(scramble(blocks), length - slack, loaded)
     anchors = window_minima(hashes, slack + 1)
     windows = len(anchors)
@@ -184,7 +236,7 @@ def _cut_slab(
 
 def _distinct_pieces(texts: DataFrame, places: DataFrame) -> DataFrame:
     """Each piece once, with its number of copies and the bytes of any one of them."""
-    labels = ["anchor", "piece", "size", "crowded"]
+    labels = ["anchor", "unit", "piece", "size", "crowded"]
     orders = (
         places.groupBy(labels)
         .agg(F.sum("copies").alias("copies"), F.min(F.struct("id", "offset")).alias("source"))
@@ -201,14 +253,22 @@ def _distinct_pieces(texts: DataFrame, places: DataFrame) -> DataFrame:
         cut = pa.array([raw[a:b] for a, b in zip(starts.tolist(), ends.tolist())], pa.binary())
         yield {name: wanted.field(name) for name in [*labels, "copies"]} | {"bytes": cut}
 
-    schema = "anchor long, piece binary, size long, crowded boolean, copies long, bytes binary"
+    schema = (
+        "anchor long, unit int, piece binary, size long, crowded boolean, copies long, bytes binary"
+    )
     return store(map_batches(texts.join(orders, "id").select("bytes", "wanted"), cut_out, schema))
 
 
-def _repeats_in_shard(shard: pa.Table, length: int) -> pa.Table:
+def _repeats_in_shard(shard: pa.Table, lengths: list[int]) -> pa.Table:
     """The maximal runs of bytes that repeated windows cover within each piece of a shard."""
-    bounds, text = text_bytes(shard["bytes"].combine_chunks())
-    suffixes = two_stage_suffix_array(text)
+    unit = shard["unit"][0].as_py()
+    length = lengths[unit]
+    bounds, text, in_bytes = _symbols(shard["bytes"].combine_chunks(), unit)
+    if unit == _WORDS:
+        numbers = np.unique(text, return_inverse=True)[1]
+        text, suffixes = numbers.astype(np.int32), word_suffix_array(np.append(numbers, -1))
+    else:
+        suffixes = two_stage_suffix_array(text)
     same_window = np.cumsum(common_prefixes(text, suffixes) < length)
 
     # A suffix too near the end of its piece runs on into the next one, and is no window.
@@ -219,25 +279,28 @@ def _repeats_in_shard(shard: pa.Table, length: int) -> pa.Table:
     repeated = np.sort(suffixes[(occurrences > 0) & (totals[same_window] > 1)])
 
     rows = np.searchsorted(bounds, repeated, "right") - 1
-    opens = (np.diff(repeated, prepend=0) > length) | changes(rows)
+    starts, ends = in_bytes(repeated, repeated + length)
+    opens = (starts > np.roll(ends, 1)) | changes(rows)
     closes, rows = np.roll(opens, -1), rows[opens]
+    origins, _ = in_bytes(bounds[rows], bounds[rows + 1])
     return pa.table(
         {
             "id": shard["piece"].take(rows),
-            "start": repeated[opens] - bounds[rows],
-            "end": repeated[closes] + length - bounds[rows],
+            "start": starts[opens] - origins,
+            "end": ends[closes] - origins,
         }
     )
 
 
 def _merge_spans(spans: DataFrame) -> DataFrame:
-    """The maximal runs (id, start, end) that overlapping or touching spans make up."""
-    in_order = Window.partitionBy("id").orderBy("start", "end")
+    """The maximal runs (id, unit, start, end) that overlapping or touching spans make up."""
+    in_order = Window.partitionBy("id", "unit").orderBy("start", "end")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        spans.withColumn("opens", F.col("start") > reached)
+        spans.repartition("id")
+        .withColumn("opens", F.col("start") > reached)
         .withColumn("run", F.count_if("opens").over(in_order))
-        .groupBy("id", "run")
+        .groupBy("id", "unit", "run")
         .agg(F.min("start").alias("start"), F.max("end").alias("end"))
         .drop("run")
     )
@@ -248,9 +311,11 @@ def _strike_out(batch: pa.RecordBatch) -> Iterator[dict]:
     for text, spans in zip(texts, batch["removed"].to_pylist()):
         edges = [0, *(span[edge] for span in spans for edge in ("start", "end")), len(text)]
         kept.append(b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2])))
+    passages = {"passages": batch["passages"]} if "passages" in batch.column_names else {}
     yield {
         "id": batch["id"],
         "n_bytes": pa.array(map(len, texts), pa.int64()),
         "removed": batch["removed"],
         "kept": pa.array(kept, pa.binary()),
+        **passages,
     }

@@ -104,26 +104,26 @@ def _induce_larger(text: np.ndarray, is_small: np.ndarray, smaller: np.ndarray)
 
 
 def common_prefixes(text: np.ndarray, suffixes: np.ndarray) -> np.ndarray:
-    """How many bytes each of the sorted suffixes shares with the one before it; 0 for the first.
+    """How many symbols each of the sorted suffixes shares with the one before it; 0 for the first.
 
-    Where two neighbours also follow the same byte, they share one byte less than the suffixes
+    Where two neighbours also follow the same symbol, they share one symbol less than the suffixes
     that start there. Only the other pairs are compared, eight bytes at a time.
     """
-    size = len(text)
+    size, width = len(text), text.itemsize
     neighbour = np.full(size, size)
     neighbour[suffixes[1:]] = suffixes[:-1]
-    preceding = np.insert(text.astype(np.int16), 0, -1)
+    preceding = np.insert(text.astype(np.promote_types(text.dtype, np.int16)), 0, -1)
     own = np.flatnonzero((preceding[:size] != preceding[neighbour]) | (neighbour == size))
 
-    blocks, match_ends = eight_bytes(text), np.zeros(size, np.int64)
-    here, there = own, neighbour[own]
+    blocks, match_ends = eight_bytes(text.view(np.uint8))[::width], np.zeros(size, np.int64)
+    here, there, step = own, neighbour[own], 8 // width
     while len(own):
         differing = blocks[here] ^ blocks[there]
-        equal = np.bitwise_count(~differing & (differing - np.uint64(1))) // 8
+        equal = np.bitwise_count(~differing & (differing - np.uint64(1))) // (8 * width)
         equal = np.minimum(equal, size - np.maximum(here, there))
         match_ends[own] = here + equal
-        going = np.flatnonzero(equal == 8)
-        own, here, there = own[going], here[going] + 8, there[going] + 8
+        going = np.flatnonzero(equal == step)
+        own, here, there = own[going], here[going] + step, there[going] + step
     return np.maximum.accumulate(match_ends)[suffixes] - suffixes
 
 

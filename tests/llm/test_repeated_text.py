@@ -7,13 +7,14 @@ from itertools import compress, pairwise
 from os.path import commonprefix
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from orderloom.llm import queries
 from orderloom.llm.repeated_text import remove_repeats
-from orderloom.llm.suffix_arrays import common_prefixes, two_stage_suffix_array
-from tests.llm.corpus import edited, frame, prose, read_rows
+from orderloom.llm.suffix_arrays import common_prefixes, two_stage_suffix_array, word_suffix_array
+from tests.llm.corpus import edited, frame, prose, read_rows, write_folder
 from tests.support.compare import assert_rows
 
 
@@ -30,6 +31,25 @@ def by_counting_windows(texts, length):
         yield len(text), spans, bytes(compress(text, stays))
 
 
+def by_counting_word_runs(texts, length):
+    """The byte spans of each text's repeated passages."""
+
+    def runs(text):
+        found = list(re.finditer(rb"\S+", text))
+        words = tuple(word[0] for word in found)
+        for at in range(len(words) - length + 1):
+            yield hash(words[at : at + length]), found[at].start(), found[at + length - 1].end()
+
+    texts = [(text or "").encode().lower() for text in texts]
+    seen = Counter(run for text in texts for run, _, _ in runs(text))
+    for text in texts:
+        unique = bytearray([1]) * len(text)
+        for run, start, end in runs(text):
+            if seen[run] > 1:
+                unique[start:end] = bytes(end - start)
+        yield [passage.span() for passage in re.finditer(b"\0+", unique)]
+
+
 @settings(deadline=None, max_examples=200)
 @given(st.lists(st.sampled_from([0, 1, 2, 255]), max_size=40), st.integers(1, 3))
 def test_suffix_array_and_common_prefixes(symbols, repeats):
@@ -42,6 +62,16 @@ def test_suffix_array_and_common_prefixes(symbols, repeats):
     assert common_prefixes(data, suffixes).tolist() == shared
 
 
+@settings(deadline=None, max_examples=200)
+@given(st.lists(st.sampled_from([0, 1, 256, 65_536]), max_size=40), st.integers(1, 3))
+def test_common_prefixes_of_word_numbers(symbols, repeats):
+    text = symbols * repeats
+    suffixes = word_suffix_array(np.array([*text, -1]))
+    ordered = sorted(text[at:] for at in range(len(text)))
+    shared = [len(commonprefix(pair)) for pair in pairwise([[], *ordered])]
+    assert common_prefixes(np.array(text, np.int32), suffixes).tolist() == shared
+
+
 def test_odd_rows_and_a_crowded_passage(spark):
     passage, page, border = prose(1, 30), prose(2, 80), prose(3, 40, "xyz")
     texts = [None, "", "short", "short", "a" * 40, "b" * 41, "ab" * 40_000, "é€" * 30]
@@ -75,14 +105,61 @@ def test_a_common_passage_costs_few_joined_rows_per_text(spark, monkeypatch):
     assert max(rows.count() for rows in joined) < 10 * len(texts)
 
 
+def test_passages_among_odd_rows_leave_the_removal_as_it_is(spark):
+    passage, page, border = prose(1, 40), prose(2, 120), prose(3, 120).split()
+    texts = [None, "", " \n" * 50, "short", "a " * 30, "b " * 31, "c d " * 20_000, "é€" * 300]
+    texts += [" ".join([*border[:29], end]) for end in "!?"]
+    texts += [" ".join(border[a:b]) for a, b in [(30, 60), (60, 90), (30, 90), (90, 105)]]
+    texts += [" ".join(border[105:]), " ".join(border[90:])]
+    texts += [f"{prose(4, 33_000)} {passage}", f"{prose(5, 35)} " * 2, page, page]
+    texts += ["\t" + page.replace(" ", " \r\n").replace("a", "A")]
+    texts += [edited(page, seed, 2) for seed in range(5)]
+    texts += [f"{prose(seed, 9)} {passage} {prose(seed + 0.5, 9)}" for seed in range(10, 40)]
+    rows = [*enumerate(texts), (99, prose(6, 30)), (99, prose(6, 30))]
+    ids, texts = zip(*rows)
+
+    result = remove_repeats(frame(spark, "documents", rows), length=300, crowd=8, words=30)
+    expected = zip(ids, by_counting_windows(texts, 300), by_counting_word_runs(texts, 30))
+    assert_rows(result, [(doc_id, *removal, passages) for doc_id, removal, passages in expected])
+
+
+def test_query_reports_a_passage_of_over_fifty_words_that_is_too_short_to_remove(spark, tmp_path):
+    over_fifty = " ".join(f"a{number:02}" for number in range(51))
+    fifty = " ".join(f"b{number:02}" for number in range(50))
+    texts = [f"{edge} {passage} {edge}" for passage in (over_fifty, fifty) for edge in "xy"]
+    result = queries.repeated_text(spark, write_folder(tmp_path, documents=list(enumerate(texts))))
+    assert_rows(
+        result.select("doc_id", "n_bytes", "n_removed", "n_passage_bytes", "n_passages"),
+        [(0, 207, 0, 203, 1), (1, 207, 0, 203, 1), (2, 203, 0, 0, 0), (3, 203, 0, 0, 0)],
+    )
+
+
+def test_one_window_of_both_bytes_and_words_is_judged_as_each(spark):
+    rows = [(1, "one two three four"), (2, "one two three fouR"), (3, "One two three four")]
+    result = remove_repeats(frame(spark, "documents", rows), length=18, words=4)
+    assert_rows(result.select("removed", "passages"), [([], [(0, 18)])] * 3)
+
+
+def test_texts_without_words_have_no_passages(spark):
+    result = remove_repeats(frame(spark, "documents", [(1, None), (2, ""), (3, " \n")]), words=2)
+    assert_rows(result.select("doc_id", "passages"), [(1, []), (2, []), (3, [])])
+
+
+def test_one_word_is_no_passage(spark):
+    with pytest.raises(ValueError, match="two words"):
+        remove_repeats(frame(spark, "documents", []), words=1)
+
+
 def test_query_on_the_sample(spark, sample_dir):
     docs = read_rows(sample_dir, "documents")
     expected = by_counting_windows([doc["text"] for doc in docs], 400)
+    repeated = by_counting_word_runs([doc["text"] for doc in docs], 51)
     assert_rows(
         queries.repeated_text(spark, sample_dir),
         [
             (doc["doc_id"], size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
-            for doc, (size, spans, kept) in zip(docs, expected)
+            + (sum(end - start for start, end in passages), len(passages))
+            for doc, (size, spans, kept), passages in zip(docs, expected, repeated)
         ],
     )
 
