batch_refresh_and_retry: stop rereading files and orders

Symptom: A retry parsed and merged raw files that the stopped refresh had already stored, and every refresh went over the same orders many times.
Evidence: On 60,000 raw lines the job read 3,596,461 rows. The late files were parsed twice, the tallies scanned the table nine times, and the merge cached whole orders twice and shuffled them only to compare sequence numbers.
Fix: Keep a run's counts once its records are stored, so that its retry only publishes. Compare versions on id, number and day alone. Take all tally sums from one scan, skip the search for known customers when there are no earlier orders, and store the tallies unshuffled.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 937 -> 840 s, shuffle 2.58 -> 1.82 GB, spill 0.00 -> 0.00 GB, read 5.80 -> 3.19 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 105 -> 105 MB; at 6 GB of input CPU 3158 -> 2935 s, shuffle 17.31 -> 12.83 GB, spill 0.00 -> 0.00 GB, read 32.74 -> 20.21 GB, longest task 16 -> 17 s, peak JVM execution memory of a task 273 -> 273 MB; with hot keys, at 1 GB of input CPU 901 -> 769 s, shuffle 2.58 -> 1.82 GB, spill 0.00 -> 0.00 GB, read 5.80 -> 3.19 GB, longest task 11 -> 13 s, peak JVM execution memory of a task 105 -> 105 MB.

@@ -6,8 +6,9 @@ before it standing. There are two rows at most for each day and group, however m
 """
 
 from functools import partial, reduce
+from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.operators.enrich import DAY_COLUMNS
@@ -17,6 +18,7 @@ from orderloom.session import materialize
 
 GROUPS = {name: summary.keys for name, summary in SUMMARIES.items() if summary.keys != DAY_COLUMNS}
 
+_KEYS = list(dict.fromkeys(key for keys in GROUPS.values() for key in keys))
 _AMOUNTS = [
     "total_amount",
     "discount_percentage",
@@ -40,18 +42,19 @@ def tally_days(recent: DataFrame, earlier: DataFrame) -> DataFrame:
     one scan of it without a shuffle finds where they have bought before. Beyond that, all of it
     takes part in the count of newcomers.
     """
-    described = ["customer_id", *[key for keys in GROUPS.values() for key in keys]]
-    known, customers = earlier.select(described), recent.select("customer_id").distinct()
-    if fits_broadcast(customers):
+    known = earlier.select("customer_id", *_KEYS)
+    customers = recent.select("customer_id").distinct()
+    if known.take(1) and fits_broadcast(customers):
         known = materialize(known.join(F.broadcast(customers), "customer_id", "left_semi"))
 
     dated = recent.withColumn("day", F.struct(*DAY_COLUMNS))
-    parts = [
-        part.select(F.lit(name).alias("summary"), "day.*", "*").drop("day")
+    # Newcomers take a row per customer and group, so a task counts them for one summary only.
+    newcomers = [
+        _newcomers(dated, known, keys).select(F.lit(name).alias("summary"), "day.*", "*")
         for name, keys in GROUPS.items()
-        for part in (_sums(dated, keys), _newcomers(dated, known, keys))
     ]
-    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+    parts = [_sums(recent), *newcomers]
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts).drop("day")
 
 
 def summary_of(tallies: DataFrame, name: str) -> DataFrame:
@@ -59,8 +62,16 @@ def summary_of(tallies: DataFrame, name: str) -> DataFrame:
     return SUMMARIES[name].compute(tallies.filter(F.col("summary") == name), _OF_TALLIES)
 
 
-def _sums(dated: DataFrame, keys: list[str]) -> DataFrame:
-    return dated.groupBy("day", *keys).agg(
+def _sums(orders: DataFrame) -> DataFrame:
+    """The sums per day and group of every summary, from one scan."""
+
+    def is_grouped_by(keys: list[str]) -> Column:
+        return reduce(and_, [F.grouping(key) == int(key not in keys) for key in _KEYS])
+
+    summary = F.coalesce(*[F.when(is_grouped_by(keys), name) for name, keys in GROUPS.items()])
+    sets = [[*DAY_COLUMNS, *keys] for keys in GROUPS.values()]
+    return orders.groupingSets(sets, *DAY_COLUMNS, *_KEYS).agg(
+        summary.alias("summary"),
         F.count("*").alias("orders"),
         F.sum(F.col("whole_quantity").cast("decimal(28,0)")).alias("items"),
         *[F.sum(F.col(name).cast("double")).alias(name) for name in _AMOUNTS],

@@ -61,6 +61,10 @@ class BatchOutput:
         """The processed orders, partitioned by date."""
         return VersionedTable(self.spark, f"{self.folder}/{PROCESSED_TABLE}", DAY_COLUMNS)
 
+    def loaded_counts(self) -> VersionedTable:
+        """The counts of the last run that stored all its records, with that run as their mark."""
+        return VersionedTable(self.spark, f"{self.folder}/loaded_counts")
+
     def summary(self, name: str) -> VersionedTable:
         """One of the ``SUMMARIES``."""
         return VersionedTable(self.spark, f"{self.folder}/summaries/{name}")
@@ -112,7 +116,8 @@ class BatchOutput:
             rows = tallies.tally_days(table.read(recent), table.read(earlier))
             if earlier:
                 rows = rows.unionByName(_on_days(stored.read(), earlier))
-            stored.replace(rows.hint("rebalance"), mark)
+            # Unshuffled, each summary's newcomers fill files of their own, which the others skip.
+            stored.replace(rows, mark)
         return stored.read()
 
     def _replace_summary(self, name: str, rows: DataFrame, mark: str | None = None) -> None:
@@ -180,7 +185,8 @@ class BatchJob:
         """Merge in the raw files that no earlier refresh has finished with.
 
         A streaming checkpoint tracks the files, so a refresh that stopped is completed by the next
-        one. Only the days that gain or lose an order are rewritten.
+        one, which reads the files again only if their records were not all stored. Only the days
+        that gain or lose an order are rewritten.
         """
         if SharedPath(self.spark, self.raw_folder).entries():
             lines = lake.stream_lines(self.spark, self.raw_folder)
@@ -201,11 +207,18 @@ class BatchJob:
         return self.spark.table(name) if exists else _no_orders(self.spark)
 
     def _load(self, lines: DataFrame, run: str, merge: bool) -> None:
-        now = self.clock()
-        settled = materialize(settle_records(parse_records(lines)))
-        if settled.isEmpty():
-            log.info("%s found no records in %s", self.job_name, self.raw_folder)
-            return
+        now, counts = self.clock(), self.output.loaded_counts()
+        if counts.mark != run:
+            settled = materialize(settle_records(parse_records(lines)))
+            if settled.isEmpty():
+                log.info("%s found no records in %s", self.job_name, self.raw_folder)
+                return
+            self._store(settled, run, now, merge)
+            counts.replace(count_outcomes(settled), run)
+        self.publish(self.output.processed())
+        self.output.append_run_metrics(counts.read(), run, self.job_name, now, self.clock())
+
+    def _store(self, settled: DataFrame, run: str, now: datetime, merge: bool) -> None:
         valid = settled.filter(F.col("stage") == "processed")
         # The sequence number is stored too, so that a refresh can tell which version is later.
         orders = process_orders(valid, self.job_name, now, "sequence_number", *WHOLE_NUMBERS)
@@ -218,10 +231,6 @@ class BatchJob:
             partial(store, orders),
             partial(lake.write_quarantine, corrupt, self.output.quarantine_folder, run),
         )
-        self.publish(table)
-        self.output.append_run_metrics(
-            count_outcomes(settled), run, self.job_name, now, self.clock()
-        )
 
 
 def _days_by_change(table: VersionedTable, mark: str | None) -> tuple[set[Day], set[Day]]:
@@ -244,16 +253,22 @@ def _no_orders(spark: SparkSession) -> DataFrame:
 
 
 def _merge(table: VersionedTable, orders: DataFrame) -> None:
-    """Store the orders that are new or later than the table's, each only under its own date."""
-    with cached(orders):
-        stored = keep_keys(table.read(), orders.select("order_id")).select(
-            "order_id", F.struct("sequence_number", *DAY_COLUMNS).alias("stored")
+    """Store the orders that are new or later than the table's, each only under its own date.
+
+    Ids, numbers and days settle which those are, so whole orders are read only to be written.
+    """
+    version = ["sequence_number", *DAY_COLUMNS]
+    with cached(orders.select("order_id", *version)) as arrived:
+        stored = keep_keys(table.read(), arrived.select("order_id")).select(
+            "order_id", F.struct(*version).alias("stored")
         )
         incoming, held = F.col("sequence_number"), F.col("stored.sequence_number")
         is_later = F.col("stored").isNull() | (numeric_order(incoming) > numeric_order(held))
-        with cached(orders.join(stored, "order_id", "left").filter(is_later)) as winners:
+        with cached(arrived.join(stored, "order_id", "left")) as compared:
+            winners, outdated = compared.filter(is_later), compared.filter(~is_later)
             replaced = winners.dropna(subset="stored").select("order_id", "stored.*")
             days = winners.select(DAY_COLUMNS).union(replaced.select(DAY_COLUMNS)).distinct()
             if touched := days.collect():
                 others = drop_keys(table.read(touched), replaced.select("order_id"))
-                table.replace_partitions(others.unionByName(winners.drop("stored")), touched)
+                later = drop_keys(orders, outdated.select("order_id"))
+                table.replace_partitions(others.unionByName(later), touched)

@@ -7,10 +7,14 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from orderloom.operators import joins
 from orderloom.operators.enrich import PROCESSED_COLUMNS, process_orders
 from orderloom.operators.quality import current_orders
 from orderloom.operators.summaries import SUMMARIES
+from orderloom.plans import batch_etl
 from orderloom.plans.batch_etl import BatchJob
+from orderloom.session import cached
+from orderloom.sources import lake
 from tests.support.compare import assert_rows
 from tests.support.rows import event, frame, order_json, write_lines
 
@@ -105,6 +109,55 @@ def test_refreshes_move_changed_orders_and_survive_a_failure(job, tmp_path, monk
     assert_rows(job.output.run_metrics().select("raw_records"), [(3,), (5,)])
 
 
+@pytest.mark.parametrize(
+    ("owner", "step", "was_stored"),
+    [(batch_etl, "_merge", False), (lake, "write_quarantine", False), (BatchJob, "publish", True)],
+)
+def test_a_retry_reads_the_files_only_if_their_records_were_not_stored(
+    job, tmp_path, monkeypatch, owner, step, was_stored
+):
+    write_lines(tmp_path / "raw/first.json", version("a", "1", 1))
+    job.refresh()
+    late = [version("a", "2", 2), version("a", "2", 2), version(None, "3", 2), "{oops", "{oops", ""]
+    write_lines(tmp_path / "raw/late.json", *late)
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(owner, step, lambda *_: 1 / 0)
+        job.refresh()
+
+    if was_stored:
+        monkeypatch.delattr(batch_etl, "parse_records")
+    job.refresh()
+    assert_rows(job.published_orders().select("order_id", "order_day"), [("a", 2)])
+    assert_rows(job.output.read_summary("daily_summary").select("order_day"), [(2,)])
+    assert_rows(job.output.quarantine().select("record_text"), [("{oops",)] * 2)
+    counts = [(1, 1, 0, 0, 0, 0, 1, 1, 90.0), (5, 1, 2, 1, 1, 0, 1, 1, 90.0)]
+    assert_rows(job.output.run_metrics(), [("nightly", NOW, *run, NOW) for run in counts])
+
+
+@pytest.mark.parametrize("broadcast_bytes", [joins.BROADCAST_BYTES, 0])
+def test_a_merge_compares_versions_without_holding_whole_orders(
+    job, tmp_path, monkeypatch, broadcast_bytes
+):
+    held = set()
+
+    def watched(rows):
+        held.update(rows.columns)
+        return cached(rows)
+
+    monkeypatch.setattr(batch_etl, "cached", watched)
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
+    replaced = {"later": ("9", "10"), "numbered": (None, "1"), "": ("1", "2")}
+    kept = {"earlier": ("10", "9"), "tie": ("5", "5"), "bare": (None, None), "lost": ("1", None)}
+    for day in (1, 2):
+        lines = [version(name, pair[day - 1], day) for name, pair in (replaced | kept).items()]
+        write_lines(tmp_path / f"raw/{day}.json", *lines, *lines, version(f"new{day}", None, day))
+        job.refresh()
+
+    days = dict.fromkeys([*kept, "new1"], 1) | dict.fromkeys([*replaced, "new2"], 2)
+    assert_rows(job.published_orders().select("order_id", "order_day"), days.items())
+    assert "order_id" in held and "product_name" not in held
+
+
 def test_optional_columns_that_the_input_lacks_are_skipped(spark):
     optional = ["is_returning_customer", "shipping_method", "referral_source", "promo_code_used"]
     events = frame(spark, "order_events", [event(1, quantity=2.5, total_amount=100.0)])

@@ -61,6 +61,27 @@ def test_tallies_of_awkward_orders_without_a_broadcast(spark, awkward_dir, monke
         assert_rows(added_up, direct.collect())
 
 
+def test_the_sums_of_all_summaries_share_a_scan_but_not_their_null_groups(spark, capsys):
+    unknown = dict.fromkeys(["product_name", "category", "payment_method", "device_type"])
+    orders = processed(frame(spark, "order_events", [event(1), event(2, **unknown)]))
+    tallied = tallies.tally_days(orders, orders.limit(0))
+    tallied.explain()
+    assert capsys.readouterr().out.count("FileScan") == 1 + len(tallies.GROUPS)
+    for name in tallies.GROUPS:
+        assert_rows(tallies.summary_of(tallied, name), SUMMARIES[name].compute(orders).collect())
+
+
+def test_the_newcomers_of_different_summaries_are_stored_apart(spark, tmp_path):
+    output = BatchOutput(spark, str(tmp_path))
+    table = output.processed()
+    for number in (1, 2):
+        table.append(processed(frame(spark, "order_events", [event(number)])))
+    output.update_summaries(table)
+    files = [pq.ParquetFile(file).read() for file in (tmp_path / "tallies").rglob("*.parquet")]
+    held = [{row["summary"] for row in rows.to_pylist() if row["newcomers"]} for rows in files]
+    assert all({name} in held for name in tallies.GROUPS)
+
+
 def test_every_summary_is_one_file_in_its_order(spark, sample_dir, tmp_path):
     def stored(name, *columns):
         [file] = output.read_summary(name).inputFiles()
