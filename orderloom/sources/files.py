@@ -142,6 +142,11 @@ def append_once(
     (staging / recorded).merge_into(root, prefix)
 
 
+def has_appended(spark: SparkSession, folder: str, name: str) -> bool:
+    """Whether ``append_once`` has recorded ``name``, so that a repeat would only move files."""
+    return (SharedPath(spark, folder) / "_appends" / f"{name}.done").exists()
+
+
 def append_parquet(rows: DataFrame, folder: str, name: str) -> None:
     """``append_once`` for an unpartitioned Parquet folder."""
     append_once(rows.sparkSession, rows.write.format("parquet"), folder, name)

@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Callable, Collection
+from contextlib import nullcontext
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,9 +15,9 @@ from orderloom.operators.latest import numeric_order
 from orderloom.schemas import BATCH_REPORT, DEAD_LETTER
 from orderloom.session import cached, run_together, spread
 from orderloom.sources import lake
-from orderloom.sources.files import append_parquet, read_folder
+from orderloom.sources.files import append_parquet, has_appended, read_folder
 from orderloom.sources.keyed import KeyedTable
-from orderloom.streaming.runner import start_batches
+from orderloom.streaming.runner import keeps_state, start_batches
 
 log = logging.getLogger(__name__)
 
@@ -44,6 +45,7 @@ class OrderSinks:
         self.spark = spark
         self.enabled = enabled
         self.lineage = lineage
+        self._folder = folder
         self.array_zone = f"{folder}/arrays"
         self.line_zone = f"{folder}/lines"
         self._dead_letters = f"{folder}/dead_letters"
@@ -60,12 +62,16 @@ class OrderSinks:
         if not self.orders.exists:
             self.orders.upsert(snapshot.withColumns({"sequence_number": number, **undelivered}))
 
-    def write(self, deliveries: DataFrame, name: str) -> None:
+    def write(self, deliveries: DataFrame, name: str, stateful: bool = False) -> None:
         """Decode a micro-batch once and write it to the sinks, side by side.
 
         If a write fails, so does the micro-batch. Its replay skips the sinks that have it already.
+        If all do, it is not even read, unless its stream is ``stateful``.
         """
-        with cached(records.decode_records(deliveries)) as decoded:
+        decoded = records.decode_records(deliveries)
+        is_needed = stateful or not all(self._has_written(sink, name) for sink in self.enabled)
+        with cached(decoded) if is_needed else nullcontext():
+            # A sink that has the micro-batch may still have files to move into place.
             writes = self._writes(decoded, name)
             run_together(self.spark, *[writes[sink] for sink in self.enabled])
 
@@ -77,6 +83,11 @@ class OrderSinks:
         """The report of every delivery."""
         return read_folder(self.spark, self._reports, BATCH_REPORT)
 
+    def _has_written(self, sink: str, name: str) -> bool:
+        if sink == "orders":
+            return self.orders.has_applied(name)
+        return has_appended(self.spark, f"{self._folder}/{sink}", name)
+
     def _writes(self, decoded: DataFrame, name: str) -> dict[str, Callable[[], None]]:
         good, failed = records.enrich_records(decoded), records.dead_letters(decoded)
         lines = records.landing_lines(good, self.lineage)
@@ -102,7 +113,7 @@ def start_order_job(
     output = OrderSinks(deliveries.sparkSession, output_folder, sinks, lineage)
 
     def process(rows: DataFrame, name: str) -> None:
-        output.write(spread(rows), name)
+        output.write(spread(rows), name, keeps_state(output.spark, checkpoint))
 
     return start_batches(deliveries, process, checkpoint, interval)
 

@@ -7,7 +7,7 @@ is available and then ends, which suits scheduled runs and backfills.
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from orderloom.session import cached, overridden, spread, use_utc
@@ -67,6 +67,11 @@ def batch_number(name: str) -> int:
     return int(name.rpartition("-")[2])
 
 
+def keeps_state(spark: SparkSession, checkpoint: str) -> bool:
+    """Whether a started stream has state, which Spark saves only as all its rows are computed."""
+    return (SharedPath(spark, checkpoint) / "state").exists()
+
+
 def start_updates(
     aggregate: DataFrame, handle: BatchHandler, checkpoint: str, interval: str | None = None
 ) -> StreamingQuery:

@@ -9,7 +9,7 @@ from orderloom.schemas import DELIVERY
 from orderloom.sources.files import SharedPath, read_folder
 from orderloom.sources.streams import read_order_stream
 from orderloom.streaming.order_job import OrderSinks
-from orderloom.streaming.runner import batch_number, start_batches
+from orderloom.streaming.runner import batch_number, keeps_state, start_batches
 
 MAX_RECORDS = 100
 MAX_SECONDS = 5
@@ -109,6 +109,7 @@ def start_subscription(
     def process(rows: DataFrame, name: str) -> None:
         if not rows.isEmpty():
             first_id = batch_number(name) * _IDS_PER_MICRO_BATCH
-            sinks.write(rebatch(rows, max_records, max_seconds, first_id), name)
+            batches = rebatch(rows, max_records, max_seconds, first_id)
+            sinks.write(batches, name, keeps_state(sinks.spark, checkpoint))
 
     return start_batches(deliveries, process, checkpoint, interval)

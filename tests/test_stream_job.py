@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from orderloom.operators import stream_records
 from orderloom.sources import lake, streams
+from orderloom.sources.files import SharedPath
 from orderloom.sources.keyed import KeyedTable
 from orderloom.streaming.audit import delivery_counts
 from orderloom.streaming.order_job import OrderSinks, start_order_job
@@ -44,6 +45,50 @@ def test_a_failed_sink_fails_the_micro_batch_and_its_replay_doubles_nothing(
     assert all("/year=2024/month=11/day=27/part-" in array.file_path for array in arrays)
 
 
+def test_a_replay_that_every_sink_has_reads_nothing_but_finishes_the_moves(
+    spark, tmp_path, monkeypatch
+):
+    # The broken records are made up for the test.
+    broken = record("{oops"), record("{}", None), None
+    first = delivery(1, record(order_json()), record(order_json(order_id=None)), *broken)
+    rows = [first, first, delivery(2), delivery(3) | {"records": None}]
+    deliveries, sinks = frame(spark, "stream_batches", rows), OrderSinks(spark, str(tmp_path))
+    with monkeypatch.context() as patch, pytest.raises(AttributeError):
+        patch.delattr(SharedPath, "merge_into")
+        sinks.write(deliveries, "only")
+    assert sinks.reports().isEmpty()
+
+    unreadable = deliveries.repartition(1).filter(F.assert_true(F.col("batch_id") < 0).isNull())
+    OrderSinks(spark, str(tmp_path)).write(unreadable, "only")
+    assert_rows(delivery_counts(sinks), [(1, 4, 6, 1)])
+    assert_rows(sinks.reports().select("batch_id", "total_records"), [(1, 10), (2, 0), (3, 0)])
+    arrays = lake.read_lines(spark, sinks.array_zone)
+    assert_rows(arrays.select(F.json_array_length("line_text")), [(4,)])
+
+
+@pytest.mark.parametrize("start", [start_order_job, start_subscription])
+def test_a_stream_with_state_recovers_from_unconfirmed_writes(spark, tmp_path, monkeypatch, start):
+    source, output, checkpoint = (str(tmp_path / name) for name in ("source", "out", "checkpoint"))
+    write = OrderSinks.write
+
+    def write_and_stop(*arguments):
+        write(*arguments)
+        raise RuntimeError("stopped")
+
+    def run():
+        distinct = streams.read_order_stream(spark, source).dropDuplicates(["batch_id"])
+        start(distinct, output, checkpoint, interval=None).awaitTermination()
+
+    first, second = (delivery(n, record(order_json(order_id=f"o{n}"))) for n in (1, 2))
+    add_file(source, "stream_batches", [first])
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
+        patch.setattr(OrderSinks, "write", write_and_stop)
+        run()
+    add_file(source, "stream_batches", [first, second])
+    run()
+    assert_rows(delivery_counts(OrderSinks(spark, output)).drop("batch_id"), [(1, 0, 1)] * 2)
+
+
 def enriched(spark, *records):
     deliveries = frame(spark, "stream_batches", [delivery(5, *records)])
     return stream_records.enrich_records(stream_records.decode_records(deliveries))
